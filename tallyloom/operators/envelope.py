@@ -55,22 +55,42 @@ def commenter_text(records: Column, items: Column) -> Column:
     return F.when(records.isNotNull(), F.array_join(J.commenter_pieces(items), " "))
 
 
-def message_texts(messages: DataFrame, *, keep: list[str] | None = None, text_column: str | None = None) -> DataFrame:
+def message_texts(
+    messages: DataFrame,
+    *,
+    keep: list[str] | None = None,
+    text_column: str | None = None,
+    flags: bool = False,
+) -> DataFrame:
     """Per message: ``body_text`` and ``commenter_text`` (NULL where a branch rejects it).
 
     ``messages`` holds either a binary ``value`` or, when ``text_column`` is given, an
     already decoded text column.  Columns in ``keep`` are carried through unchanged.
+    With ``flags``, the boolean columns ``null_value``, ``parsed``, ``with_records``,
+    ``with_text`` and ``rejected`` describe each message from the same single parse.
     """
     keep = list(LINEAGE if keep is None else keep)
     text = F.col(text_column) if text_column else utf8_text(F.col("value"))
-    parsed = messages.select(*keep, J.parse_payload(text).alias("payload"))
-    enveloped = parsed.select(*keep, J.records_array(F.col("payload")).alias("records"))
-    itemised = enveloped.select(*keep, "records", J.envelope_items(F.col("records")).alias("items"))
-    return itemised.select(
-        *keep,
+    raw = F.col(text_column) if text_column else F.col("value")
+    null_value = [raw.isNull().alias("null_value")] if flags else []
+    parsed = messages.select(*keep, *null_value, J.parse_payload(text).alias("payload"))
+    parsed_flag = [F.col("null_value"), F.col("payload").isNotNull().alias("parsed")] if flags else []
+    enveloped = parsed.select(*keep, *parsed_flag, J.records_array(F.col("payload")).alias("records"))
+    carried = keep + (["null_value", "parsed"] if flags else [])
+    itemised = enveloped.select(*carried, "records", J.envelope_items(F.col("records")).alias("items"))
+    texts = itemised.select(
+        *carried,
+        F.col("records").isNotNull().alias("with_records"),
         body_text(F.col("items")).alias("body_text"),
         commenter_text(F.col("records"), F.col("items")).alias("commenter_text"),
     )
+    if not flags:
+        return texts.select(*keep, "body_text", "commenter_text")
+    return texts.select(
+        *carried, "with_records", "body_text", "commenter_text",
+        F.col("body_text").isNotNull().alias("with_text"),
+        (~F.col("with_records")).alias("rejected"),
+    )
 
 
 def message_shape(messages: DataFrame, *, keep: list[str] | None = None) -> DataFrame:

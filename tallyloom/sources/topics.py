@@ -59,7 +59,7 @@ def read_topic_stream(
     Files are read oldest first, each once; the set of processed files is kept in the
     query's checkpoint, so a restart continues after the last one.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
