@@ -153,3 +153,70 @@ def dual_counts(values) -> Counter:
         for n in names(commenters):
             totals[("commenter", n)] += 1
     return totals
+
+
+def message_items(text: str | None) -> list[tuple[int, int, str | None, str | None, str | None]]:
+    ok, value = parse(text)
+    records = records_of(value) if ok else None
+    rows = []
+    for g, i, item in items_of(records):
+        rows.append((
+            g, i,
+            field_text("Body" in item, item.get("Body")),
+            field_text("Comment Body" in item, item.get("Comment Body")),
+            field_text("Commenter" in item, item.get("Commenter")),
+        ))
+    return rows
+
+
+def reject_reason(value: bytes | None) -> str | None:
+    if value is None:
+        return "null_value"
+    text = decode(value)
+    if text.strip(_JSON_SPACE) == "":
+        return "blank_value"
+    ok, parsed = parse(text)
+    if not ok:
+        return "unparseable"
+    if records_of(parsed) is None:
+        return "no_records"
+    return None
+
+
+def key_kind(key: bytes | None) -> str:
+    if key is None:
+        return "null"
+    text = decode(key)
+    if text.strip(_JSON_SPACE) == "":
+        return "blank"
+    ok, value = parse(text)
+    if not ok:
+        return "invalid"
+    if value is None:
+        return "json_null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, (int, float)):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "object" if isinstance(value, dict) else "array"
+
+
+def bad_utf8_sequences(value: bytes) -> int:
+    """Number of U+FFFD a replacing decoder inserts, not counting encoded U+FFFD."""
+    return value.decode("utf-8", "replace").count("�") - value.count("�".encode("utf-8"))
+
+
+def field_kind(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "integer"
+    if isinstance(value, float):
+        return "decimal"
+    if isinstance(value, str):
+        return "empty_string" if value == "" else "string"
+    return "object" if isinstance(value, dict) else "array"
