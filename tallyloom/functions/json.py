@@ -75,17 +75,19 @@ def _is_big_integer(kind: Column) -> Column:
     return (digits != "") & (digits.cast("int") >= _BIG_INTEGER_DIGITS)
 
 
-def field_text(value: Column) -> Column:
-    """Text of one item field, as a tree-model JSON reader renders it.
+def text_of_kind(value: Column, kind: Column) -> Column:
+    """Text of one item field given its ``schema_of_variant`` kind, as a tree-model JSON
+    reader renders it.
 
     Absent gives NULL; JSON null gives ``'null'``; objects and arrays give ``''``;
     strings as they are; booleans and integers as written; other numbers as Java's
     ``Double.toString`` (1.50 -> 1.5, 1e3 -> 1000.0, 12345678.9 -> 1.23456789E7).
+    Strings, by far the most common, are tested first.
     """
-    kind = _variant_kind(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(value), F.lit("null"))
+        .when(kind == "STRING", value.cast("string"))
+        .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         .when(_is_big_integer(kind), value.cast("string"))
         .when(kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"), value.cast("double").cast("string"))
@@ -93,6 +95,21 @@ def field_text(value: Column) -> Column:
     )
 
 
+def field_text(value: Column) -> Column:
+    """Text of one item field (see :func:`text_of_kind`)."""
+    return text_of_kind(value, _variant_kind(value))
+
+
+def _kinded(value: Column) -> Column:
+    return F.struct(value.alias("value"), _variant_kind(value).alias("kind"))
+
+
+def _texts(fields: Column) -> Column:
+    """Texts of an array of (value, kind) structs, absent fields dropped."""
+    texts = F.transform(fields, lambda f: text_of_kind(f["value"], f["kind"]))
+    return F.filter(texts, lambda piece: piece.isNotNull())
+
+
 def field_kind(value: Column) -> Column:
     """JSON kind of one item field: string, empty_string, null, boolean, integer, decimal,
     object or array; NULL when the field is absent.  ``decimal`` is a number written with
@@ -125,15 +142,17 @@ def value_kind(value: Column) -> Column:
 
 
 def body_pieces(items: Column) -> Column:
-    """Body then Comment Body text of every item, absent fields dropped (ARRAY<STRING>)."""
-    pairs = F.transform(items, lambda it: F.array(field_text(it[BODY]), field_text(it[COMMENT_BODY])))
-    return F.filter(F.flatten(pairs), lambda piece: piece.isNotNull())
+    """Body then Comment Body text of every item, absent fields dropped (ARRAY<STRING>).
+
+    Each field's kind is computed once, in the first pass, and read by the second.
+    """
+    pairs = F.transform(items, lambda it: F.array(_kinded(it[BODY]), _kinded(it[COMMENT_BODY])))
+    return _texts(F.flatten(pairs))
 
 
 def commenter_pieces(items: Column) -> Column:
     """Commenter text of every item that has the field (ARRAY<STRING>)."""
-    names = F.transform(items, lambda it: field_text(it[COMMENTER]))
-    return F.filter(names, lambda name: name.isNotNull())
+    return _texts(F.transform(items, lambda it: _kinded(it[COMMENTER])))
 
 
 def has_text_field(items: Column) -> Column:

@@ -69,13 +69,12 @@ def lower_text(text: Column) -> Column:
     return F.lower(F.when(F.instr(text, "Σ") > 0, with_final_sigma).otherwise(text))
 
 
-def split_words(text: Column) -> Column:
-    """Lower-case words of a text, as ARRAY<STRING>; NULL text gives NULL.
+def word_pieces(lowered: Column) -> Column:
+    """Words of already lower-cased text, as ARRAY<STRING>; NULL text gives NULL.
 
     Empty text gives one empty word; text without a word character gives no words; a
     leading separator run gives a leading empty word.
     """
-    lowered = F.lower(text)
     pieces = F.split(F.regexp_replace(lowered, _TRAILING_NON_WORD, ""), _WORD_SEPARATOR)
     return (
         F.when(lowered == "", F.array(F.lit("")))
@@ -84,16 +83,31 @@ def split_words(text: Column) -> Column:
     )
 
 
-def split_names(text: Column) -> Column:
-    """Lower-case commenter name tokens of a text, split at every single white-space character.
+def name_pieces(lowered: Column) -> Column:
+    """Name tokens of already lower-cased text, split at every single white-space character.
 
     Empty text gives one empty token; text of only white space gives none; adjacent
     white space gives empty tokens.  Punctuation, brackets and accents stay in tokens.
     """
-    lowered = lower_text(text)
     pieces = F.split(F.regexp_replace(lowered, _TRAILING_SPACE, ""), _NAME_SEPARATOR)
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(~lowered.rlike(r"\S"), F.array().cast("array<string>"))
         .otherwise(pieces)
     )
+
+
+def lower_words_text(text: Column) -> Column:
+    """Lower-casing for the word tokenizer.  The final-sigma form is skipped: sigma is not
+    an ASCII word character, so its form never changes a word."""
+    return F.lower(text)
+
+
+def split_words(text: Column) -> Column:
+    """Lower-case words of a text (see :func:`word_pieces`)."""
+    return word_pieces(lower_words_text(text))
+
+
+def split_names(text: Column) -> Column:
+    """Lower-case commenter name tokens of a text (see :func:`name_pieces`)."""
+    return name_pieces(lower_text(text))

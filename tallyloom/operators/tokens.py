@@ -5,21 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import split_names, split_words
+from tallyloom.functions.text import lower_text, lower_words_text, name_pieces, word_pieces
 
 WORD = "word"
 COMMENTER = "commenter"
 METRICS = (WORD, COMMENTER)
 
 
+def lowered_texts(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """Lower-case both texts once, in a projection of their own, so the tokenizers that
+    test and split them read a column instead of lower-casing again."""
+    return texts.select(
+        *keep,
+        lower_words_text(F.col("body_text")).alias("body_lower"),
+        lower_text(F.col("commenter_text")).alias("names_lower"),
+    )
+
+
 def word_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per word occurrence: ``keep`` columns, ``pos`` and ``word``."""
-    return texts.select(*keep, F.posexplode(split_words(F.col("body_text"))).alias("pos", "word"))
+    lowered = lowered_texts(texts, keep)
+    return lowered.select(*keep, F.posexplode(word_pieces(F.col("body_lower"))).alias("pos", "word"))
 
 
 def commenter_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per commenter-name token: ``keep`` columns, ``pos`` and ``commenter``."""
-    return texts.select(*keep, F.posexplode(split_names(F.col("commenter_text"))).alias("pos", "commenter"))
+    lowered = lowered_texts(texts, keep)
+    return lowered.select(*keep, F.posexplode(name_pieces(F.col("names_lower"))).alias("pos", "commenter"))
 
 
 def metric_token_arrays(texts: DataFrame, keep: list[str]) -> DataFrame:
@@ -27,11 +39,11 @@ def metric_token_arrays(texts: DataFrame, keep: list[str]) -> DataFrame:
 
     One input row gives two rows, so a single scan and parse feeds both metrics.
     """
-    return texts.select(
+    return lowered_texts(texts, keep).select(
         *keep,
         F.inline(F.array(
-            F.struct(F.lit(WORD).alias("metric"), split_words(F.col("body_text")).alias("tokens")),
-            F.struct(F.lit(COMMENTER).alias("metric"), split_names(F.col("commenter_text")).alias("tokens")),
+            F.struct(F.lit(WORD).alias("metric"), word_pieces(F.col("body_lower")).alias("tokens")),
+            F.struct(F.lit(COMMENTER).alias("metric"), name_pieces(F.col("names_lower")).alias("tokens")),
         )),
     )
 
