@@ -277,6 +277,11 @@ def dump_line_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dump_line_checks(dump_lines(spark, tables_dir))
 
 
+def dump_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived lines that are not blank and do not parse, with their path and line number."""
+    return D.quarantined_lines(dump_lines(spark, tables_dir))
+
+
 # ---- the update stream by day ---------------------------------------------------------------
 
 
