@@ -25,6 +25,17 @@ from tallyloom.sources.topics import LINEAGE
 REJECT_REASONS = ("null_value", "blank_value", "unparseable", "no_records")
 
 
+def pin_columns(df: DataFrame) -> DataFrame:
+    """The same rows, with every column produced by a one-row generator.
+
+    Catalyst pushes a filter below the projection that computes the columns it tests,
+    copying their expressions into it; a filter on a column derived from the payload would
+    parse the payload again.  Filters on generator output stay above the generator, so
+    filtering after this step keeps a single parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def require_valid_keys(messages: DataFrame) -> DataFrame:
     """Fail the job if any message key is not JSON; missing and blank keys pass.
 
@@ -115,12 +126,12 @@ def message_shape(messages: DataFrame, *, keep: list[str] | None = None) -> Data
     def present(field: str) -> Column:
         return F.size(F.filter(F.col("items"), lambda it: it[field].isNotNull()))
 
-    return itemised.select(
+    return pin_columns(itemised.select(
         *keep, "value", "value_text", "parsed", "has_records",
         F.coalesce(F.size(F.col("items")), F.lit(0)).alias("item_count"),
         F.coalesce(present(J.BODY) + present(J.COMMENT_BODY), F.lit(0)).alias("text_fields"),
         F.coalesce(present(J.COMMENTER), F.lit(0)).alias("commenter_fields"),
-    )
+    ))
 
 
 def reject_reason(value: Column, value_text: Column, parsed: Column, has_records: Column) -> Column:
@@ -166,8 +177,10 @@ def message_items(messages: DataFrame) -> DataFrame:
     counting the entries that are skipped for not being arrays or objects.
     """
     parsed = messages.select(*LINEAGE, J.records_array(J.parse_payload(utf8_text(F.col("value")))).alias("records"))
-    groups = parsed.select(*LINEAGE, F.posexplode("records").alias("group_pos", "group"))
-    entries = groups.select(*LINEAGE, "group_pos", F.posexplode(J.as_array(F.col("group"))).alias("item_pos", "entry"))
+    # Outer generators: an inner explode makes Catalyst infer a non-empty filter and push
+    # it below the parse, parsing the payload twice; empty rows are dropped further up.
+    groups = parsed.select(*LINEAGE, F.posexplode_outer("records").alias("group_pos", "group"))
+    entries = groups.select(*LINEAGE, "group_pos", F.posexplode_outer(J.as_array(F.col("group"))).alias("item_pos", "entry"))
     items = entries.select(*LINEAGE, "group_pos", "item_pos", J.as_item(F.col("entry")).alias("item"))
     return items.where(F.col("item").isNotNull()).select(
         *LINEAGE,
@@ -182,7 +195,7 @@ def message_items(messages: DataFrame) -> DataFrame:
 def field_kinds(messages: DataFrame) -> DataFrame:
     """One row per present text field of every item: (topic, field, kind)."""
     texts = messages.select("topic", J.envelope_items(J.records_array(J.parse_payload(utf8_text(F.col("value"))))).alias("items"))
-    items = texts.select("topic", F.explode("items").alias("item"))
+    items = texts.select("topic", F.explode_outer("items").alias("item"))
     fields = items.select(
         "topic",
         F.inline(F.array(*[

@@ -82,9 +82,11 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 
 def top_commenters(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most active commenter tokens, with ('all') and without ('named') the empty one."""
-    counts = commenter_count_job(spark, tables_dir)
-    every = C.ranked(counts, "commenter", k).select(F.lit("all").alias("variant"), "rank", "commenter", "count")
-    named = C.ranked(counts.where(F.col("commenter") != ""), "commenter", k).select(
+    # The empty token holds at most one place, so the top k + 1 of all tokens contain the
+    # top k named ones: one aggregation and one small top-k serve both rankings.
+    top = C.ranked(commenter_count_job(spark, tables_dir), "commenter", k + 1).checkpoint(eager=True)
+    every = top.where(F.col("rank") <= k).select(F.lit("all").alias("variant"), "rank", "commenter", "count")
+    named = C.ranked(top.where(F.col("commenter") != ""), "commenter", k).select(
         F.lit("named").alias("variant"), "rank", "commenter", "count"
     )
     return every.unionByName(named)
@@ -158,12 +160,12 @@ def message_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def body_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts = E.message_texts(feeds_for_parsing(spark, tables_dir))
+    texts = E.pin_columns(E.message_texts(feeds_for_parsing(spark, tables_dir)))
     return texts.where(F.col("body_text").isNotNull()).select(*LINEAGE, F.col("body_text").alias("text"))
 
 
 def commenter_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    texts = E.message_texts(feeds_for_parsing(spark, tables_dir))
+    texts = E.pin_columns(E.message_texts(feeds_for_parsing(spark, tables_dir)))
     return texts.where(F.col("commenter_text").isNotNull()).select(*LINEAGE, F.col("commenter_text").alias("text"))
 
 
