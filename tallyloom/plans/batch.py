@@ -119,6 +119,13 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float =
 # ---- stages of the pipeline ----------------------------------------------------------
 
 
+MERGED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", key, value FROM issue_feed_a
+UNION ALL
+SELECT topic, "partition", "offset", key, value FROM issue_feed_b
+"""
+
+
 def merged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds(spark, tables_dir).select(*LINEAGE, "key", "value")
 
@@ -195,6 +202,26 @@ def tokens_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.tokens_per_message(feeds_for_parsing(spark, tables_dir))
 
 
+REDELIVERY_REPORT_SQL = """
+WITH feed AS (
+    SELECT topic, "partition", "offset", key, value FROM issue_feed_a
+    UNION ALL SELECT topic, "partition", "offset", key, value FROM issue_feed_b
+), records AS (
+    SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value, count(*) AS copies
+    FROM feed GROUP BY topic, "partition", "offset"
+), pairs AS (
+    SELECT topic, count(*) AS pairs
+    FROM (SELECT DISTINCT topic, key, value FROM records WHERE value IS NOT NULL)
+    GROUP BY topic
+)
+SELECT r.topic, sum(r.copies)::BIGINT AS rows, count(*)::BIGINT AS records,
+       (sum(r.copies) - count(*))::BIGINT AS copies,
+       (count(r.value) - coalesce(any_value(p.pairs), 0))::BIGINT AS resent
+FROM records r LEFT JOIN pairs p ON r.topic = p.topic
+GROUP BY r.topic
+"""
+
+
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.redelivery_report(feeds(spark, tables_dir))
 

@@ -92,3 +92,19 @@ def test_repeated_run_is_a_no_op(spark, small, tmp_path):
     assert not incremental.merge_window(spark, messages, table, "first", None, "2026-03-15")
     assert sorted(totals_table.totals_or_empty(spark, table).collect()) == before
     assert totals_table.merged_runs(spark, table) == {"first": 1}
+
+
+def test_merged_messages_and_redelivery_match_sql(spark, small, data_root):
+    from tallyloom.plans.batch import MERGED_MESSAGES_SQL, REDELIVERY_REPORT_SQL
+
+    for folder in (small, os.path.join(data_root, "odd")):
+        tables = ["issue_feed_a", "issue_feed_b"]
+        expected = Counter(duckdb_rows(folder, MERGED_MESSAGES_SQL, tables))
+        got = Counter(
+            (r.topic, r.partition, r.offset, None if r.key is None else bytes(r.key), None if r.value is None else bytes(r.value))
+            for r in batch.merged_messages(spark, folder).collect()
+        )
+        assert got == expected
+        expected = sorted(duckdb_rows(folder, REDELIVERY_REPORT_SQL, tables))
+        got = sorted(tuple(r) for r in batch.redelivery_report(spark, folder).collect())
+        assert got == expected
