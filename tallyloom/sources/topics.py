@@ -71,15 +71,22 @@ def kafka_options(
     bootstrap_servers: str,
     topics: Iterable[str],
     starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
     **extra: str,
 ) -> dict[str, str]:
-    """Options that subscribe a Kafka source to several topics at once from the start."""
+    """Options that subscribe a Kafka source to several topics at once from the start.
+
+    ``min_partitions`` splits large topic partitions into more tasks per micro-batch
+    without a shuffle, so a topic with few partitions still parses on every core.
+    """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra)
     return options
 

@@ -40,6 +40,18 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
+def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
+    """Hash-partition each micro-batch's messages over ``tasks`` tasks before parsing.
+
+    For sources whose splits are few and large, such as archived files of one row group;
+    a broker source splits its partitions instead (``minPartitions``) and needs no
+    shuffle.  ``None`` leaves the source's partitioning alone.
+    """
+    if not tasks:
+        return messages
+    return messages.repartition(tasks, "topic", "partition", "offset")
+
+
 def count_updates(messages: DataFrame, metrics: Iterable[str] = METRICS, *, strict_keys: bool = True) -> DataFrame:
     """Streaming (metric, token, count) totals for the chosen metrics, one parse per message."""
     checked = E.require_valid_keys(messages) if strict_keys else messages
@@ -59,10 +71,13 @@ def start_counts(
     metrics: Iterable[str] = METRICS,
     query_name: str | None = None,
     trigger: dict | None = None,
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """Start the running-totals job: update mode, written per micro-batch by ``writer``
-    (by default the idempotent update table at ``updates_path``, one output per metric)."""
+    (by default the idempotent update table at ``updates_path``, one output per metric).
+    ``tasks`` spreads each micro-batch before parsing (see :func:`spread`)."""
     prepare_session(messages.sparkSession)
+    messages = spread(messages, tasks)
     if writer is None:
         if updates_path is None:
             raise ValueError("either updates_path or writer is required")
@@ -99,6 +114,7 @@ def start_counts_with_diagnostics(
     observation: str = "input_diagnostics",
     query_name: str | None = None,
     trigger: dict | None = None,
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """The running-totals job with input counters per topic observed in every batch.
 
@@ -107,7 +123,7 @@ def start_counts_with_diagnostics(
     totals are unchanged.
     """
     prepare_session(messages.sparkSession)
-    texts = E.message_texts(E.require_valid_keys(messages), keep=["topic"], flags=True)
+    texts = E.message_texts(E.require_valid_keys(spread(messages, tasks)), keep=["topic"], flags=True)
     observed = texts.observe(observation, *_diagnostic_metrics(topics))
     totals = metric_tokens(observed).groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
     stream = (
@@ -166,6 +182,7 @@ def start_quarantine(
     path: str,
     query_name: str | None = None,
     trigger: dict | None = None,
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """Continuously append messages that feed neither count to a Parquet quarantine folder.
 
@@ -173,7 +190,7 @@ def start_quarantine(
     a failure is not written twice.
     """
     prepare_session(messages.sparkSession)
-    rejects = E.rejected_messages(messages)
+    rejects = E.rejected_messages(spread(messages, tasks))
     stream = (
         rejects.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)

@@ -27,6 +27,11 @@ def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_stream(spark, tables_dir, file_glob=glob, max_files_per_trigger=1)
 
 
+def tasks(spark: SparkSession) -> int:
+    """Tasks per micro-batch for archived files: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def wait(*queries: StreamingQuery) -> None:
     """Block until every query has stopped; re-raise the first failure."""
     for query in queries:
@@ -41,7 +46,7 @@ def run_dual_counts(spark: SparkSession, tables_dir: str, folder: str, metrics=j
     updates = f"{folder}/updates"
     query = jobs.start_counts(
         feed_stream(spark, tables_dir), checkpoint=f"{folder}/checkpoint", updates_path=updates,
-        metrics=metrics, trigger=UNTIL_DONE,
+        metrics=metrics, trigger=UNTIL_DONE, tasks=tasks(spark),
     )
     wait(query)
     return updates
@@ -83,6 +88,7 @@ def streaming_input_diagnostics(spark: SparkSession, tables_dir: str) -> DataFra
         query = jobs.start_counts_with_diagnostics(
             feed_stream(spark, tables_dir), topics,
             checkpoint=f"{folder}/checkpoint", updates_path=f"{folder}/updates", trigger=UNTIL_DONE,
+            tasks=tasks(spark),
         )
         wait(query)
         for progress in query.recentProgress:
@@ -102,11 +108,11 @@ def streaming_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     folder = run_folder(spark, "quarantine")
     counting = jobs.start_counts(
         feed_stream(spark, tables_dir), checkpoint=f"{folder}/counts-checkpoint",
-        updates_path=f"{folder}/updates", trigger=UNTIL_DONE,
+        updates_path=f"{folder}/updates", trigger=UNTIL_DONE, tasks=tasks(spark),
     )
     quarantine = jobs.start_quarantine(
         feed_stream(spark, tables_dir), checkpoint=f"{folder}/quarantine-checkpoint",
-        path=f"{folder}/rejects", trigger=UNTIL_DONE,
+        path=f"{folder}/rejects", trigger=UNTIL_DONE, tasks=tasks(spark),
     )
     wait(counting, quarantine)
     return spark.read.parquet(f"{folder}/rejects").select("topic", "partition", "offset", "reason", "value_text")
