@@ -22,7 +22,7 @@ from tallyloom.operators import envelope as E
 from tallyloom.operators.diagnostics import DIAGNOSTIC_COUNTERS
 from tallyloom.operators.tokens import METRICS, metric_tokens
 from tallyloom.operators.updates import utc_date
-from tallyloom.streaming.sinks import update_writer
+from tallyloom.streaming.sinks import update_writer, write_batch
 
 # State of the running totals grows with the vocabulary and never expires, so it is
 # kept in RocksDB, which spills to local disk and snapshots to the checkpoint.
@@ -136,6 +136,52 @@ def start_counts_with_diagnostics(
     return _trigger(stream, trigger).start()
 
 
+OCCURRENCES = "occurrences_added"
+
+
+def start_audited_counts(
+    messages: DataFrame,
+    *,
+    checkpoint: str,
+    updates_path: str,
+    audit_path: str,
+    query_name: str | None = None,
+    trigger: dict | None = None,
+    tasks: int | None = None,
+) -> StreamingQuery:
+    """The running-totals job with an audit of what each micro-batch emitted.
+
+    The audit table gets one row per (batch_id, metric): how many keys the batch updated.
+    How many occurrences the batch added is observed on the token stream before the
+    aggregation and reported in the batch's progress under ``occurrences_added``.  The
+    published updates are the same as without the audit.
+    """
+    prepare_session(messages.sparkSession)
+    checked = E.require_valid_keys(spread(messages, tasks))
+    tokens = metric_tokens(E.message_texts(checked, keep=[]))
+    observed = tokens.observe(OCCURRENCES, *[F.count_if(F.col("metric") == m).alias(m) for m in METRICS])
+    totals = observed.groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
+    publish = update_writer(updates_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            publish(batch, batch_id)
+            audit = batch.groupBy("metric").agg(F.count(F.lit(1)).alias("updates"))
+            write_batch(audit, batch_id, audit_path, ["batch_id"])
+        finally:
+            batch.unpersist()
+
+    stream = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    if query_name:
+        stream = stream.queryName(query_name)
+    return _trigger(stream, trigger).start()
+
+
 class ObservedTotals(StreamingQueryListener):
     """Sums one observation's metrics over all micro-batches of a query.
 
@@ -148,6 +194,10 @@ class ObservedTotals(StreamingQueryListener):
         self.observation = observation
         self._batches: dict[tuple[str, int], dict[str, int]] = {}
 
+    def per_batch(self) -> dict[int, dict[str, int]]:
+        """Observed values per batch id (of the latest run that reported each batch)."""
+        return {batch_id: row for (_, batch_id), row in sorted(self._batches.items())}
+
     def record(self, progress) -> None:
         row = progress.observedMetrics.get(self.observation)
         if row is not None:

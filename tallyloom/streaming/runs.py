@@ -103,6 +103,34 @@ def streaming_input_diagnostics(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
+def streaming_update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch and metric of the counting job: keys updated and occurrences added,
+    recorded alongside the published updates without changing them."""
+    folder = run_folder(spark, "audited_counts")
+    listener = jobs.ObservedTotals(jobs.OCCURRENCES)
+    spark.streams.addListener(listener)
+    try:
+        query = jobs.start_audited_counts(
+            feed_stream(spark, tables_dir), checkpoint=f"{folder}/checkpoint", updates_path=f"{folder}/updates",
+            audit_path=f"{folder}/audit", trigger=UNTIL_DONE, tasks=tasks(spark),
+        )
+        wait(query)
+        for progress in query.recentProgress:
+            listener.record(progress)
+    finally:
+        spark.streams.removeListener(listener)
+    added = [
+        (batch_id, metric, int(row.get(metric, 0)))
+        for batch_id, row in listener.per_batch().items()
+        for metric in jobs.METRICS
+    ]
+    occurrences = spark.createDataFrame(added, "batch_id BIGINT, metric STRING, occurrences BIGINT")
+    audit = spark.read.parquet(f"{folder}/audit").select("batch_id", "metric", "updates")
+    return audit.join(occurrences, ["batch_id", "metric"], "left").select(
+        "batch_id", "metric", "updates", F.coalesce("occurrences", F.lit(0)).alias("occurrences")
+    )
+
+
 def streaming_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting job and the quarantine stream side by side; return the quarantine."""
     folder = run_folder(spark, "quarantine")

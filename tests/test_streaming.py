@@ -100,3 +100,16 @@ def test_landing_writes_each_record_once(spark, small):
     assert mismatched == 0
     dates = landed.where(F.col("record_date") != F.to_date(F.col("timestamp"))).count()
     assert dates == 0
+
+
+def test_update_audit_of_a_streaming_run(spark, small):
+    audit = runs.streaming_update_audit(spark, small).collect()
+    assert {r.metric for r in audit} == {"word", "commenter"}
+    dual = batch.dual_count_job(spark, small)
+    occurrences = {r.metric: r.total for r in dual.groupBy("metric").agg(F.sum("count").alias("total")).collect()}
+    for metric in ("word", "commenter"):
+        assert sum(r.occurrences for r in audit if r.metric == metric) == occurrences[metric]
+        # every key is updated at least once, and no batch updates a key twice
+        distinct = dual.where(F.col("metric") == metric).count()
+        updates = sum(r.updates for r in audit if r.metric == metric)
+        assert distinct <= updates <= distinct * len({r.batch_id for r in audit})
