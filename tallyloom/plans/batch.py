@@ -81,15 +81,23 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 
 
 def top_commenters(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
-    """The ``k`` most active commenter tokens, with ('all') and without ('named') the empty one."""
-    # The empty token holds at most one place, so the top k + 1 of all tokens contain the
-    # top k named ones: one aggregation and one small top-k serve both rankings.
-    top = C.ranked(commenter_count_job(spark, tables_dir), "commenter", k + 1).checkpoint(eager=True)
-    every = top.where(F.col("rank") <= k).select(F.lit("all").alias("variant"), "rank", "commenter", "count")
-    named = C.ranked(top.where(F.col("commenter") != ""), "commenter", k).select(
-        F.lit("named").alias("variant"), "rank", "commenter", "count"
-    )
-    return every.unionByName(named)
+    """The ``k`` most active commenter tokens, with ('all') and without ('named') the empty one.
+
+    The empty token holds at most one place, so the top k + 1 of all tokens contain the
+    top k named ones: one aggregation and one top-k of k + 1 rows serve both rankings.
+    """
+    from pyspark.sql import Window
+
+    top = C.ranked(commenter_count_job(spark, tables_dir), "commenter", k + 1)
+    before = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    empty_before = F.coalesce(F.sum(F.when(F.col("commenter") == "", 1).otherwise(0)).over(before), F.lit(0))
+    both = top.select("rank", "commenter", "count", (F.col("rank") - empty_before).cast("int").alias("named_rank"))
+    variants = both.select(F.inline(F.array(
+        F.struct(F.lit("all").alias("variant"), F.col("rank"), F.col("commenter"), F.col("count"), F.lit(True).alias("keep")),
+        F.struct(F.lit("named").alias("variant"), F.col("named_rank").alias("rank"), F.col("commenter"), F.col("count"),
+                 (F.col("commenter") != "").alias("keep")),
+    )))
+    return variants.where(F.col("keep") & (F.col("rank") <= k)).select("variant", "rank", "commenter", "count")
 
 
 def count_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
