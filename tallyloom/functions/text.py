@@ -69,31 +69,42 @@ def lower_text(text: Column) -> Column:
     return F.lower(F.when(F.instr(text, "Σ") > 0, with_final_sigma).otherwise(text))
 
 
-def word_pieces(lowered: Column) -> Column:
-    """Words of already lower-cased text, as ARRAY<STRING>; NULL text gives NULL.
+def strip_trailing_non_word(lowered: Column) -> Column:
+    """Lower-cased text without its trailing run of non-word characters ('' if it has no
+    word character at all)."""
+    return F.regexp_replace(lowered, _TRAILING_NON_WORD, "")
+
+
+def strip_trailing_space(lowered: Column) -> Column:
+    """Lower-cased text without its trailing white space ('' if it is all white space)."""
+    return F.regexp_replace(lowered, _TRAILING_SPACE, "")
+
+
+def words_of(text: Column, core: Column) -> Column:
+    """Words of a text, as ARRAY<STRING>, given ``core`` = :func:`strip_trailing_non_word`
+    of its lower-cased form; NULL text gives NULL.
 
     Empty text gives one empty word; text without a word character gives no words; a
     leading separator run gives a leading empty word.
     """
-    pieces = F.split(F.regexp_replace(lowered, _TRAILING_NON_WORD, ""), _WORD_SEPARATOR)
     return (
-        F.when(lowered == "", F.array(F.lit("")))
-        .when(~lowered.rlike(r"\w"), F.array().cast("array<string>"))
-        .otherwise(pieces)
+        F.when(text == "", F.array(F.lit("")))
+        .when(core == "", F.array().cast("array<string>"))
+        .otherwise(F.split(core, _WORD_SEPARATOR))
     )
 
 
-def name_pieces(lowered: Column) -> Column:
-    """Name tokens of already lower-cased text, split at every single white-space character.
+def names_of(text: Column, core: Column) -> Column:
+    """Name tokens of a text, split at every single white-space character, given
+    ``core`` = :func:`strip_trailing_space` of its lower-cased form.
 
     Empty text gives one empty token; text of only white space gives none; adjacent
     white space gives empty tokens.  Punctuation, brackets and accents stay in tokens.
     """
-    pieces = F.split(F.regexp_replace(lowered, _TRAILING_SPACE, ""), _NAME_SEPARATOR)
     return (
-        F.when(lowered == "", F.array(F.lit("")))
-        .when(~lowered.rlike(r"\S"), F.array().cast("array<string>"))
-        .otherwise(pieces)
+        F.when(text == "", F.array(F.lit("")))
+        .when(core == "", F.array().cast("array<string>"))
+        .otherwise(F.split(core, _NAME_SEPARATOR))
     )
 
 
@@ -103,11 +114,19 @@ def lower_words_text(text: Column) -> Column:
     return F.lower(text)
 
 
+def word_core(text: Column) -> Column:
+    return strip_trailing_non_word(lower_words_text(text))
+
+
+def name_core(text: Column) -> Column:
+    return strip_trailing_space(lower_text(text))
+
+
 def split_words(text: Column) -> Column:
-    """Lower-case words of a text (see :func:`word_pieces`)."""
-    return word_pieces(lower_words_text(text))
+    """Lower-case words of a text (see :func:`words_of`)."""
+    return words_of(text, word_core(text))
 
 
 def split_names(text: Column) -> Column:
-    """Lower-case commenter name tokens of a text (see :func:`name_pieces`)."""
-    return name_pieces(lower_text(text))
+    """Lower-case commenter name tokens of a text (see :func:`names_of`)."""
+    return names_of(text, name_core(text))

@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import lower_text, lower_words_text, name_pieces, word_pieces
+from tallyloom.functions.text import name_core, names_of, word_core, words_of
 
 WORD = "word"
 COMMENTER = "commenter"
 METRICS = (WORD, COMMENTER)
 
 
-def lowered_texts(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """Lower-case both texts once, in a projection of their own, so the tokenizers that
-    test and split them read a column instead of lower-casing again."""
+def token_cores(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """Both texts with their lower-cased, trailing-separator-free cores, computed once in
+    a projection of their own so the tokenizers that test and split them read columns."""
     return texts.select(
         *keep,
-        lower_words_text(F.col("body_text")).alias("body_lower"),
-        lower_text(F.col("commenter_text")).alias("names_lower"),
+        "body_text",
+        "commenter_text",
+        word_core(F.col("body_text")).alias("body_core"),
+        name_core(F.col("commenter_text")).alias("names_core"),
     )
 
 
+def _words() -> Column:
+    return words_of(F.col("body_text"), F.col("body_core"))
+
+
+def _names() -> Column:
+    return names_of(F.col("commenter_text"), F.col("names_core"))
+
+
 def word_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per word occurrence: ``keep`` columns, ``pos`` and ``word``."""
-    lowered = lowered_texts(texts, keep)
-    return lowered.select(*keep, F.posexplode(word_pieces(F.col("body_lower"))).alias("pos", "word"))
+    cores = token_cores(texts, keep)
+    return cores.select(*keep, F.posexplode(_words()).alias("pos", "word"))
 
 
 def commenter_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per commenter-name token: ``keep`` columns, ``pos`` and ``commenter``."""
-    lowered = lowered_texts(texts, keep)
-    return lowered.select(*keep, F.posexplode(name_pieces(F.col("names_lower"))).alias("pos", "commenter"))
+    cores = token_cores(texts, keep)
+    return cores.select(*keep, F.posexplode(_names()).alias("pos", "commenter"))
 
 
 def metric_token_arrays(texts: DataFrame, keep: list[str]) -> DataFrame:
@@ -39,11 +49,12 @@ def metric_token_arrays(texts: DataFrame, keep: list[str]) -> DataFrame:
 
     One input row gives two rows, so a single scan and parse feeds both metrics.
     """
-    return lowered_texts(texts, keep).select(
+    cores = token_cores(texts, keep)
+    return cores.select(
         *keep,
         F.inline(F.array(
-            F.struct(F.lit(WORD).alias("metric"), word_pieces(F.col("body_lower")).alias("tokens")),
-            F.struct(F.lit(COMMENTER).alias("metric"), name_pieces(F.col("names_lower")).alias("tokens")),
+            F.struct(F.lit(WORD).alias("metric"), _words().alias("tokens")),
+            F.struct(F.lit(COMMENTER).alias("metric"), _names().alias("tokens")),
         )),
     )
 
