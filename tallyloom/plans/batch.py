@@ -53,6 +53,11 @@ def dual_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.dual_counts(_texts(spark, tables_dir))
 
 
+def dual_counts_for(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Both metrics over any message table with the archive's columns."""
+    return C.dual_counts(E.message_texts(E.require_valid_keys(messages)))
+
+
 def word_counts_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.counts_per_topic(_texts(spark, tables_dir), WORD, "word")
 

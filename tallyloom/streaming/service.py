@@ -50,7 +50,7 @@ def _source(spark: SparkSession, args) -> DataFrame:
         return read_topic_stream(spark, args.input_folder, max_files_per_trigger=args.max_files_per_trigger)
     if not (args.kafka_servers and args.topics):
         raise SystemExit("choose a source: --input-folder, or --kafka-servers with --topics")
-    options = kafka_options(args.kafka_servers, args.topics.split(","), args.starting_offsets)
+    options = kafka_options(args.kafka_servers, args.topics.split(","), args.starting_offsets, args.min_partitions)
     return read_kafka(spark, options)
 
 
@@ -66,24 +66,29 @@ def parse_args(argv=None):
     parser.add_argument("--updates", help="folder of the per-batch update table")
     parser.add_argument("--publish-kafka", action="store_true", help="publish totals to the two output topics")
     parser.add_argument("--trigger-seconds", type=int, default=30, help="micro-batch interval")
+    parser.add_argument("--tasks", type=int, default=None, help="spread each micro-batch over this many tasks")
+    parser.add_argument("--min-partitions", type=int, default=None, help="split broker partitions into at least this many tasks")
     return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, args) -> None:
+def run(spark: SparkSession, args, stopping: threading.Event | None = None) -> None:
+    """Run the service until ``stopping`` is set (by default on SIGTERM or SIGINT)."""
     query = jobs.start_counts(
         _source(spark, args),
         checkpoint=args.checkpoint,
         writer=_writer(args),
         query_name=args.app_id,
         trigger={"processingTime": f"{args.trigger_seconds} seconds"},
+        tasks=args.tasks,
     )
-    stopping = threading.Event()
+    if stopping is None:
+        stopping = threading.Event()
 
-    def stop(signum, frame):
-        stopping.set()
+        def stop(signum, frame):
+            stopping.set()
 
-    signal.signal(signal.SIGTERM, stop)
-    signal.signal(signal.SIGINT, stop)
+        signal.signal(signal.SIGTERM, stop)
+        signal.signal(signal.SIGINT, stop)
     while query.isActive and not stopping.is_set():
         stopping.wait(1.0)
     if query.isActive:
