@@ -20,11 +20,6 @@ def dual_counts(texts: DataFrame) -> DataFrame:
     return metric_tokens(texts).groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
 
 
-def metric_counts(dual: DataFrame, metric: str, name: str) -> DataFrame:
-    """The rows of one metric, with the token column renamed."""
-    return dual.where(F.col("metric") == metric).select(F.col("token").alias(name), "count")
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, count): all-time occurrences of every word of the body texts."""
     tokens = metric_tokens(texts).where(F.col("metric") == WORD)

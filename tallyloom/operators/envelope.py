@@ -45,16 +45,6 @@ def require_valid_keys(messages: DataFrame) -> DataFrame:
     return messages.where(F.assert_true(key_is_valid(F.col("key")), "message key is not JSON").isNull())
 
 
-def with_value_text(messages: DataFrame) -> DataFrame:
-    """Add ``value_text``: the value bytes decoded as UTF-8 with U+FFFD for invalid bytes."""
-    return messages.withColumn("value_text", utf8_text(F.col("value")))
-
-
-def with_payload(messages: DataFrame, text_column: str = "value_text") -> DataFrame:
-    """Add ``payload``: the value parsed once to VARIANT (NULL when it does not parse)."""
-    return messages.withColumn("payload", J.parse_payload(F.col(text_column)))
-
-
 def body_text(items: Column) -> Column:
     """Joined Body and Comment Body text, NULL for a message without such a field."""
     pieces = J.body_pieces(items)
