@@ -54,7 +54,8 @@ def add_counts(*totals: DataFrame) -> DataFrame:
 def ranked(counts: DataFrame, token: str, k: int) -> DataFrame:
     """The ``k`` largest counts, ties by token in code-point order, with a 1-based rank.
 
-    The limit runs as a per-task top-k merged once, so only ``k`` rows per task move.
+    The limit runs as a per-task top-k merged once, so only ``k`` rows per task move; the
+    rank is then numbered over those ``k`` rows in a single partition.
     """
     order = [F.desc("count"), F.asc(token)]
     top = counts.orderBy(*order).limit(k)
@@ -111,8 +112,11 @@ def frequent_tokens(tokens: DataFrame, support: float, error: float) -> DataFram
     Returns (token, estimate) containing every token with count >= ``support`` * N and none
     below (``support`` - ``error``) * N, each estimate within ``error`` * N of the truth.
     Every task summarises its tokens in a Misra-Gries sketch of ``4 / error`` counters;
-    the sketches are summed per token, which keeps each estimate low by at most
-    ``error / 4`` * N, and the lower half of that margin decides membership.
+    the sketches are summed per token, so each estimate is low by at most ``error / 4`` * N.
+    Tokens whose estimate reaches (``support`` - ``error / 2``) * N are reported: every
+    token at ``support`` clears that bar and none below ``support - error`` can.  Only the
+    summed sketches (at most ``4 / error`` rows per task) are shuffled, and they are
+    checkpointed so that N and the result come from one pass over the tokens.
     """
     capacity = math.ceil(4 / error)
     summaries = tokens.select("token").mapInPandas(_frequent_summary(capacity), "token string, weight bigint")

@@ -332,5 +332,14 @@ def count_updates_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.running_totals(daily)
 
 
+def commenter_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(day, commenter, count): occurrences of each commenter token per UTC day of record
+    time, to see who is active when."""
+    daily = U.daily_counts(feeds_for_parsing(spark, tables_dir))
+    return daily.where(F.col("metric") == COMMENTER).select(
+        F.col("batch_day").alias("day"), F.col("token").alias("commenter"), "count"
+    )
+
+
 def update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.update_audit(U.daily_counts(feeds_for_parsing(spark, tables_dir)))

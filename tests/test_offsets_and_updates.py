@@ -108,3 +108,13 @@ def test_merged_messages_and_redelivery_match_sql(spark, small, data_root):
         expected = sorted(duckdb_rows(folder, REDELIVERY_REPORT_SQL, tables))
         got = sorted(tuple(r) for r in batch.redelivery_report(spark, folder).collect())
         assert got == expected
+
+
+def test_commenter_activity_by_day(spark, small):
+    expected = Counter()
+    for r in feed_rows(small):
+        _, names = model.texts_of(model.decode(r["value"]))
+        for n in model.names(names):
+            expected[(r["timestamp"].date(), n)] += 1
+    got = Counter({(r.day, r.commenter): r["count"] for r in batch.commenter_activity_by_day(spark, small).collect()})
+    assert got == expected

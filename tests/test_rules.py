@@ -120,3 +120,21 @@ def test_count_and_key_bytes(spark):
     df = spark.createDataFrame([("bug", 258), ("", 1)], "token string, count bigint")
     got = df.select(text_hex(F.col("token")).alias("k"), count_hex(F.col("count")).alias("v")).collect()
     assert [(r.k, r.v) for r in got] == [("627567", "0000000000000102"), ("", "0000000000000001")]
+
+
+def test_kafka_options_subscribe_all_topics():
+    from tallyloom.sources.topics import kafka_options
+
+    options = kafka_options("broker:9092", ["t1", "t2"], min_partitions=64)
+    assert options["subscribe"] == "t1,t2"
+    assert options["startingOffsets"] == "earliest"
+    assert options["minPartitions"] == "64"
+
+
+def test_count_messages_wire_form(spark):
+    from tallyloom.streaming.sinks import count_messages
+
+    totals = spark.createDataFrame([("word", "bug", 258), ("commenter", "", 1)], "metric string, token string, count bigint")
+    rows = {r.topic: (bytes(r.key), bytes(r.value)) for r in count_messages(totals).collect()}
+    assert rows["streams-wordcount-output"] == (b"bug", bytes([0, 0, 0, 0, 0, 0, 1, 2]))
+    assert rows["streams-active-commenter-output"] == (b"", bytes([0, 0, 0, 0, 0, 0, 0, 1]))
