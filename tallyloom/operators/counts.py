@@ -22,19 +22,19 @@ def dual_counts(texts: DataFrame) -> DataFrame:
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, count): all-time occurrences of every word of the body texts."""
-    tokens = metric_tokens(texts).where(F.col("metric") == WORD)
+    tokens = metric_tokens(texts, metrics=(WORD,))
     return tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def commenter_counts(texts: DataFrame) -> DataFrame:
     """(commenter, count): all-time occurrences of every commenter-name token."""
-    tokens = metric_tokens(texts).where(F.col("metric") == COMMENTER)
+    tokens = metric_tokens(texts, metrics=(COMMENTER,))
     return tokens.groupBy(F.col("token").alias("commenter")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def counts_per_topic(texts: DataFrame, metric: str, name: str) -> DataFrame:
     """(topic, token, count) for one metric, kept apart per input topic."""
-    tokens = metric_tokens(texts, keep=["topic"]).where(F.col("metric") == metric)
+    tokens = metric_tokens(texts, keep=["topic"], metrics=(metric,))
     return tokens.groupBy("topic", F.col("token").alias(name)).agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -12,16 +12,16 @@ COMMENTER = "commenter"
 METRICS = (WORD, COMMENTER)
 
 
-def token_cores(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """Both texts with their lower-cased, trailing-separator-free cores, computed once in
-    a projection of their own so the tokenizers that test and split them read columns."""
-    return texts.select(
-        *keep,
-        "body_text",
-        "commenter_text",
-        word_core(F.col("body_text")).alias("body_core"),
-        name_core(F.col("commenter_text")).alias("names_core"),
-    )
+def token_cores(texts: DataFrame, keep: list[str], metrics=METRICS) -> DataFrame:
+    """The texts of the chosen metrics with their lower-cased, trailing-separator-free
+    cores, computed once in a projection of their own so the tokenizers that test and
+    split them read columns."""
+    columns = []
+    if WORD in metrics:
+        columns += [F.col("body_text"), word_core(F.col("body_text")).alias("body_core")]
+    if COMMENTER in metrics:
+        columns += [F.col("commenter_text"), name_core(F.col("commenter_text")).alias("names_core")]
+    return texts.select(*keep, *columns)
 
 
 def _words() -> Column:
@@ -34,33 +34,32 @@ def _names() -> Column:
 
 def word_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per word occurrence: ``keep`` columns, ``pos`` and ``word``."""
-    cores = token_cores(texts, keep)
+    cores = token_cores(texts, keep, (WORD,))
     return cores.select(*keep, F.posexplode(_words()).alias("pos", "word"))
 
 
 def commenter_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per commenter-name token: ``keep`` columns, ``pos`` and ``commenter``."""
-    cores = token_cores(texts, keep)
+    cores = token_cores(texts, keep, (COMMENTER,))
     return cores.select(*keep, F.posexplode(_names()).alias("pos", "commenter"))
 
 
-def metric_token_arrays(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """Both metrics of each message as rows of (``keep``..., metric, tokens ARRAY).
+def metric_token_arrays(texts: DataFrame, keep: list[str], metrics=METRICS) -> DataFrame:
+    """The chosen metrics of each message as rows of (``keep``..., metric, tokens ARRAY).
 
-    One input row gives two rows, so a single scan and parse feeds both metrics.
+    With both metrics one input row gives two rows, so a single scan and parse feeds
+    both; a single metric never tokenizes the other text.
     """
-    cores = token_cores(texts, keep)
-    return cores.select(
-        *keep,
-        F.inline(F.array(
-            F.struct(F.lit(WORD).alias("metric"), _words().alias("tokens")),
-            F.struct(F.lit(COMMENTER).alias("metric"), _names().alias("tokens")),
-        )),
-    )
-
-
-def metric_tokens(texts: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per token of either metric: (``keep``..., metric, token)."""
+    arrays = {
+        WORD: F.struct(F.lit(WORD).alias("metric"), _words().alias("tokens")),
+        COMMENTER: F.struct(F.lit(COMMENTER).alias("metric"), _names().alias("tokens")),
+    }
+    cores = token_cores(texts, keep, metrics)
+    return cores.select(*keep, F.inline(F.array(*[arrays[m] for m in METRICS if m in metrics])))
+
+
+def metric_tokens(texts: DataFrame, keep: list[str] | None = None, metrics=METRICS) -> DataFrame:
+    """One row per token of the chosen metrics: (``keep``..., metric, token)."""
     keep = list(keep or [])
-    arrays = metric_token_arrays(texts, keep)
+    arrays = metric_token_arrays(texts, keep, tuple(metrics))
     return arrays.select(*keep, "metric", F.explode("tokens").alias("token"))

@@ -125,7 +125,7 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words making up at least ``support`` of all word occurrences, counted within
     ``error`` of all occurrences, from mergeable per-task summaries."""
-    tokens = metric_tokens(_texts(spark, tables_dir)).where(F.col("metric") == WORD)
+    tokens = metric_tokens(_texts(spark, tables_dir), metrics=(WORD,))
     return C.frequent_tokens(tokens, support, error).select(F.col("token").alias("word"), "estimate")
 
 

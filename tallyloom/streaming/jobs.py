@@ -55,10 +55,7 @@ def spread(messages: DataFrame, tasks: int | None) -> DataFrame:
 def count_updates(messages: DataFrame, metrics: Iterable[str] = METRICS, *, strict_keys: bool = True) -> DataFrame:
     """Streaming (metric, token, count) totals for the chosen metrics, one parse per message."""
     checked = E.require_valid_keys(messages) if strict_keys else messages
-    tokens = metric_tokens(E.message_texts(checked, keep=[]))
-    wanted = list(metrics)
-    if len(wanted) < len(METRICS):
-        tokens = tokens.where(F.col("metric").isin(wanted))
+    tokens = metric_tokens(E.message_texts(checked, keep=[]), metrics=tuple(metrics))
     return tokens.groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
 
 
