@@ -38,8 +38,9 @@ def feeds_for_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the JSON-lines backfill, spread over the cores when the table has too few splits."""
     use_json_settings(spark)
-    return read_dump_table(spark, table_path(tables_dir, DUMP_TABLE))
+    return spread_for_parsing(read_dump_table(spark, table_path(tables_dir, DUMP_TABLE)), ["path", "line_no"])
 
 
 def offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,19 +32,20 @@ def read_topic_archive(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return merged
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
+def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Give a small or unsplittable input at least one task per core.
 
     Parsing JSON dominates the cost.  A scan with fewer splits than the cluster has
     cores (a single Parquet row group, say) would leave cores idle, so it is hash
-    partitioned on the record identity; copies of a record stay together.  Large inputs
-    already have enough splits and are left alone, so no shuffle is added at scale.
+    partitioned on ``keys``, by default the record identity, which keeps copies of a
+    record together.  Large inputs already have enough splits and are left alone, so no
+    shuffle is added at scale.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *LINEAGE)
+    return df.repartition(cores, *(keys or LINEAGE))
 
 
 def read_topic_stream(
