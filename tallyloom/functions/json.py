@@ -75,14 +75,51 @@ def _is_big_integer(kind: Column) -> Column:
     return (digits != "") & (digits.cast("int") >= _BIG_INTEGER_DIGITS)
 
 
+def shortest_double_text(d: Column) -> Column:
+    """A double as Java's ``Double.toString`` lays it out, with the shortest digits that
+    read back to the same double: plain with at least one fractional digit for magnitudes
+    in [0.001, 10^7), otherwise ``d.dddE<exp>``; zero, NaN and infinities as Spark casts them.
+
+    The digits come from rendering the value with 1 to 17 significant digits and keeping
+    the first rendering that parses back to the same value.
+    """
+    renders = F.array(*[F.format_string(f"%.{p}e", d) for p in range(17)])
+    shortest = F.element_at(F.filter(renders, lambda r: r.cast("double") == d), 1)
+    lead = F.regexp_extract(shortest, r"^-?(\d)", 1)
+    fraction = F.regexp_extract(shortest, r"^-?\d\.(\d+)e", 1)
+    exponent = F.regexp_extract(shortest, r"e([+-]\d+)$", 1).cast("int")
+    digits = F.regexp_replace(F.concat(lead, fraction), "0+$", "")
+    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    whole = F.substr(padded, F.lit(1), exponent + 1)
+    after = F.regexp_replace(F.substr(padded, exponent + 2, F.lit(64)), "0+$", "")
+    at_least_one = F.when(after == "", F.lit("0")).otherwise(after)
+    plain_large = F.concat(whole, F.lit("."), at_least_one)
+    plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    tail = F.substr(digits, F.lit(2), F.lit(64))
+    scientific = F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."),
+                          F.when(tail == "", F.lit("0")).otherwise(tail), F.lit("E"), exponent.cast("string"))
+    magnitude = F.abs(d)
+    laid_out = (
+        F.when((magnitude >= 1e-3) & (magnitude < 1e7) & (exponent >= 0), plain_large)
+        .when((magnitude >= 1e-3) & (magnitude < 1e7), plain_small)
+        .otherwise(scientific)
+    )
+    return (
+        F.when(F.isnan(d) | (magnitude == float("inf")) | (d == 0), d.cast("string"))
+        .otherwise(F.concat(sign, laid_out))
+    )
+
+
 def text_of_kind(value: Column, kind: Column) -> Column:
     """Text of one item field given its ``schema_of_variant`` kind, as a tree-model JSON
     reader renders it.
 
     Absent gives NULL; JSON null gives ``'null'``; objects and arrays give ``''``;
     strings as they are; booleans and integers as written; other numbers as Java's
-    ``Double.toString`` (1.50 -> 1.5, 1e3 -> 1000.0, 12345678.9 -> 1.23456789E7).
-    Strings, by far the most common, are tested first.
+    ``Double.toString`` lays them out, with the shortest digits that read back to the same
+    double (1.50 -> 1.5, 1e3 -> 1000.0, 12345678.9 -> 1.23456789E7).  Strings, by far the
+    most common, are tested first.
     """
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
@@ -90,7 +127,7 @@ def text_of_kind(value: Column, kind: Column) -> Column:
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         .when(_is_big_integer(kind), value.cast("string"))
-        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"), value.cast("double").cast("string"))
+        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"), shortest_double_text(value.cast("double")))
         .otherwise(value.cast("string"))
     )
 

@@ -138,3 +138,15 @@ def test_count_messages_wire_form(spark):
     rows = {r.topic: (bytes(r.key), bytes(r.value)) for r in count_messages(totals).collect()}
     assert rows["streams-wordcount-output"] == (b"bug", bytes([0, 0, 0, 0, 0, 0, 1, 2]))
     assert rows["streams-active-commenter-output"] == (b"", bytes([0, 0, 0, 0, 0, 0, 0, 1]))
+
+
+def test_double_layout_uses_shortest_digits(spark):
+    import model
+    from tallyloom.functions.json import shortest_double_text
+
+    values = [1e7, 9999999.5, 0.001, 0.00099, 1e-5, 123456789.0, 1e23, 9.239475549200003e17,
+              6.585008596873798e16, 0.30000000000000004, 1.0, 100.0, -2.5e-7, -1234.5, 5e-324,
+              1.7976931348623157e308, 2.0, 0.1]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r.t for r in df.select(shortest_double_text(F.col("d")).alias("t")).collect()]
+    assert got == [model.java_double(v) for v in values]
