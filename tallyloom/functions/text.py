@@ -24,9 +24,11 @@ _NAME_SEPARATOR = r"\s"
 _JSON_BLANK = r"^[ \t\n\r]*\z"
 
 # Final-sigma rule of full Unicode lower-casing: a capital sigma after a cased letter
-# (with case-ignorable marks between) and not before one becomes the final form.
+# (with case-ignorable characters between) and not before one becomes the final form.
+# Case-ignorable: marks, format characters, modifiers and the word-internal punctuation
+# (apostrophes, periods, colons and their variants).
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}]"
+_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00b7\u0387\u055f\u05f4\u2018\u2019\u2024\u2027\ufe13\ufe52\ufe55\uff07\uff0e\uff1a]"
 _FINAL_SIGMA = rf"(?<={_CASED}{_CASE_IGNORABLE}{{0,32}})Σ(?!{_CASE_IGNORABLE}*{_CASED})"
 
 UNICODE_REPLACEMENT = "�"
