@@ -8,6 +8,7 @@ never holds a batch twice.  Current totals are the value from each key's latest
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
-    Falls back to the folder set on the SparkContext; there is no machine-local default.
+    Taken from ``spark.checkpoint.dir`` (or the folder set on the SparkContext), else from
+    ``spark.sql.streaming.checkpointLocation``.  A session in local mode with neither gets
+    a new temporary folder of its own; on a cluster a missing setting is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        folder = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(f"{CHECKPOINT_SETTING} is not set; set it to a folder every executor can reach")
