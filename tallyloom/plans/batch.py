@@ -7,7 +7,7 @@ counts that the team uses to check and explain them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.wire import count_hex, text_hex
@@ -91,8 +91,6 @@ def top_commenters(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFra
     The empty token holds at most one place, so the top k + 1 of all tokens contain the
     top k named ones: one aggregation and one top-k of k + 1 rows serve both rankings.
     """
-    from pyspark.sql import Window
-
     top = C.ranked(commenter_count_job(spark, tables_dir), "commenter", k + 1)
     before = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     empty_before = F.coalesce(F.sum(F.when(F.col("commenter") == "", 1).otherwise(0)).over(before), F.lit(0))
