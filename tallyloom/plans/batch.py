@@ -248,7 +248,8 @@ WITH commits AS (
            count(*) OVER (PARTITION BY group_id, topic, "partition") AS commits
     FROM commits
 )
-SELECT group_id, topic, "partition", committed_offset, commit_time, commits FROM ranked WHERE rn = 1
+SELECT group_id, topic, "partition", committed_offset, (commit_time AT TIME ZONE 'UTC') AS commit_time, commits
+FROM ranked WHERE rn = 1
 """
 
 

@@ -23,8 +23,9 @@ def duckdb_rows(folder, sql, tables):
 
 def test_latest_committed_offsets(spark, small, data_root):
     for folder in (small, os.path.join(data_root, "odd")):
-        expected = {(g, t, p): (o, n) for g, t, p, o, _, n in duckdb_rows(folder, LATEST_COMMITTED_OFFSETS_SQL, ["consumer_offsets"])}
-        got = {(r.group_id, r.topic, r.partition): (r.committed_offset, r.commits) for r in batch.latest_committed_offsets(spark, folder).collect()}
+        expected = {(g, t, p): (o, ts, n) for g, t, p, o, ts, n in duckdb_rows(folder, LATEST_COMMITTED_OFFSETS_SQL, ["consumer_offsets"])}
+        got = {(r.group_id, r.topic, r.partition): (r.committed_offset, r.commit_time, r.commits)
+               for r in batch.latest_committed_offsets(spark, folder).collect()}
         assert got == expected
 
 
