@@ -20,6 +20,18 @@ def dual_counts(texts: DataFrame) -> DataFrame:
     return metric_tokens(texts).groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
 
 
+def dual_counts_once_per_record(texts: DataFrame) -> DataFrame:
+    """(metric, token, count) counting each record once, from texts with a ``copies``
+    column (how many rows hold that record; copies are identical rows).
+
+    Each token of a record with c copies is seen c times, so counts are grouped by
+    ``copies`` first and divided exactly before they are summed.
+    """
+    tokens = metric_tokens(texts, keep=["copies"])
+    per_level = tokens.groupBy("metric", "token", "copies").agg(F.count(F.lit(1)).alias("seen"))
+    return per_level.groupBy("metric", "token").agg(F.sum(F.expr("seen div copies")).cast("bigint").alias("count"))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, count): all-time occurrences of every word of the body texts."""
     tokens = metric_tokens(texts, metrics=(WORD,))

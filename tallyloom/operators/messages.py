@@ -53,6 +53,31 @@ def invalid_utf8_values(messages: DataFrame) -> DataFrame:
     )
 
 
+def repeated_records(messages: DataFrame) -> DataFrame:
+    """(topic, partition, offset, copies) of every record stored more than once.
+
+    Only the record identity is shuffled, never the payload.
+    """
+    identities = messages.groupBy(*LINEAGE).agg(F.count(F.lit(1)).alias("copies"))
+    return identities.where(F.col("copies") > 1)
+
+
+def with_copies(messages: DataFrame, repeated: DataFrame, max_broadcast_records: int) -> DataFrame | None:
+    """Messages with a ``copies`` column, or None when too many records repeat.
+
+    ``repeated`` is :func:`repeated_records` of the same messages.  It is materialised
+    and counted first; when it holds at most ``max_broadcast_records`` records it is
+    broadcast and joined to every message without moving the messages.  Otherwise the
+    caller needs another way (deduplicating by a shuffle), since the table would not
+    fit a broadcast.
+    """
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() > max_broadcast_records:
+        return None
+    joined = messages.join(F.broadcast(repeated), LINEAGE, "left")
+    return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1)).cast("bigint"))
+
+
 def redelivery_report(messages: DataFrame) -> DataFrame:
     """Per topic: rows, distinct records, re-landed copies, and messages sent again.
 

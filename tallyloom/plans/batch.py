@@ -71,14 +71,25 @@ def dual_counts_without_empty(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.drop_empty_tokens(dual_count_job(spark, tables_dir))
 
 
-def dual_counts_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Repeated records are broadcast up to this many; beyond it copies are dropped by a shuffle.
+MAX_BROADCAST_REPEATS = 1_000_000
+
+
+def dual_counts_exactly_once(spark: SparkSession, tables_dir: str, max_broadcast_records: int = MAX_BROADCAST_REPEATS) -> DataFrame:
     """Both metrics over distinct (topic, partition, offset) records.
 
-    Re-landed copies are dropped after extraction, so the shuffle that finds them moves
-    the texts of a message rather than its raw payload.
+    Re-landed copies are a small share of an archive, so the records stored more than
+    once are found from the record identities alone (a scan of three columns and a
+    shuffle of small rows) and, once their number is known to fit, broadcast to every task; each token is then counted once per record without
+    moving any payload.  When too many records repeat, copies are dropped by a shuffle
+    of the extracted texts instead.
     """
-    texts = _texts(spark, tables_dir).dropDuplicates(LINEAGE)
-    return C.dual_counts(texts)
+    repeated = M.repeated_records(feeds(spark, tables_dir))
+    messages = E.require_valid_keys(feeds_for_parsing(spark, tables_dir))
+    tagged = M.with_copies(messages, repeated, max_broadcast_records)
+    if tagged is not None:
+        return C.dual_counts_once_per_record(E.message_texts(tagged, keep=["copies"]))
+    return C.dual_counts(E.message_texts(messages).dropDuplicates(LINEAGE))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

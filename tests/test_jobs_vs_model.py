@@ -289,3 +289,9 @@ def test_publish_count_messages(spark, tables):
     expected = {(topics[m], t.encode("utf-8").hex().upper()): f"{c:016X}" for (m, t), c in full.items()}
     got = {(r.topic, r.key_hex): r.value_hex for r in batch.publish_count_messages(spark, tables).collect()}
     assert got == expected
+
+
+def test_exactly_once_without_broadcast(spark, tables):
+    broadcast = as_counter(batch.dual_counts_exactly_once(spark, tables).collect(), "metric", "token")
+    shuffled = as_counter(batch.dual_counts_exactly_once(spark, tables, max_broadcast_records=0).collect(), "metric", "token")
+    assert broadcast == shuffled
