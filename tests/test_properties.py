@@ -10,10 +10,12 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import model
 from tallyloom.functions.json import use_json_settings
 from tallyloom.operators.counts import dual_counts
+from tallyloom.functions.text import split_names, split_words
 from tallyloom.operators.envelope import message_texts
 
 # Letters with stable case mappings, separators the tokenizers treat differently, and
@@ -76,3 +78,14 @@ def test_generated_messages_match_the_model(spark, batch):
     doubled = df.unionByName(df)
     twice = Counter({(r.metric, r.token): r["count"] for r in dual_counts(message_texts(doubled, keep=[])).collect()})
     assert twice == Counter({key: 2 * n for key, n in got.items()})
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=60), min_size=1, max_size=200))
+def test_generated_texts_tokenize_like_the_model(spark, samples):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "id int, t string")
+    rows = df.select("id", split_words(F.col("t")).alias("w"), split_names(F.col("t")).alias("n")).collect()
+    for row in rows:
+        text = samples[row.id]
+        assert row.w == model.words(text), repr(text)
+        assert row.n == model.names(text), repr(text)
