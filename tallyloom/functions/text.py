@@ -117,10 +117,12 @@ def lower_words_text(text: Column) -> Column:
 
 
 def word_core(text: Column) -> Column:
+    """Lower-cased text without its trailing non-word run, ready for :func:`words_of`."""
     return strip_trailing_non_word(lower_words_text(text))
 
 
 def name_core(text: Column) -> Column:
+    """Lower-cased text without its trailing white space, ready for :func:`names_of`."""
     return strip_trailing_space(lower_text(text))
 
 

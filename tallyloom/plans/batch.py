@@ -59,10 +59,12 @@ def dual_counts_for(spark: SparkSession, messages: DataFrame) -> DataFrame:
 
 
 def word_counts_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(topic, word, count): word totals kept apart per input topic, to compare the feeds."""
     return C.counts_per_topic(_texts(spark, tables_dir), WORD, "word")
 
 
 def commenter_counts_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(topic, commenter, count): commenter-token totals kept apart per input topic."""
     return C.counts_per_topic(_texts(spark, tables_dir), COMMENTER, "commenter")
 
 
@@ -93,6 +95,7 @@ def dual_counts_exactly_once(spark: SparkSession, tables_dir: str, max_broadcast
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, ranked by count, ties by word in code-point order."""
     return C.ranked(word_count_job(spark, tables_dir), "word", k).select("rank", "word", "count")
 
 
@@ -115,6 +118,8 @@ def top_commenters(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFra
 
 
 def count_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metric: distinct tokens, occurrences, empty-token occurrences and the top count,
+    as anchors for comparing runs."""
     return C.count_summary(dual_count_job(spark, tables_dir))
 
 
@@ -127,6 +132,7 @@ def publish_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per metric, the number of distinct tokens estimated by HyperLogLog++ (1% error)."""
     tokens = metric_tokens(_texts(spark, tables_dir))
     return C.approx_distinct_tokens(tokens, relative_error=0.01)
 
@@ -149,66 +155,81 @@ SELECT topic, "partition", "offset", key, value FROM issue_feed_b
 
 
 def merged_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both topics as one message table with lineage, every record kept (UNION ALL)."""
     return feeds(spark, tables_dir).select(*LINEAGE, "key", "value")
 
 
 def parsed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each value parsed once and written back as compact JSON text; NULL if it does not parse."""
     return E.parsed_payloads(feeds_for_parsing(spark, tables_dir))
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys as JSON text and values as repaired UTF-8 text; a key that is not JSON fails the job."""
     return M.decoded_messages(feeds(spark, tables_dir))
 
 
 def encoded_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded keys written back to their wire text; a missing or blank key becomes ``null``."""
     return M.encoded_keys(feeds(spark, tables_dir))
 
 
 def key_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (topic, key kind), so keys that would stop the counting jobs show up first."""
     return M.key_kinds(feeds(spark, tables_dir))
 
 
 def invalid_utf8_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose value is not valid UTF-8, with the repaired text the jobs read."""
     return M.invalid_utf8_values(feeds(spark, tables_dir))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that feeds neither count, with the reason: the quarantine."""
     return E.rejected_messages(feeds_for_parsing(spark, tables_dir))
 
 
 def body_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages with at least one item holding a Body or Comment Body field."""
     return E.body_messages(feeds_for_parsing(spark, tables_dir))
 
 
 def record_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose root object has a records array: the input of the commenter metric."""
     return E.record_messages(feeds_for_parsing(spark, tables_dir))
 
 
 def message_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per item of every message, with positions and its three fields as text."""
     return E.message_items(feeds_for_parsing(spark, tables_dir))
 
 
 def body_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined Body and Comment Body text of every message that has such a field."""
     texts = E.pin_columns(E.message_texts(feeds_for_parsing(spark, tables_dir)))
     return texts.where(F.col("body_text").isNotNull()).select(*LINEAGE, F.col("body_text").alias("text"))
 
 
 def commenter_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined Commenter text of every message with a records array."""
     texts = E.pin_columns(E.message_texts(feeds_for_parsing(spark, tables_dir)))
     return texts.where(F.col("commenter_text").isNotNull()).select(*LINEAGE, F.col("commenter_text").alias("text"))
 
 
 def word_tokens_of_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word occurrence, with its message and position."""
     texts = E.message_texts(feeds_for_parsing(spark, tables_dir))
     return word_tokens(texts, LINEAGE).select(*LINEAGE, F.col("pos").cast("int"), "word")
 
 
 def commenter_tokens_of_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per commenter-name token occurrence, with its message and position."""
     texts = E.message_texts(feeds_for_parsing(spark, tables_dir))
     return commenter_tokens(texts, LINEAGE).select(*LINEAGE, F.col("pos").cast("int"), "commenter")
 
 
 def field_kind_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items per (topic, field, JSON kind), showing which values become 'null', '' or number text."""
     kinds = E.field_kinds(feeds_for_parsing(spark, tables_dir))
     return kinds.groupBy("topic", "field", "kind").agg(F.count(F.lit(1)).alias("items"))
 
@@ -217,10 +238,12 @@ def field_kind_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def input_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: messages read, null values, parsed, with records, with text and rejected."""
     return D.input_diagnostics(feeds_for_parsing(spark, tables_dir))
 
 
 def tokens_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct record: copies and the tokens one copy contributes, to find dominant messages."""
     return D.tokens_per_message(feeds_for_parsing(spark, tables_dir))
 
 
@@ -245,6 +268,7 @@ GROUP BY r.topic
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: rows, distinct records, re-landed copies and messages sent again."""
     return M.redelivery_report(feeds(spark, tables_dir))
 
 
@@ -265,6 +289,7 @@ FROM ranked WHERE rn = 1
 
 
 def latest_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each consumer group stopped: its latest commit per topic and partition."""
     return O.latest_commits(offset_commits(spark, tables_dir))
 
 
@@ -289,6 +314,7 @@ GROUP BY f.topic, f."partition"
 
 
 def pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: the counting group's position, the end offset and the records still to read."""
     positions = O.group_positions(offset_commits(spark, tables_dir), COUNTING_GROUP)
     return O.pending_per_partition(feeds(spark, tables_dir), positions)
 
@@ -321,11 +347,13 @@ def backfill_and_live_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dump_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the JSON-lines backfill as message values with their lineage and a status."""
     status = D.dump_line_status(dump_lines(spark, tables_dir))
     return status.select("path", "line_no", "value_text", "status")
 
 
 def dump_line_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per backfill file: lines, blank, marked, CR-ended, unparseable and usable lines."""
     return D.dump_line_checks(dump_lines(spark, tables_dir))
 
 
@@ -338,6 +366,7 @@ def dump_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_updates_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The update stream of running totals with one batch per UTC day of record time."""
     daily = U.daily_counts(feeds_for_parsing(spark, tables_dir))
     return U.running_totals(daily)
 
@@ -352,4 +381,5 @@ def commenter_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day batch and metric: keys updated and occurrences added."""
     return U.update_audit(U.daily_counts(feeds_for_parsing(spark, tables_dir)))

@@ -19,10 +19,12 @@ COUNTING_GROUP = "issue-counts"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet file of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def feed_paths(tables_dir: str) -> list[str]:
+    """The archives of both issue topics in a tables folder."""
     return [table_path(tables_dir, name) for name in FEED_TABLES]
 
 
@@ -44,4 +46,5 @@ def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer-offset commit history of a tables folder."""
     return read_offset_commits(spark, table_path(tables_dir, OFFSETS_TABLE))

@@ -59,6 +59,7 @@ def merge_run(spark: SparkSession, table: str, run_id: str, counts: DataFrame) -
 
 
 def totals_or_empty(spark: SparkSession, table: str) -> DataFrame:
+    """The latest totals, or an empty (metric, token, count) table before the first run."""
     current = read_totals(spark, table)
     if current is None:
         return spark.createDataFrame([], "metric STRING, token STRING, count BIGINT")

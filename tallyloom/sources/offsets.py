@@ -8,4 +8,5 @@ OFFSET_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_
 
 
 def read_offset_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The offset commit history of the consumer groups."""
     return spark.read.parquet(path).select(*OFFSET_COLUMNS)

@@ -59,12 +59,14 @@ def streaming_dual_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest published total per word of the streaming word-count job."""
     folder = run_folder(spark, "word_counts")
     totals = current_totals(spark, run_dual_counts(spark, tables_dir, folder, metrics=("word",)))
     return totals.select(F.col("token").alias("word"), "count")
 
 
 def streaming_commenter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest published total per commenter token of the streaming commenter job."""
     folder = run_folder(spark, "commenter_counts")
     totals = current_totals(spark, run_dual_counts(spark, tables_dir, folder, metrics=("commenter",)))
     return totals.select(F.col("token").alias("commenter"), "count")
