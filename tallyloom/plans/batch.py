@@ -26,7 +26,7 @@ from tallyloom.plans.tables import (
     offset_commits,
 )
 from tallyloom.sources.dump import dump_values
-from tallyloom.sources.topics import LINEAGE
+from tallyloom.sources.topics import LINEAGE, needs_spreading, spread_for_parsing
 from tallyloom.streaming.sinks import OUTPUT_TOPICS
 
 
@@ -80,15 +80,28 @@ MAX_BROADCAST_REPEATS = 1_000_000
 def dual_counts_exactly_once(spark: SparkSession, tables_dir: str, max_broadcast_records: int = MAX_BROADCAST_REPEATS) -> DataFrame:
     """Both metrics over distinct (topic, partition, offset) records.
 
+    A small input is spread over the cores by record identity, which puts the copies of
+    a record in one task, so they are dropped there without another shuffle.  A large
+    input is counted by :func:`counts_once_per_record`, which never shuffles payloads.
+    """
+    raw = feeds(spark, tables_dir)
+    if needs_spreading(raw):
+        messages = E.require_valid_keys(spread_for_parsing(raw))
+        return C.dual_counts(E.message_texts(messages).dropDuplicates(LINEAGE))
+    return counts_once_per_record(raw, max_broadcast_records)
+
+
+def counts_once_per_record(raw: DataFrame, max_broadcast_records: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+    """Both metrics counting each stored record once, for inputs of any size.
+
     Re-landed copies are a small share of an archive, so the records stored more than
     once are found from the record identities alone (a scan of three columns and a
-    shuffle of small rows) and, once their number is known to fit, broadcast to every task; each token is then counted once per record without
-    moving any payload.  When too many records repeat, copies are dropped by a shuffle
-    of the extracted texts instead.
+    shuffle of small rows) and, once their number is known to fit, broadcast to every task;
+    each token is then counted once per record without moving any payload.  When too many
+    records repeat, copies are dropped by a shuffle of the extracted texts instead.
     """
-    repeated = M.repeated_records(feeds(spark, tables_dir))
-    messages = E.require_valid_keys(feeds_for_parsing(spark, tables_dir))
-    tagged = M.with_copies(messages, repeated, max_broadcast_records)
+    messages = E.require_valid_keys(raw)
+    tagged = M.with_copies(messages, M.repeated_records(raw), max_broadcast_records)
     if tagged is not None:
         return C.dual_counts_once_per_record(E.message_texts(tagged, keep=["copies"]))
     return C.dual_counts(E.message_texts(messages).dropDuplicates(LINEAGE))

@@ -41,11 +41,14 @@ def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFram
     record together.  Large inputs already have enough splits and are left alone, so no
     shuffle is added at scale.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not needs_spreading(df):
         return df
-    return df.repartition(cores, *(keys or LINEAGE))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *(keys or LINEAGE))
+
+
+def needs_spreading(df: DataFrame) -> bool:
+    """True when a scan has fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
 def read_topic_stream(

@@ -291,7 +291,11 @@ def test_publish_count_messages(spark, tables):
     assert got == expected
 
 
-def test_exactly_once_without_broadcast(spark, tables):
-    broadcast = as_counter(batch.dual_counts_exactly_once(spark, tables).collect(), "metric", "token")
-    shuffled = as_counter(batch.dual_counts_exactly_once(spark, tables, max_broadcast_records=0).collect(), "metric", "token")
-    assert broadcast == shuffled
+def test_exactly_once_strategies_agree(spark, tables):
+    from tallyloom.plans.tables import feeds
+
+    expected = as_counter(batch.dual_counts_exactly_once(spark, tables).collect(), "metric", "token")
+    broadcast = as_counter(batch.counts_once_per_record(feeds(spark, tables)).collect(), "metric", "token")
+    shuffled = as_counter(batch.counts_once_per_record(feeds(spark, tables), max_broadcast_records=0).collect(), "metric", "token")
+    assert broadcast == expected
+    assert shuffled == expected
