@@ -1,4 +1,4 @@
-"""The counting service: one continuous read of the issue topics feeding running word and
+r"""The counting service: one continuous read of the issue topics feeding running word and
 commenter totals to two outputs until it is stopped.
 
     python -m tallyloom.streaming.service --checkpoint s3://bucket/counts/checkpoint \
