@@ -58,3 +58,13 @@ def pending_per_partition(messages: DataFrame, positions: DataFrame) -> DataFram
         (F.max("offset") + 1).alias("end_offset"),
         F.count_if(pending).alias("pending"),
     )
+
+
+def next_commits(pending: DataFrame, group_id: str) -> DataFrame:
+    """Commit rows that move ``group_id`` past everything in ``pending``: per partition read,
+    the next offset to read, stamped with the current time."""
+    ends = pending.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("committed_offset"))
+    return ends.select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"),
+    )

@@ -27,7 +27,7 @@ from tallyloom.plans.tables import (
 )
 from tallyloom.sources.dump import dump_values
 from tallyloom.sources.topics import LINEAGE, needs_spreading, spread_for_parsing
-from tallyloom.streaming.sinks import OUTPUT_TOPICS
+from tallyloom.streaming.sinks import OUTPUT_TOPICS, run_folder
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,12 +332,27 @@ def pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.pending_per_partition(feeds(spark, tables_dir), positions)
 
 
-def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both metrics over the records group ``issue-counts`` has not processed yet."""
-    positions = O.group_positions(offset_commits(spark, tables_dir), COUNTING_GROUP)
+def resume_counting(spark: SparkSession, tables_dir: str, counts_path: str, commits_path: str,
+                    group_id: str = COUNTING_GROUP) -> None:
+    """Count the records ``group_id`` has not processed yet, write the counts, then commit
+    the new positions.
+
+    The commits are appended only after the counts are written, so a failure in between
+    leaves the old positions and the next run counts the same records again.
+    """
+    positions = O.group_positions(offset_commits(spark, tables_dir), group_id)
     pending = O.pending_messages(feeds(spark, tables_dir), positions)
-    texts = E.message_texts(E.require_valid_keys(pending))
-    return C.dual_counts(texts)
+    counts = C.dual_counts(E.message_texts(E.require_valid_keys(spread_for_parsing(pending))))
+    counts.write.mode("overwrite").parquet(counts_path)
+    O.next_commits(pending.select("topic", "partition", "offset"), group_id).write.mode("append").parquet(commits_path)
+
+
+def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both metrics over the records group ``issue-counts`` has not processed yet, written
+    before the group's new positions are committed."""
+    folder = run_folder(spark, "resume")
+    resume_counting(spark, tables_dir, f"{folder}/counts", f"{folder}/commits")
+    return spark.read.parquet(f"{folder}/counts")
 
 
 # ---- the JSON-lines backfill ------------------------------------------------------------------

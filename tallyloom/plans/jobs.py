@@ -4,8 +4,9 @@
 
 ``dual`` reads both topics once and writes word totals and commenter totals to two
 separate outputs, one folder per output topic; ``words`` and ``commenters`` write one
-metric; ``backfill`` counts the JSON-lines dump.  Rejected messages can be written to a
-quarantine folder alongside (``--quarantine``); good messages are counted regardless.
+metric; ``backfill`` counts the JSON-lines dump.  What the counts skip can be written to a
+quarantine folder alongside (``--quarantine``): rejected messages, or unparseable lines for
+the backfill; good messages are counted regardless.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ def write_outputs(dual: DataFrame, output: str) -> None:
         dual.unpersist()
 
 
-def write_quarantine(spark: SparkSession, tables_dir: str, folder: str) -> None:
-    E.rejected_messages(feeds(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+def write_quarantine(spark: SparkSession, tables_dir: str, folder: str, backfill: bool = False) -> None:
+    """Set aside what the counts skip: rejected messages, or for the backfill the
+    unparseable lines with their path and line number."""
+    rejects = batch.dump_quarantine(spark, tables_dir) if backfill else E.rejected_messages(feeds(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(folder)
 
 
 JOBS = {
@@ -55,7 +59,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"tallyloom-{args.job}").getOrCreate()
     write_outputs(JOBS[args.job](spark, args.tables), args.output)
     if args.quarantine:
-        write_quarantine(spark, args.tables, args.quarantine)
+        write_quarantine(spark, args.tables, args.quarantine, backfill=args.job == "backfill")
 
 
 if __name__ == "__main__":

@@ -119,3 +119,13 @@ def test_commenter_activity_by_day(spark, small):
             expected[(r["timestamp"].date(), n)] += 1
     got = Counter({(r.day, r.commenter): r["count"] for r in batch.commenter_activity_by_day(spark, small).collect()})
     assert got == expected
+
+
+def test_resume_commits_new_positions_after_writing(spark, small, tmp_path):
+    counts, commits = str(tmp_path / "counts"), str(tmp_path / "commits")
+    batch.resume_counting(spark, small, counts, commits)
+    positions = {(t, p): (pos, end, n) for t, p, pos, end, n in duckdb_rows(small, PENDING_RECORDS_SQL, ["consumer_offsets", "issue_feed_a", "issue_feed_b"])}
+    committed = {(r.topic, r.partition): r.committed_offset for r in spark.read.parquet(commits).collect()}
+    assert committed == {key: end for key, (_, end, n) in positions.items() if n > 0}
+    assert {r.group_id for r in spark.read.parquet(commits).collect()} == {"issue-counts"}
+    assert spark.read.parquet(counts).count() > 0
