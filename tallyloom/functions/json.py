@@ -81,33 +81,23 @@ def shortest_double_text(d: Column) -> Column:
     in [0.001, 10^7), otherwise ``d.dddE<exp>``; zero, NaN and infinities as Spark casts them.
 
     The digits come from rendering the value with 1 to 17 significant digits and keeping
-    the first rendering that parses back to the same value.
+    the first rendering that parses back to the same value.  The expression is kept small
+    because it is evaluated inside per-item lambdas, where it is planned for every field.
     """
-    renders = F.array(*[F.format_string(f"%.{p}e", d) for p in range(17)])
+    renders = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), d),
+    )
     shortest = F.element_at(F.filter(renders, lambda r: r.cast("double") == d), 1)
-    lead = F.regexp_extract(shortest, r"^-?(\d)", 1)
-    fraction = F.regexp_extract(shortest, r"^-?\d\.(\d+)e", 1)
-    exponent = F.regexp_extract(shortest, r"e([+-]\d+)$", 1).cast("int")
-    digits = F.regexp_replace(F.concat(lead, fraction), "0+$", "")
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    whole = F.substr(padded, F.lit(1), exponent + 1)
-    after = F.regexp_replace(F.substr(padded, exponent + 2, F.lit(64)), "0+$", "")
-    at_least_one = F.when(after == "", F.lit("0")).otherwise(after)
-    plain_large = F.concat(whole, F.lit("."), at_least_one)
-    plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    tail = F.substr(digits, F.lit(2), F.lit(64))
-    scientific = F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."),
-                          F.when(tail == "", F.lit("0")).otherwise(tail), F.lit("E"), exponent.cast("string"))
-    magnitude = F.abs(d)
-    laid_out = (
-        F.when((magnitude >= 1e-3) & (magnitude < 1e7) & (exponent >= 0), plain_large)
-        .when((magnitude >= 1e-3) & (magnitude < 1e7), plain_small)
-        .otherwise(scientific)
+    plain = F.regexp_replace(
+        F.regexp_replace(shortest.cast("decimal(38,20)").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ".0"
     )
+    scientific = F.regexp_replace(F.regexp_replace(shortest, r"e\+?(-?)0*(\d)", "E$1$2"), r"^(-?\d)E", "$1.0E")
+    magnitude = F.abs(d)
     return (
         F.when(F.isnan(d) | (magnitude == float("inf")) | (d == 0), d.cast("string"))
-        .otherwise(F.concat(sign, laid_out))
+        .when((magnitude >= 1e-3) & (magnitude < 1e7), plain)
+        .otherwise(scientific)
     )
 
 
