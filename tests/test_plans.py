@@ -35,3 +35,16 @@ def test_counts_shuffle_once_after_spreading(spark, small):
     # one exchange spreads a single-split input over the cores, one feeds the final count
     assert plan.count("Exchange ") <= 2
     assert "partial_count" in plan
+
+
+def test_spreading_only_small_inputs(spark, small, tmp_path):
+    from tallyloom.plans.tables import feeds
+    from tallyloom.sources.topics import spread_for_parsing
+
+    few = feeds(spark, small)
+    assert "REPARTITION_BY_NUM" in physical_plan(spread_for_parsing(few))
+    many_files = str(tmp_path / "many")
+    few.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many_files)
+    many = spark.read.parquet(many_files)
+    assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "Exchange" not in physical_plan(spread_for_parsing(many))
