@@ -47,8 +47,14 @@ def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFram
 
 
 def needs_spreading(df: DataFrame) -> bool:
-    """True when a scan has fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when a scan has fewer splits than the cluster has cores.
+
+    Sessions without access to the planned partitions (Spark Connect) never spread.
+    """
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def read_topic_stream(
