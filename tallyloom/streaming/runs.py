@@ -27,9 +27,13 @@ def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_stream(spark, tables_dir, file_glob=glob, max_files_per_trigger=1)
 
 
-def tasks(spark: SparkSession) -> int:
-    """Tasks per micro-batch for archived files: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
+def tasks(spark: SparkSession) -> int | None:
+    """Tasks per micro-batch for archived files: one per core of the cluster (None, for no
+    spreading, where the session cannot tell)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
 
 
 def wait(*queries: StreamingQuery) -> None:
