@@ -107,7 +107,15 @@ def read_kafka(spark: SparkSession, options: dict[str, str], *, stream: bool = T
     Needs the ``spark-sql-kafka-0-10`` package on the cluster's class path.
     """
     reader = spark.readStream if stream else spark.read
-    frame = reader.format("kafka").options(**options).load()
+    try:
+        frame = reader.format("kafka").options(**options).load()
+    except Exception as error:
+        message = str(error).lower()
+        if "kafka" in message and ("find data source" in message or "not_found" in message):
+            raise RuntimeError(
+                "reading topics from a broker needs the spark-sql-kafka-0-10 package on the class path"
+            ) from error
+        raise
     return frame.select(
         "topic",
         "partition",

@@ -150,3 +150,14 @@ def test_double_layout_uses_shortest_digits(spark):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     got = [r.t for r in df.select(shortest_double_text(F.col("d")).alias("t")).collect()]
     assert got == [model.java_double(v) for v in values]
+
+
+def test_broker_source_names_the_missing_package(spark):
+    from tallyloom.sources.topics import kafka_options, read_kafka
+
+    try:
+        read_kafka(spark, kafka_options("localhost:1", ["t"]))
+    except RuntimeError as error:
+        assert "spark-sql-kafka-0-10" in str(error)
+    else:
+        pytest.skip("a Kafka source is installed here")
