@@ -94,6 +94,19 @@ def message_texts(
     )
 
 
+def message_texts_by_event(messages: DataFrame) -> DataFrame:
+    """Per message: its ``event`` (the payload's string field of that name, NULL when
+    absent or not a string) and ``body_text``, from one parse."""
+    parsed = messages.select(J.parse_payload(utf8_text(F.col("value"))).alias("payload"))
+    event = F.try_variant_get(F.col("payload"), "$.event", "variant")
+    enveloped = parsed.select(
+        F.when(F.schema_of_variant(event) == "STRING", event.cast("string")).alias("event"),
+        J.records_array(F.col("payload")).alias("records"),
+    )
+    itemised = enveloped.select("event", J.envelope_items(F.col("records")).alias("items"))
+    return itemised.select("event", body_text(F.col("items")).alias("body_text"))
+
+
 def message_shape(messages: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
     """Per message: what its value is and what each branch makes of it.
 

@@ -53,6 +53,14 @@ def dual_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.dual_counts(_texts(spark, tables_dir))
 
 
+def word_counts_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(event, word, count): word totals split by the payload's ``event`` field (for example
+    issue snapshots against comment batches), to compare issue text with comment text."""
+    texts = E.message_texts_by_event(E.require_valid_keys(feeds_for_parsing(spark, tables_dir)))
+    tokens = word_tokens(texts, ["event"])
+    return tokens.groupBy("event", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def dual_counts_for(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Both metrics over any message table with the archive's columns."""
     return C.dual_counts(E.message_texts(E.require_valid_keys(messages)))

@@ -299,3 +299,16 @@ def test_exactly_once_strategies_agree(spark, tables):
     shuffled = as_counter(batch.counts_once_per_record(feeds(spark, tables), max_broadcast_records=0).collect(), "metric", "token")
     assert broadcast == expected
     assert shuffled == expected
+
+
+def test_word_counts_by_event(spark, tables):
+    expected = Counter()
+    for r in feed_rows(tables):
+        text = model.decode(r["value"])
+        ok, value = model.parse(text)
+        event = value.get("event") if ok and isinstance(value, dict) and isinstance(value.get("event"), str) else None
+        body, _ = model.texts_of(text)
+        for w in model.words(body):
+            expected[(event, w)] += 1
+    got = Counter({(r.event, r.word): r["count"] for r in batch.word_counts_by_event(spark, tables).collect()})
+    assert got == expected
