@@ -19,7 +19,7 @@ def physical_plan(df) -> str:
         "dual_count_job", "word_count_job", "commenter_count_job", "dual_counts_exactly_once",
         "tokens_per_message", "body_text", "commenter_text", "body_messages", "record_messages",
         "rejected_messages", "message_items", "field_kind_profile", "count_updates_by_day",
-        "input_diagnostics", "parsed_payloads",
+        "input_diagnostics", "parsed_payloads", "word_counts_by_event",
     ],
 )
 def test_one_parse_and_no_python(spark, small, job):
