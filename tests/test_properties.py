@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import model
-from tallyloom.functions.json import use_json_settings
+from tallyloom.functions.json import shortest_double_text, use_json_settings
 from tallyloom.operators.counts import dual_counts
 from tallyloom.functions.text import split_names, split_words
 from tallyloom.operators.envelope import message_texts
@@ -89,3 +89,12 @@ def test_generated_texts_tokenize_like_the_model(spark, samples):
         text = samples[row.id]
         assert row.w == model.words(text), repr(text)
         assert row.n == model.names(text), repr(text)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=64).map(lambda x: float(f"{x:.12g}") + 0.0),
+                min_size=1, max_size=200))
+def test_generated_doubles_print_like_the_model(spark, samples):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(samples)], "id int, d double")
+    for row in df.select("id", shortest_double_text(F.col("d")).alias("t")).collect():
+        assert row.t == model.java_double(samples[row.id]), samples[row.id]
