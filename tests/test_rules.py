@@ -161,3 +161,13 @@ def test_broker_source_names_the_missing_package(spark):
         assert "spark-sql-kafka-0-10" in str(error)
     else:
         pytest.skip("a Kafka source is installed here")
+
+
+def test_jobs_pin_the_duplicate_key_setting(spark, small):
+    from tallyloom.functions.json import DUPLICATE_KEYS_SETTING
+    from tallyloom.plans import batch
+
+    spark.conf.set(DUPLICATE_KEYS_SETTING, "false")
+    job = batch.dual_count_job(spark, small)
+    assert spark.conf.get(DUPLICATE_KEYS_SETTING) == "true"
+    assert job.count() > 0
