@@ -4,6 +4,8 @@ Update-mode aggregates cannot go to a file sink directly, so each micro-batch is
 by ``foreachBatch`` into its own ``batch_id`` partition with dynamic partition overwrite.
 A batch that is retried after a failure rewrites exactly its own partition, so the table
 never holds a batch twice.  Current totals are the value from each key's latest batch.
+Batch ids continue across restarts on one checkpoint but start again at 0 on a new one,
+so a new checkpoint needs a new update table.
 """
 
 from __future__ import annotations
