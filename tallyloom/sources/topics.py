@@ -20,6 +20,12 @@ RECORD_SCHEMA = (
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
 LINEAGE = ["topic", "partition", "offset"]
 
+# A file stream skips new files that are older than this next to the newest one it has seen.
+ANY_AGE = "36500d"
+
+# Tasks to spread an input over before parsing; unset, its own splits are used.
+SPREAD_SETTING = "spark.tallyloom.parse.tasks"
+
 
 def read_topic_archive(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """All records of one or more archived topics, as UNION ALL (every row kept)."""
@@ -33,45 +39,30 @@ def read_topic_archive(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Give a small or unsplittable input at least one task per core.
+    """The input dealt over as many tasks as the setting ``spark.tallyloom.parse.tasks`` names.
 
-    Parsing JSON dominates the cost.  A scan with fewer splits than the cluster has
-    cores (a single Parquet row group, say) would leave cores idle, so it is hash
-    partitioned on ``keys``, by default the record identity, which keeps copies of a
-    record together.  Large inputs already have enough splits and are left alone, so no
-    shuffle is added at scale.
+    Parsing JSON dominates the cost, so an archive of a few large row groups may be worth
+    a shuffle.  The setting is off by default, since most archives have splits enough.  Rows
+    are hash partitioned on ``keys``, by default the record identity.
     """
-    if not needs_spreading(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *(keys or LINEAGE))
-
-
-def needs_spreading(df: DataFrame) -> bool:
-    """True when a scan has fewer splits than the cluster has cores.
-
-    Sessions without access to the planned partitions (Spark Connect) never spread.
-    """
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
+    tasks = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks), *(keys or LINEAGE)) if tasks else df
 
 
 def read_topic_stream(
     spark: SparkSession,
     folder: str,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Archived topic records arriving as Parquet files in a folder, as a stream.
 
-    Files are read oldest first, each once; the set of processed files is kept in the
-    query's checkpoint, so a restart continues after the last one.
+    ``folder`` may be a pattern that matches several folders or files.  Files are read
+    oldest first, each once, however old they are when they arrive; the set of processed
+    files is kept in the query's checkpoint, so a restart continues after the last one.
+    ``max_files_per_trigger`` limits a micro-batch; by default it takes all new files.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).select(*RECORD_COLUMNS)
@@ -82,18 +73,21 @@ def kafka_options(
     topics: Iterable[str],
     starting_offsets: str = "earliest",
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
     **extra: str,
 ) -> dict[str, str]:
     """Options that subscribe a Kafka source to several topics at once from the start.
 
     ``min_partitions`` splits large topic partitions into more tasks per micro-batch
     without a shuffle, so a topic with few partitions still parses on every core.
+    With ``fail_on_data_loss`` off, records that the broker no longer has are skipped
+    instead of stopping the job.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if min_partitions:
         options["minPartitions"] = str(min_partitions)

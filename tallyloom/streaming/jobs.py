@@ -23,6 +23,7 @@ from tallyloom.operators.diagnostics import DIAGNOSTIC_COUNTERS
 from tallyloom.operators.tokens import METRICS, metric_tokens
 from tallyloom.operators.updates import utc_date
 from tallyloom.sources.dump import dump_values
+from tallyloom.sources.topics import LINEAGE
 from tallyloom.streaming.sinks import update_writer, write_batch
 
 # State of the running totals grows with the vocabulary and never expires, so it is
@@ -250,6 +251,10 @@ def start_quarantine(
 
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "record_date"]
+LANDED_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, "
+    "timestamp TIMESTAMP, timestampType INT, record_date DATE"
+)
 
 
 def start_landing(
@@ -262,20 +267,23 @@ def start_landing(
 ) -> StreamingQuery:
     """Land raw records once each into Parquet partitioned by topic and record date.
 
-    A record seen again (same topic, partition and offset) is dropped by streaming
-    deduplication, whose keys are kept in the state store.  Late records land in the
-    folder of their own date however late they are, so the deduplication has no
-    watermark and its state grows with the number of records landed.
+    Copies of a record share its timestamp, so each micro-batch is compared only with what
+    the (topic, record date) folders it touches already hold; nothing is kept as state.
+    Records also carry the batch that landed them, and a retried batch replaces its own.
     """
     prepare_session(messages.sparkSession)
     dated = messages.withColumn("record_date", utc_date(F.col("timestamp")))
-    once = dated.dropDuplicates(["topic", "partition", "offset"]).select(*LANDED_COLUMNS)
-    stream = (
-        once.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", path)
-        .partitionBy("topic", "record_date")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*LANDED_COLUMNS).dropDuplicates(LINEAGE)
+        if batch_id:
+            touched = batch.select("topic", "record_date").distinct()
+            landed = batch.sparkSession.read.schema(f"{LANDED_SCHEMA}, batch_id BIGINT").parquet(path)
+            earlier = landed.where(F.col("batch_id") < batch_id).join(F.broadcast(touched), ["topic", "record_date"], "left_semi")
+            batch = batch.join(earlier.select(*LINEAGE), LINEAGE, "left_anti")
+        write_batch(batch, batch_id, path, ["topic", "record_date", "batch_id"])
+
+    stream = dated.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if query_name:
         stream = stream.queryName(query_name)
     return _trigger(stream, trigger).start()

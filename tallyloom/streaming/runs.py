@@ -1,7 +1,7 @@
 """Streaming jobs run over a tables folder until the input is used up.
 
-Each function reads the two archived issue topics as one file stream (one file per
-micro-batch), runs a job with ``trigger(availableNow=True)`` on a new checkpoint under
+Each function reads the two archived issue topics as one file stream (all files in
+one micro-batch unless a limit is given), runs a job with ``trigger(availableNow=True)`` on a new checkpoint under
 the shared checkpoint folder, and returns what the job published.  This is how a
 backfill is replayed through exactly the code a live deployment runs.
 """
@@ -21,10 +21,10 @@ from tallyloom.streaming.sinks import current_totals, run_folder
 UNTIL_DONE = {"availableNow": True}
 
 
-def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both archived topics of a tables folder as one stream, a file per micro-batch."""
-    glob = "{" + ",".join(FEED_TABLES) + "}.parquet"
-    return read_topic_stream(spark, tables_dir, file_glob=glob, max_files_per_trigger=1)
+def feed_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Both archived topics of a tables folder as one stream; each may be a file or a folder."""
+    tables = f"{tables_dir.rstrip('/')}/{{{','.join(FEED_TABLES)}}}.parquet"
+    return read_topic_stream(spark, tables, max_files_per_trigger=files_per_batch)
 
 
 def tasks(spark: SparkSession) -> int | None:

@@ -8,8 +8,8 @@ commenter totals to two outputs until it is stopped.
 Sources: a broker (``--kafka-servers`` and ``--topics``) or a folder where archived
 topic records land as Parquet files (``--input-folder``).  Sinks: the two output topics
 on a broker (``--publish-kafka``) and/or an idempotent update table (``--updates``).
-SIGTERM or SIGINT stops the query after the running micro-batch; the checkpoint is kept,
-so the next start continues from the saved offsets and totals.
+SIGTERM or SIGINT stops the query and cancels the running micro-batch, which the next start on
+the same checkpoint repeats before it continues from the saved offsets and totals.
 """
 
 from __future__ import annotations
@@ -50,13 +50,14 @@ def _source(spark: SparkSession, args) -> DataFrame:
         return read_topic_stream(spark, args.input_folder, max_files_per_trigger=args.max_files_per_trigger)
     if not (args.kafka_servers and args.topics):
         raise SystemExit("choose a source: --input-folder, or --kafka-servers with --topics")
-    options = kafka_options(args.kafka_servers, args.topics.split(","), args.starting_offsets, args.min_partitions)
+    options = kafka_options(args.kafka_servers, args.topics.split(","), args.starting_offsets, args.min_partitions, not args.skip_lost_records)
     return read_kafka(spark, options)
 
 
 def parse_args(argv=None):
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--app-id", default="issue-counts", help="query name, also the consumer identity in logs")
+    parser.add_argument("--skip-lost-records", action="store_true", help="go on when the broker has dropped records before they were read")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     parser.add_argument("--input-folder", help="folder of archived topic records in Parquet")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)

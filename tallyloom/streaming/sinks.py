@@ -63,12 +63,15 @@ def write_batch(batch: DataFrame, batch_id: int | None, path: str, partition_by:
     )
 
 
-def update_writer(path: str):
+def update_writer(path: str, files: int = 1):
     """A ``foreachBatch`` function appending each batch's (metric, token, count) updates,
-    routed to its metric's output topic, idempotently by batch id."""
+    routed to its metric's output topic, idempotently by batch id.
+
+    A batch writes at most ``files`` files per output, whatever its number of tasks.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.withColumn("output", _output_topic(F.col("metric")))
+        routed = batch.withColumn("output", _output_topic(F.col("metric"))).repartition(files, "token")
         write_batch(routed, batch_id, path, ["output", "batch_id"])
 
     return write

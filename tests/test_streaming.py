@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from tallyloom.plans import batch
+from tallyloom.plans.tables import feeds
 from tallyloom.sources.topics import RECORD_SCHEMA, read_topic_stream
 from tallyloom.streaming import jobs, runs
 from tallyloom.streaming.sinks import current_totals
@@ -96,8 +99,9 @@ def test_landing_writes_each_record_once(spark, small):
     landed = runs.land_raw_records(spark, small)
     assert landed.count() == distinct.count()
     assert landed.select("topic", "partition", "offset").distinct().count() == distinct.count()
-    mismatched = landed.join(distinct, ["topic", "partition", "offset"], "left_anti").count()
-    assert mismatched == 0
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
+    stored = feeds(spark, small).select(*columns).distinct()
+    assert landed.select(*columns).exceptAll(stored).count() == 0
     dates = landed.where(F.col("record_date") != F.to_date(F.col("timestamp"))).count()
     assert dates == 0
 
@@ -113,3 +117,50 @@ def test_update_audit_of_a_streaming_run(spark, small):
         distinct = dual.where(F.col("metric") == metric).count()
         updates = sum(r.updates for r in audit if r.metric == metric)
         assert distinct <= updates <= distinct * len({r.batch_id for r in audit})
+
+
+def test_tables_of_several_files_are_read_whole(spark, small, tmp_path):
+    for name in ("issue_feed_a", "issue_feed_b"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    dual = counter(batch.dual_count_job(spark, small).collect(), "metric", "token")
+    assert counter(runs.streaming_dual_counts(spark, folder).collect(), "metric", "token") == dual
+    diagnostics = sorted(tuple(r) for r in batch.input_diagnostics(spark, small).collect())
+    assert sorted(tuple(r) for r in runs.streaming_input_diagnostics(spark, folder).collect()) == diagnostics
+    assert runs.land_raw_records(spark, folder).count() == runs.land_raw_records(spark, small).count()
+
+
+def test_old_files_that_arrive_late_are_counted(spark, tmp_path):
+    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
+
+    def run():
+        stream = read_topic_stream(spark, incoming)
+        runs.wait(jobs.start_counts(stream, checkpoint=f"{out}/checkpoint", updates_path=f"{out}/updates", trigger=runs.UNTIL_DONE))
+        return {(r.metric, r.token): r["count"] for r in current_totals(spark, f"{out}/updates").collect()}
+
+    deliver(spark, incoming, 1, STEP_1, 0)
+    assert run()[("word", "bug")] == 2
+    deliver(spark, incoming, 2, STEP_2, 10)
+    old = time.time() - 20 * 86_400
+    for name in os.listdir(f"{incoming}/step=2"):
+        os.utime(f"{incoming}/step=2/{name}", (old, old))
+    assert run()[("word", "bug")] == 3
+
+
+def test_landing_skips_copies_from_earlier_batches(spark, tmp_path):
+    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
+
+    def run():
+        runs.wait(jobs.start_landing(read_topic_stream(spark, incoming), checkpoint=f"{out}/checkpoint", path=f"{out}/records", trigger=runs.UNTIL_DONE))
+        return sorted((r.topic, r.offset) for r in spark.read.parquet(f"{out}/records").collect())
+
+    deliver(spark, incoming, 1, STEP_1, 0)
+    first = run()
+    deliver(spark, incoming, 2, STEP_1 + STEP_2, 0)  # the first records again, then new ones
+    assert run() == sorted(first + [("A", 2), ("A", 3), ("B", 4)])
+
+
+def test_a_batch_writes_few_files(spark, small):
+    log = runs.run_dual_counts(spark, small, runs.run_folder(spark, "dual_counts"))
+    files = spark.read.parquet(log).select("output", "batch_id", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("output", "batch_id").count().agg(F.max("count")).first()[0] == 1
