@@ -75,40 +75,13 @@ def _is_big_integer(kind: Column) -> Column:
     return (digits != "") & (digits.cast("int") >= _BIG_INTEGER_DIGITS)
 
 
-def shortest_double_text(d: Column) -> Column:
-    """A double as Java's ``Double.toString`` lays it out, with the shortest digits that
-    read back to the same double: plain with at least one fractional digit for magnitudes
-    in [0.001, 10^7), otherwise ``d.dddE<exp>``; zero, NaN and infinities as Spark casts them.
-
-    The digits come from rendering the value with 1 to 17 significant digits and keeping
-    the first rendering that parses back to the same value.  The expression is kept small
-    because it is evaluated inside per-item lambdas, where it is planned for every field.
-    """
-    renders = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), d),
-    )
-    shortest = F.element_at(F.filter(renders, lambda r: r.cast("double") == d), 1)
-    plain = F.regexp_replace(
-        F.regexp_replace(shortest.cast("decimal(38,20)").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ".0"
-    )
-    scientific = F.regexp_replace(F.regexp_replace(shortest, r"e\+?(-?)0*(\d)", "E$1$2"), r"^(-?\d)E", "$1.0E")
-    magnitude = F.abs(d)
-    return (
-        F.when(F.isnan(d) | (magnitude == float("inf")) | (d == 0), d.cast("string"))
-        .when((magnitude >= 1e-3) & (magnitude < 1e7), plain)
-        .otherwise(scientific)
-    )
-
-
 def text_of_kind(value: Column, kind: Column) -> Column:
     """Text of one item field given its ``schema_of_variant`` kind, as a tree-model JSON
     reader renders it.
 
     Absent gives NULL; JSON null gives ``'null'``; objects and arrays give ``''``;
     strings as they are; booleans and integers as written; other numbers as Java's
-    ``Double.toString`` lays them out, with the shortest digits that read back to the same
-    double (1.50 -> 1.5, 1e3 -> 1000.0, 12345678.9 -> 1.23456789E7).  Strings, by far the
+    ``Double.toString`` prints them (1.50 -> 1.5, 1e3 -> 1000.0, 12345678.9 -> 1.23456789E7).  Strings, by far the
     most common, are tested first.
     """
     return (
@@ -117,7 +90,7 @@ def text_of_kind(value: Column, kind: Column) -> Column:
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
         .when(_is_big_integer(kind), value.cast("string"))
-        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"), shortest_double_text(value.cast("double")))
+        .when(kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"), value.cast("double").cast("string"))
         .otherwise(value.cast("string"))
     )
 

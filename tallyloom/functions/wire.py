@@ -27,9 +27,18 @@ def checked_key(key: Column) -> Column:
 
 
 def key_is_valid(key: Column) -> Column:
-    """True when the key is missing, blank or one JSON value."""
+    """True when the key is missing, blank or starts with a JSON value, in valid UTF-8."""
     text = key_text(key)
-    return text.isNull() | F.try_parse_json(text).isNotNull()
+    return text.isNull() | (F.is_valid_utf8(key.cast("string")) & F.try_parse_json(text).isNotNull())
+
+
+def is_one_value(key: Column) -> Column:
+    """True when the key is one JSON value in valid UTF-8 with nothing after it.
+
+    The parser ignores text after a value, so the key is read as a field with another behind it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"key":'), key_text(key), F.lit(',"end":true}')))
+    return F.is_valid_utf8(key.cast("string")) & F.try_variant_get(wrapped, "$.end", "boolean").isNotNull()
 
 
 def encode_key(decoded: Column) -> Column:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,48 +93,20 @@ def approx_distinct_tokens(tokens: DataFrame, relative_error: float = 0.01) -> D
     )
 
 
-def _frequent_summary(capacity: int):
-    """A per-partition Misra-Gries summary over Arrow batches of tokens.
-
-    Counters are merged batch by batch and cut back to ``capacity`` by subtracting the
-    next largest count, so each count is low by at most N_partition / (capacity + 1).
-    The partition's token total is emitted under a NULL token.
-    """
-
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            tokens = batch["token"]
-            total += len(tokens)
-            counters = counters.add(tokens.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"token": pd.Series(counters.index, dtype="object"), "weight": counters.to_numpy(dtype="int64")})
-        yield pd.DataFrame({"token": pd.Series([None], dtype="object"), "weight": [total]})
-
-    return summarise
-
-
 def frequent_tokens(tokens: DataFrame, support: float, error: float) -> DataFrame:
     """Heavy hitters with bounded error, without a total for every token.
 
     Returns (token, estimate) containing every token with count >= ``support`` * N and none
     below (``support`` - ``error``) * N, each estimate within ``error`` * N of the truth.
-    Every task summarises its tokens in a Misra-Gries sketch of ``4 / error`` counters;
-    the sketches are summed per token, so each estimate is low by at most ``error / 4`` * N.
-    Tokens whose estimate reaches (``support`` - ``error / 2``) * N are reported: every
-    token at ``support`` clears that bar and none below ``support - error`` can.  Only the
-    summed sketches (at most ``4 / error`` rows per task) are shuffled, and they are
-    checkpointed so that N and the result come from one pass over the tokens.
+    Every task keeps one sketch of ``8 / error`` counters; sketches are merged, and N comes
+    from the same aggregation.  Tokens whose estimate reaches (``support`` - ``error / 2``) * N
+    are reported.
     """
-    capacity = math.ceil(4 / error)
-    summaries = tokens.select("token").mapInPandas(_frequent_summary(capacity), "token string, weight bigint")
-    merged = summaries.groupBy("token").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
-    total = merged.where(F.col("token").isNull()).select("weight").first()
-    n = int(total["weight"]) if total and total["weight"] is not None else 0
-    threshold = (support - error / 2) * n
-    return merged.where(F.col("token").isNotNull() & (F.col("weight") >= F.lit(threshold))).select(
-        "token", F.col("weight").cast("bigint").alias("estimate")
+    counters = math.ceil(8 / error)
+    most = math.ceil(1 / (support - error)) + 1  # no more tokens can be that frequent
+    top = F.expr(f"approx_top_k(token, {most}, {counters})")
+    found = tokens.agg(top.alias("top"), F.count("token").alias("n"))
+    rows = found.select("n", F.explode("top").alias("row"))
+    return rows.where(F.col("row.count") >= F.lit(support - error / 2) * F.col("n")).select(
+        F.col("row.item").alias("token"), F.col("row.count").cast("bigint").alias("estimate")
     )

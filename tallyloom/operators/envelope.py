@@ -95,16 +95,22 @@ def message_texts(
 
 
 def message_texts_by_event(messages: DataFrame) -> DataFrame:
-    """Per message: its ``event`` (the payload's string field of that name, NULL when
-    absent or not a string) and ``body_text``, from one parse."""
+    """Per message, from one parse: its ``event`` (the payload's string field of that name, NULL
+    when absent or not a string), ``event_text`` (the field as text, whatever its kind),
+    ``body_text`` and ``commenter_text``."""
     parsed = messages.select(J.parse_payload(utf8_text(F.col("value"))).alias("payload"))
     event = F.try_variant_get(F.col("payload"), "$.event", "variant")
     enveloped = parsed.select(
         F.when(F.schema_of_variant(event) == "STRING", event.cast("string")).alias("event"),
+        J.field_text(event).alias("event_text"),
         J.records_array(F.col("payload")).alias("records"),
     )
-    itemised = enveloped.select("event", J.envelope_items(F.col("records")).alias("items"))
-    return itemised.select("event", body_text(F.col("items")).alias("body_text"))
+    itemised = enveloped.select("event", "event_text", "records", J.envelope_items(F.col("records")).alias("items"))
+    return itemised.select(
+        "event", "event_text",
+        body_text(F.col("items")).alias("body_text"),
+        commenter_text(F.col("records"), F.col("items")).alias("commenter_text"),
+    )
 
 
 def message_shape(messages: DataFrame, *, keep: list[str] | None = None) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import json as J
 from tallyloom.functions.text import invalid_utf8_sequences, utf8_text
-from tallyloom.functions.wire import checked_key, encode_key, key_text
+from tallyloom.functions.wire import checked_key, encode_key, is_one_value, key_text
+from tallyloom.operators.envelope import require_valid_keys
 from tallyloom.sources.topics import LINEAGE
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Keys as compact JSON text and values as repaired UTF-8 text.
 
-    A key that is not JSON raises an error, failing the job as a bad key must.
+    A key that is not JSON fails the job, whichever columns are read afterwards.
     """
-    return messages.select(
+    return require_valid_keys(messages).select(
         *LINEAGE,
         F.to_json(checked_key(F.col("key"))).alias("key_json"),
         utf8_text(F.col("value")).alias("value_text"),
@@ -30,16 +31,22 @@ def encoded_keys(messages: DataFrame) -> DataFrame:
 
 
 def key_kinds(messages: DataFrame) -> DataFrame:
-    """Rows per (topic, key kind): null, blank, invalid, or the JSON kind of the key."""
+    """Rows per (topic, key kind): null, blank, invalid, or the JSON kind of the key.
+
+    Broken bytes and text after the first value make a key invalid here, although the
+    counting jobs accept such text.
+    """
     text = key_text(F.col("key"))
-    parsed = F.try_parse_json(text)
+    parsed = F.when(is_one_value(F.col("key")), F.try_parse_json(text))
+    keys = messages.select("topic", "key", text.alias("text"), parsed.alias("parsed"))
+    text, parsed = F.col("text"), F.col("parsed")
     kind = (
         F.when(F.col("key").isNull(), F.lit("null"))
         .when(text.isNull(), F.lit("blank"))
         .when(parsed.isNull(), F.lit("invalid"))
         .otherwise(J.value_kind(parsed))
     )
-    return messages.groupBy("topic", kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
+    return keys.groupBy("topic", kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def invalid_utf8_values(messages: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.envelope import message_texts
-from tallyloom.operators.tokens import metric_tokens
+from tallyloom.operators.envelope import message_texts, require_valid_keys
+from tallyloom.operators.tokens import METRICS, metric_tokens
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -21,11 +21,11 @@ def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / _MICROS_PER_DAY).cast("int"))
 
 
-def daily_counts(messages: DataFrame) -> DataFrame:
+def daily_counts(messages: DataFrame, metrics: tuple[str, ...] = METRICS) -> DataFrame:
     """(batch_day, metric, token, count): occurrences added by each day's messages."""
-    dated = messages.withColumn("batch_day", utc_date(F.col("timestamp")))
+    dated = require_valid_keys(messages).withColumn("batch_day", utc_date(F.col("timestamp")))
     texts = message_texts(dated, keep=["batch_day"])
-    tokens = metric_tokens(texts, keep=["batch_day"])
+    tokens = metric_tokens(texts, keep=["batch_day"], metrics=metrics)
     return tokens.groupBy("batch_day", "metric", "token").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -55,3 +55,15 @@ def batch_ids(updates: DataFrame, day_column: str = "batch_day") -> DataFrame:
     days = updates.select(day_column).distinct()
     numbered = days.select(day_column, (F.row_number().over(Window.orderBy(day_column)) - 1).cast("long").alias("batch_id"))
     return updates.join(F.broadcast(numbered), day_column)
+
+
+def compacted_updates(log: DataFrame, up_to: Column, batch: str = "batch_day", total: str = "total") -> DataFrame:
+    """An update log with its batches up to ``up_to`` replaced by one snapshot.
+
+    The snapshot holds each key's latest total in those batches and carries ``up_to`` as its
+    batch, so current totals stay as they are.  Store the result beside the old log and switch
+    readers once it is complete: a compaction that breaks off then changes nothing.
+    """
+    old = log.where(F.col(batch) <= up_to)
+    snapshot = old.groupBy("metric", "token").agg(F.max_by(total, batch).alias(total)).withColumn(batch, up_to)
+    return snapshot.select(*log.columns).unionByName(log.where(F.col(batch) > up_to))

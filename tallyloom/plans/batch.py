@@ -26,7 +26,7 @@ from tallyloom.plans.tables import (
     offset_commits,
 )
 from tallyloom.sources.dump import dump_values
-from tallyloom.sources.topics import LINEAGE, needs_spreading, spread_for_parsing
+from tallyloom.sources.topics import LINEAGE, spread_for_parsing
 from tallyloom.streaming.sinks import OUTPUT_TOPICS, run_folder
 
 
@@ -61,6 +61,14 @@ def word_counts_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.groupBy("event", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def commenter_counts_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(event, commenter, count): commenter-token totals split by the payload's ``event`` field,
+    to compare who appears in issue snapshots and in comment batches."""
+    texts = E.message_texts_by_event(E.require_valid_keys(feeds_for_parsing(spark, tables_dir)))
+    tokens = commenter_tokens(texts, ["event_text"])
+    return tokens.groupBy(F.col("event_text").alias("event"), "commenter").agg(F.count(F.lit(1)).alias("count"))
+
+
 def dual_counts_for(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Both metrics over any message table with the archive's columns."""
     return C.dual_counts(E.message_texts(E.require_valid_keys(messages)))
@@ -86,17 +94,8 @@ MAX_BROADCAST_REPEATS = 1_000_000
 
 
 def dual_counts_exactly_once(spark: SparkSession, tables_dir: str, max_broadcast_records: int = MAX_BROADCAST_REPEATS) -> DataFrame:
-    """Both metrics over distinct (topic, partition, offset) records.
-
-    A small input is spread over the cores by record identity, which puts the copies of
-    a record in one task, so they are dropped there without another shuffle.  A large
-    input is counted by :func:`counts_once_per_record`, which never shuffles payloads.
-    """
-    raw = feeds(spark, tables_dir)
-    if needs_spreading(raw):
-        messages = E.require_valid_keys(spread_for_parsing(raw))
-        return C.dual_counts(E.message_texts(messages).dropDuplicates(LINEAGE))
-    return counts_once_per_record(raw, max_broadcast_records)
+    """Both metrics over distinct (topic, partition, offset) records."""
+    return counts_once_per_record(feeds_for_parsing(spark, tables_dir), max_broadcast_records)
 
 
 def counts_once_per_record(raw: DataFrame, max_broadcast_records: int = MAX_BROADCAST_REPEATS) -> DataFrame:
@@ -160,7 +159,7 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words making up at least ``support`` of all word occurrences, counted within
-    ``error`` of all occurrences, from mergeable per-task summaries."""
+    ``error`` of all occurrences, from one mergeable sketch."""
     tokens = metric_tokens(_texts(spark, tables_dir), metrics=(WORD,))
     return C.frequent_tokens(tokens, support, error).select(F.col("token").alias("word"), "estimate")
 
@@ -363,6 +362,11 @@ def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(f"{folder}/counts")
 
 
+def missing_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gap in the archived offsets of a partition, with the record times around it."""
+    return O.offset_gaps(feeds(spark, tables_dir))
+
+
 # ---- the JSON-lines backfill ------------------------------------------------------------------
 
 
@@ -410,8 +414,8 @@ def count_updates_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commenter_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(day, commenter, count): occurrences of each commenter token per UTC day of record
     time, to see who is active when."""
-    daily = U.daily_counts(feeds_for_parsing(spark, tables_dir))
-    return daily.where(F.col("metric") == COMMENTER).select(
+    daily = U.daily_counts(feeds_for_parsing(spark, tables_dir), metrics=(COMMENTER,))
+    return daily.select(
         F.col("batch_day").alias("day"), F.col("token").alias("commenter"), "count"
     )
 

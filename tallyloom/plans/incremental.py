@@ -75,3 +75,17 @@ def current_totals_from_update_log(spark: SparkSession, tables_dir: str) -> Data
     log = f"{run_folder(spark, 'update_log')}/updates"
     write_update_log(updates, log)
     return current_totals(spark, log, value="total")
+
+
+def compact_update_log(spark: SparkSession, tables_dir: str, up_to: str = "2026-04-30") -> DataFrame:
+    """Store the daily update log, then a version whose batches up to a day are one snapshot.
+
+    The new version is a folder of its own, which counts once it is complete, so the old
+    log stays whole if the compaction breaks off.
+    """
+    folder = run_folder(spark, "compact_update_log")
+    updates = U.running_totals(U.daily_counts(feeds_for_parsing(spark, tables_dir)))
+    updates.write.partitionBy("batch_day").parquet(f"{folder}/version=1")
+    log = spark.read.parquet(f"{folder}/version=1").select("batch_day", "metric", "token", "total")
+    U.compacted_updates(log, F.lit(up_to).cast("date")).write.parquet(f"{folder}/version=2")
+    return spark.read.parquet(f"{folder}/version=2")

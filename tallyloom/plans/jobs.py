@@ -17,19 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import envelope as E
+from tallyloom.operators.tokens import COMMENTER, METRICS, WORD
 from tallyloom.plans import batch
 from tallyloom.plans.tables import feeds
 from tallyloom.streaming.sinks import OUTPUT_TOPICS
 
 
-def write_outputs(dual: DataFrame, output: str) -> None:
-    """Write (metric, token, count) totals to one folder per output topic."""
+def write_outputs(dual: DataFrame, output: str, metrics: tuple[str, ...] = METRICS) -> None:
+    """Write (metric, token, count) totals to one folder per output topic.
+
+    Every metric the job covers is written, so a metric without rows replaces old totals.
+    """
     dual = dual.persist()
     try:
-        for metric, topic in OUTPUT_TOPICS.items():
+        for metric in metrics:
             rows = dual.where(F.col("metric") == metric).select("token", "count")
-            if rows.take(1):
-                rows.write.mode("overwrite").parquet(f"{output}/{topic}")
+            rows.write.mode("overwrite").parquet(f"{output}/{OUTPUT_TOPICS[metric]}")
     finally:
         dual.unpersist()
 
@@ -49,6 +52,10 @@ JOBS = {
 }
 
 
+# Jobs that cover one metric leave the other's output alone.
+JOB_METRICS = {"words": (WORD,), "commenters": (COMMENTER,)}
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
@@ -57,7 +64,7 @@ def main(argv=None) -> None:
     parser.add_argument("--quarantine", help="folder for messages that feed neither count")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyloom-{args.job}").getOrCreate()
-    write_outputs(JOBS[args.job](spark, args.tables), args.output)
+    write_outputs(JOBS[args.job](spark, args.tables), args.output, JOB_METRICS.get(args.job, METRICS))
     if args.quarantine:
         write_quarantine(spark, args.tables, args.quarantine, backfill=args.job == "backfill")
 

@@ -129,3 +129,50 @@ def test_resume_commits_new_positions_after_writing(spark, small, tmp_path):
     assert committed == {key: end for key, (_, end, n) in positions.items() if n > 0}
     assert {r.group_id for r in spark.read.parquet(commits).collect()} == {"issue-counts"}
     assert spark.read.parquet(counts).count() > 0
+
+
+def test_missing_offsets(spark, small, data_root):
+    for folder in (small, os.path.join(data_root, "odd")):
+        seen = defaultdict(dict)
+        for r in feed_rows(folder):
+            seen[r["topic"], r["partition"]][r["offset"]] = r["timestamp"]
+        expected = set()
+        for key, times in seen.items():
+            offsets = sorted(times)
+            expected |= {(*key, a + 1, b - 1, b - a - 1) for a, b in zip(offsets, offsets[1:]) if b > a + 1}
+        got = batch.missing_offsets(spark, folder).collect()
+        assert {tuple(r)[:5] for r in got} == expected and len(got) == len(expected)
+        assert all(r.before_time.timestamp() == seen[r.topic, r.partition][r.first_missing - 1].timestamp() for r in got)
+
+
+def test_gaps_across_blocks(spark, monkeypatch):
+    from tallyloom.operators import offsets
+
+    monkeypatch.setattr(offsets, "GAP_BLOCK", 10)
+    rows = spark.range(60).where("id in (3, 4, 9, 10, 35, 36, 38)").selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp")
+    got = sorted((r.first_missing, r.last_missing, r.missing) for r in offsets.offset_gaps(rows).collect())
+    assert got == [(5, 8, 4), (11, 34, 24), (37, 37, 1)]
+
+
+def test_compaction_keeps_current_totals(spark, small):
+    from pyspark.sql import functions as F
+    from tallyloom.operators.updates import compacted_updates
+
+    log = incremental.compact_update_log(spark, small)
+    latest = log.groupBy("metric", "token").agg(F.max_by("total", "batch_day").alias("count"))
+    dual = batch.dual_count_job(spark, small)
+    assert latest.exceptAll(dual).count() == 0 and latest.count() == dual.count()
+    assert str(log.agg(F.min("batch_day")).first()[0]) == "2026-04-30"
+    again = compacted_updates(log, F.lit("2026-04-30").cast("date"))
+    assert again.exceptAll(log).count() == 0 and again.count() == log.count()
+
+
+def test_commenter_counts_by_event_sum_to_all_counts(spark, small):
+    from pyspark.sql import functions as F
+
+    split = batch.commenter_counts_by_event(spark, small)
+    summed = split.groupBy("commenter").agg(F.sum("count").alias("count"))
+    total = batch.commenter_count_job(spark, small)
+    assert summed.exceptAll(total).count() == 0 and summed.count() == total.count()
+    assert split.select("event").distinct().count() > 1

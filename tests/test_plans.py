@@ -25,7 +25,7 @@ def physical_plan(df) -> str:
 def test_one_parse_and_no_python(spark, small, job):
     plan = physical_plan(getattr(batch, job)(spark, small))
     parses = plan.count(VALUE_PARSE) + plan.count("parseJson(value_text")
-    assert parses == 1, plan
+    assert 1 <= parses <= plan.count("FileScan"), plan  # each table's rows are parsed once
     assert "Python" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
@@ -37,14 +37,27 @@ def test_counts_shuffle_once_after_spreading(spark, small):
     assert "partial_count" in plan
 
 
-def test_spreading_only_small_inputs(spark, small, tmp_path):
+def test_inputs_are_spread_only_on_request(spark, small):
     from tallyloom.plans.tables import feeds
-    from tallyloom.sources.topics import spread_for_parsing
-
-    few = feeds(spark, small)
-    assert "REPARTITION_BY_NUM" in physical_plan(spread_for_parsing(few))
-    many_files = str(tmp_path / "many")
-    few.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many_files)
-    many = spark.read.parquet(many_files)
-    assert many.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "Exchange" not in physical_plan(spread_for_parsing(many))
+    from tallyloom.sources.topics import SPREAD_SETTING, spread_for_parsing
+
+    raw = feeds(spark, small)
+    assert "Exchange" not in physical_plan(spread_for_parsing(raw))
+    spark.conf.set(SPREAD_SETTING, "4")
+    try:
+        assert "REPARTITION_BY_NUM" in physical_plan(spread_for_parsing(raw))
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+
+
+def test_resuming_moves_no_payloads(spark, small):
+    from tallyloom.operators.offsets import group_positions, pending_messages
+    from tallyloom.plans.tables import COUNTING_GROUP, feeds, offset_commits
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        pending = pending_messages(feeds(spark, small), group_positions(offset_commits(spark, small), COUNTING_GROUP))
+        plan = physical_plan(pending)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

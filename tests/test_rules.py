@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json import use_json_settings
+from tallyloom.functions.json import field_text, use_json_settings
 from tallyloom.functions.text import invalid_utf8_sequences, split_names, split_words, utf8_text
 from tallyloom.functions.wire import count_hex, encode_key, parse_key, text_hex
 from tallyloom.operators.envelope import message_texts
-from tallyloom.operators.messages import decoded_messages
+from tallyloom.operators.messages import decoded_messages, key_kinds
+from tallyloom.operators.updates import daily_counts
+from tallyloom.plans.batch import dual_counts_for
 
 # (text, words, commenter tokens)
 TOKEN_CASES = [
@@ -140,16 +144,12 @@ def test_count_messages_wire_form(spark):
     assert rows["streams-active-commenter-output"] == (b"", bytes([0, 0, 0, 0, 0, 0, 0, 1]))
 
 
-def test_double_layout_uses_shortest_digits(spark):
-    import model
-    from tallyloom.functions.json import shortest_double_text
-
-    values = [1e7, 9999999.5, 0.001, 0.00099, 1e-5, 123456789.0, 1e23, 9.239475549200003e17,
-              6.585008596873798e16, 0.30000000000000004, 1.0, 100.0, -2.5e-7, -1234.5, 5e-324,
-              1.7976931348623157e308, 2.0, 0.1]
-    df = spark.createDataFrame([(v,) for v in values], "d double")
-    got = [r.t for r in df.select(shortest_double_text(F.col("d")).alias("t")).collect()]
-    assert got == [model.java_double(v) for v in values]
+def test_numbers_print_as_java_prints_doubles(spark):
+    use_json_settings(spark)
+    numbers = {"1.50": "1.5", "1e3": "1000.0", "12345678.9": "1.23456789E7", "2e23": "1.9999999999999998E23", "1e-5": "1.0E-5", "0.001": "0.001", "7": "7"}
+    df = spark.createDataFrame([(k,) for k in numbers], "t string")
+    got = {r.t: r.text for r in df.select("t", field_text(F.parse_json("t")).alias("text")).collect()}
+    assert got == numbers
 
 
 def test_broker_source_names_the_missing_package(spark):
@@ -171,3 +171,21 @@ def test_jobs_pin_the_duplicate_key_setting(spark, small):
     job = batch.dual_count_job(spark, small)
     assert spark.conf.get(DUPLICATE_KEYS_SETTING) == "true"
     assert job.count() > 0
+
+
+@pytest.mark.parametrize("key", [b"abc", b'{"id": "\xff"}'])
+def test_bad_key_fails_every_job(spark, key):
+    use_json_settings(spark)
+    rows = [("t", 0, 1, bytearray(key), bytearray(b'{"records":[]}'), datetime(2026, 3, 1))]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    for job in (lambda: dual_counts_for(spark, df), lambda: daily_counts(df), lambda: decoded_messages(df)):
+        with pytest.raises(Exception, match="not JSON"):
+            job().count()
+
+
+def test_key_report_names_everything_that_is_not_one_value(spark):
+    use_json_settings(spark)
+    keys = {b"7 junk": "invalid", b'{"a":1}{"b":2}': "invalid", b'"\xff"': "invalid", b"1,2": "invalid", b'{"id":7} ': "object", b"null": "json_null", b" ": "blank"}
+    for key, kind in keys.items():
+        df = spark.createDataFrame([("t", bytearray(key))], "topic string, key binary")
+        assert key_kinds(df).first().kind == kind, key
