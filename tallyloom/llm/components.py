@@ -27,11 +27,11 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``links`` (two columns of one type); root is the smallest node.
+    """(node, root) for the nodes of ``links`` (two columns of one type); root is the smallest node.
 
     Alternates large and small star contraction until every node points at its root, which
     takes a number of rounds that grows with the logarithm of the graph's size.
-    Links with a null end are ignored, and a node linked only to itself is left out.
+    Links with a null end are ignored, and roots themselves have no row.
     """
     a, b = links.columns
     whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
