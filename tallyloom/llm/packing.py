@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import compress
+from operator import is_
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +24,15 @@ from tokenizers import Tokenizer
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 1 << 15
-CACHED_WORDS = 300_000  # in each of two generations
+CACHED_WORDS = 500_000  # in each of two generations
+TEXTS_AT_ONCE = 64
 # Punctuation that always ends a word; an apostrophe may start a suffix such as 's.
 TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+is_missing = partial(is_, None)
+
+
 class WordCache:
     """Token ids of texts, looked up word by word, as little-endian 32-bit numbers.
 
@@ -42,16 +49,25 @@ class WordCache:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, text: str) -> bytes:
-        encoded = text.encode("utf-8", "surrogatepass")
-        if b"<|" not in encoded:  # special tokens are told apart by case, all else is not
-            encoded = encoded.lower()
-        words = encoded.split()
-        found = list(map(self.young.get, words))
-        if None in found:
-            new = self._learn({word for word, ids in zip(words, found, strict=True) if ids is None})
-            found = [new[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
-        return b"".join(found)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; the words that are new to the cache are encoded together."""
+        get, rows, missing = self.young.get, [], set()
+        for text in texts:
+            encoded = text.encode("utf-8", "surrogatepass")
+            if b"<|" not in encoded:  # special tokens are told apart by case, all else is not
+                encoded = encoded.lower()
+            words = encoded.split()
+            found = list(map(get, words))
+            if None in found:
+                missing.update(compress(words, map(is_missing, found)))
+                rows.append((words, found))
+            else:
+                rows.append((None, b"".join(found)))
+        new = self._learn(missing) if missing else {}
+        return [
+            found if words is None else b"".join([new[word] if ids is None else ids for word, ids in zip(words, found, strict=True)])
+            for words, found in rows
+        ]
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words that the young generation lacks."""
@@ -110,6 +126,13 @@ class BinTree:
         return place, had
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, so that little text is held as words at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 _CACHES: dict[int, WordCache] = {}
 
 
@@ -121,10 +144,10 @@ def _pieces(tokenizer: str, length: int, end_id: int, with_ids: bool):
         if key not in _CACHES:
             _CACHES[key] = WordCache(tokenizer)
         encode = _CACHES[key].encode
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, starts, lengths, sums, totals, ids = [], [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                encoded = encode(text.as_py() or "") + end
+            for row, encoded in enumerate(encode([text or "" for text in batch.column("text").to_pylist()])):
+                encoded += end
                 total = len(encoded) // 4
                 for start in range(0, total, length):
                     piece = encoded[4 * start : 4 * (start + length)]
