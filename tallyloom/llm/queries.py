@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = texts(spark, tables_dir, "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    network = toxicity.fit_toxicity(documents.join(labels, "doc_id"))
+    network = toxicity.fit_toxicity(documents, labels)
     scored = toxicity.score_toxicity(documents, network)
     return scored.select(
         "doc_id",
