@@ -11,6 +11,8 @@ Everything is computed inside the row with built-in functions, so there is no sh
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,14 +109,36 @@ def _block_sums(steps: Column) -> Column:
     return F.transform(blocks, lambda b: _sum(F.slice(steps, b * BLOCK + 1, BLOCK)))
 
 
-def _linked(parts: Column, scope: int) -> Column:
-    """The weak parts that have a complementary part within ``scope`` characters."""
+def _blocks(spans: Column) -> Column:
+    """Ordered spans of one kind in blocks of (start, end, spans), so that a search can pass over whole blocks."""
 
-    def complements(x: Column, y: Column) -> Column:
-        fits = [(x["kind"] == kind) & y["kind"].isin(*others) for kind, others in COMPLEMENTS.items()]
-        return (fits[0] | fits[1] | fits[2]) & (y["start"] < x["end"] + scope) & (x["start"] < y["end"] + scope)
+    def block(own: Column) -> Column:
+        last = F.get(own, F.size(own) - 1)
+        return F.struct(F.get(own, 0)["start"].alias("start"), last["end"].alias("end"), own.alias("spans"))
 
-    return F.filter(parts, lambda x: F.exists(parts, lambda y: complements(x, y)))
+    numbers = F.sequence(F.lit(0), (F.size(spans) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda b: let(F.slice(spans, b * BLOCK + 1, BLOCK), block))
+
+
+def _linked(found: Column, scope: int) -> Column:
+    """The weak parts that have a complementary part within ``scope`` characters.
+
+    ``found`` is a struct with the parts of each kind, which are in order and do not overlap.
+    """
+
+    def near(x: Column, y: Column) -> Column:
+        return (y["start"] < x["end"] + scope) & (x["start"] < y["end"] + scope)
+
+    def partners(blocks: Column) -> Column:
+        def has_partner(x: Column, kind: str) -> Column:
+            return F.exists(blocks[kind], lambda b: near(x, b) & F.exists(b["spans"], lambda y: near(x, y)))
+
+        def any_partner(x: Column, kinds: tuple[str, ...]) -> Column:
+            return reduce(or_, [has_partner(x, kind) for kind in kinds])
+
+        return F.concat(*[F.filter(found[kind], lambda x: any_partner(x, others)) for kind, others in COMPLEMENTS.items()])
+
+    return let(F.struct(*[_blocks(found[kind]).alias(kind) for kind in COMPLEMENTS]), partners)
 
 
 def secret_spans(text: Column, scope: int = SCOPE_CHARS) -> Column:
@@ -123,7 +147,7 @@ def secret_spans(text: Column, scope: int = SCOPE_CHARS) -> Column:
     Positions count code points and ends are exclusive.  A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
-    weak = let(F.concat(*[_spans(text, kind) for kind in WEAK_KINDS]), lambda parts: _linked(parts, scope))
+    weak = let(F.struct(*[_spans(text, kind).alias(kind.name) for kind in WEAK_KINDS]), lambda found: _linked(found, scope))
     order = F.array(*[F.lit(kind.name) for kind in BASE_KINDS + WEAK_KINDS])
     ranked = F.transform(
         F.concat(*[_spans(text, kind) for kind in BASE_KINDS], weak),
