@@ -3,14 +3,14 @@
 The pages of a host are merged into one tree of element paths.  A node matters as far as its
 presentation (the children it has) or its content differs from page to page, measured as entropy.
 A branch in which nothing differs is part of the site's frame and is cut from every page.
-Elements that name their purpose, such as menus and forms, are left out whatever they hold.
+Elements that name another purpose, such as menus and forms, are left out unless they hold the article.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -25,17 +25,18 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tr ul".split()
 )
-# Elements that never hold article text.
-SKIPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg"
-    " template textarea title".split()
-)
+# Elements whose content is never text of the page.
+UNSEEN = frozenset("button canvas datalist iframe noscript object script select style svg template textarea title".split())
+# Elements and roles that are not for the article.
+SKIPPED = frozenset("aside dialog footer menu nav".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in a class or id that name such a purpose.
+# Elements, classes and ids that are mostly not for the article, but are also put around whole pages.
+DOUBTFUL = frozenset("form head header".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " disclaimer footer menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
-    " respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    " cookie-banner cookie-consent cookie-notice disclaimer footer menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related related-posts replies reply respond share share-buttons sharing sidebar site-footer"
+    " social social-links sponsor sponsored subscribe toolbar widget widget-area".split()
 )
 # Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -45,84 +46,145 @@ SITE_IMPORTANCE = 0.5  # a site whose pages are copies of each other shows no fr
 SITE_PAGES = 10
 
 
+@dataclass(slots=True)
+class Element:
+    """An open or closed element; ``skip`` is one of the levels below."""
+
+    tag: str
+    label: str
+    parent: int
+    article: bool  # in an article, or one itself
+    skip: int
+    core: bool = False  # is or holds the page's main element or longest article
+    size: int = 0  # characters of text in it
+
+
+SHOWN, DOUBTED, LEFT_OUT, NO_TEXT = range(4)
+
+
 class Page(HTMLParser):
-    """Text blocks of a page as (path, in an article, text), and the children of each path."""
+    """Text blocks of a page as (path, in an article, text), and the children of each path.
+
+    What is left out is settled when the whole page is known: never an element around the main
+    element or the longest article, nor for its name alone one with most of the page's text.
+    """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, in an article, skipped
+        self.elements = [Element("", "", 0, False, SHOWN)]
+        self.open: list[int] = []
+        self.pieces: list[tuple[int, str | None]] = []  # element and text, or None where a block ends
         self.blocks: list[tuple[str, bool, str]] = []
         self.children: dict[str, list[str]] = defaultdict(list)
-        self.parts: list[str] = []
         self.feed(html or "")
         self.close()
         self._end_block()
+        self._settle()
+        self._collect()
+
+    def _top(self) -> int:
+        return self.open[-1] if self.open else 0
 
-    def _top(self) -> tuple[str, str, bool, bool]:
-        return self.open[-1] if self.open else ("", "", False, False)
+    def _tag(self, at: int) -> str:
+        return self.elements[self.open[at]].tag
 
     def _end_block(self) -> None:
-        if self.parts:
-            if text := " ".join("".join(self.parts).split()):
-                _, path, article, _ = self._top()
-                self.blocks.append((path, article, text))
-            self.parts = []
+        if self.pieces and self.pieces[-1][1] is not None:
+            self.pieces.append((self._top(), None))
 
     def _close(self, at: int) -> None:
-        if any(tag in BLOCKS for tag, *_ in self.open[at:]):
+        if any(self.elements[i].tag in BLOCKS for i in self.open[at:]):
             self._end_block()
         del self.open[at:]
 
+    def _settle(self) -> None:
+        """Decide which elements are left out."""
+        elements = self.elements
+        if all(x.skip in (SHOWN, NO_TEXT) for x in elements):
+            return
+        for i, text in self.pieces:
+            elements[i].size += len(text.strip()) if text else 0
+        for x in reversed(elements[1:]):
+            if x.skip != NO_TEXT:
+                elements[x.parent].size += x.size
+        articles = [x for x in elements if x.tag == "article" and x.skip == SHOWN and "comment" not in x.label]
+        if articles:
+            max(articles, key=lambda x: x.size).core = True
+        for x in reversed(elements[1:]):
+            elements[x.parent].core |= x.core
+        for x in elements:
+            if x.skip != NO_TEXT and (x.core or (x.skip == DOUBTED and 2 * x.size > elements[0].size)):
+                x.skip = SHOWN
+
+    def _collect(self) -> None:
+        """Paths of the elements that are not left out, and the text blocks in them."""
+        places = [("", False)]  # path, left out
+        for x in self.elements[1:]:
+            path, skipped = places[x.parent]
+            skipped = skipped or x.skip != SHOWN
+            if x.tag in BLOCKS and not skipped:
+                self.children[path].append(x.label)
+                path = f"{path}/{x.label}"
+            places.append((path, skipped))
+        parts: list[str] = []
+        for i, text in self.pieces:
+            if text is not None:
+                if not places[i][1]:
+                    parts.append(text)
+            elif parts:
+                if block := " ".join("".join(parts).split()):
+                    self.blocks.append((places[i][0], self.elements[i].article, block))
+                parts = []
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == "p":
+                if self._tag(at) == "p":
                     self._close(at)
                     break
-                if self.open[at][0] in BLOCKS:
+                if self._tag(at) in BLOCKS:
                     break
         for at in range(len(self.open) - 1, -1, -1) if tag in ENDS else ():
-            if self.open[at][0] in ENDS[tag]:
+            if self._tag(at) in ENDS[tag]:
                 self._close(at)
                 break
-            if self.open[at][0] in ("ul", "ol", "dl", "table", "select"):
+            if self._tag(at) in ("ul", "ol", "dl", "table", "select"):
                 break
         if tag in VOID or tag in ("td", "th"):
-            self.parts.append(" ")
+            self.pieces.append((0, " "))
         if tag in VOID:
             return
         own = dict(attrs)
-        names = f"{own.get('class') or ''} {own.get('id') or ''}".lower() if own else ""
-        _, path, article, skipped = self._top()
+        names = f"{own.get('class') or ''} {own.get('id') or ''}".lower().split() if own else []
+        article = self.elements[self._top()].article
         role = (own.get("role") or "").lower()
-        skipped = (
-            skipped
-            or tag in SKIPPED
-            or (tag == "header" and not article)
-            or (tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)))
-            or (tag == "article" and article and "comment" in names)
-            or role in SKIPPED_ROLES
-            or "hidden" in own
-        )
-        label = f"{tag}.{'.'.join(sorted(names.split()))}" if names.strip() else tag
-        if tag in BLOCKS and not skipped:
-            self.children[path].append(label)
-            path = f"{path}/{label}"
-        self.open.append((tag, path, article or tag in ("article", "main") or role == "main", skipped))
+        main = tag == "main" or role == "main"
+        if tag in UNSEEN:
+            skip = NO_TEXT
+        elif tag in SKIPPED or role in SKIPPED_ROLES or "hidden" in own or (tag == "article" and article and any("comment" in x for x in names)):
+            skip = LEFT_OUT
+        elif (tag in DOUBTFUL and not (tag == "header" and article)) or (
+            tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names)
+        ):
+            skip = DOUBTED
+        else:
+            skip = SHOWN
+        label = f"{tag}.{'.'.join(sorted(names))}" if names else tag
+        self.elements.append(Element(tag, label, self._top(), article or main or tag == "article", skip, main))
+        self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self._tag(at) == tag:
                 self._close(at)
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._top()[3]:
-            self.parts.append(data)
+        self.pieces.append((self._top(), data))
 
 
 def main_text(page: Page, frame: list[str] | None = None) -> str:
