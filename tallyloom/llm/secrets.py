@@ -3,7 +3,8 @@
 Three kinds of span are secrets on their own: assignments to password-like names, access key
 identifiers and long hexadecimal runs.  Weaker parts (an account identifier, a random-looking
 value, a service endpoint) say little alone, and are reported only when a complementary part
-lies within the same scope, which is found by joining the parts' widened intervals.
+lies within the same scope, which is found by joining the parts' widened intervals.  An access
+key identifier is such a part for the value next to it, too.
 
 Everything is computed inside the row with built-in functions, so there is no shuffle.
 """
@@ -50,18 +51,19 @@ BASE_KINDS = (ASSIGN, ACCESS, HEX)
 
 IDENTIFIER = Kind(
     "identifier",
-    r"(?i)\b(?:access_?key_?id|client_?id|account_?id|user_?name|login)[\"']?\x20*[:=]\x20*[\"']?[a-z0-9_.@-]{3,}",
+    r"(?i)(?<![\p{L}\p{N}])(?:access_?key_?id|client_?id|account_?id|user_?name|login)[\"']?\x20*[:=]\x20*[\"']?[a-z0-9_.@-]{3,}",
     r"(?i)(?:id|name|login)[\"']?\x20*[:=]",
 )
 VALUE = Kind(
     "value",
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{32,64}={0,2}(?![A-Za-z0-9+/_=-])",
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9+/_=-])",
     r"[A-Za-z0-9+/_-]{32}",
 )
 ENDPOINT = Kind("endpoint", r"\b[a-z][a-z0-9+]{1,9}://[A-Za-z0-9.-]+(?::[0-9]+)?", "://")
 WEAK_KINDS = (IDENTIFIER, VALUE, ENDPOINT)
-# An identifier needs a value; a value needs an identifier or endpoint; an endpoint a value.
-COMPLEMENTS = {"identifier": ("value",), "value": ("identifier", "endpoint"), "endpoint": ("value",)}
+# An identifier needs a value; a value needs an identifier of either kind or an endpoint; an endpoint a value.
+COMPLEMENTS = {"identifier": ("value",), "value": ("identifier", "endpoint", "access"), "endpoint": ("value",)}
+PARTNER_KINDS = (*WEAK_KINDS, ACCESS)
 
 SCOPE_CHARS = 200
 # Positions are sums over at most this many earlier pieces, plus one sum per full block.
@@ -138,7 +140,7 @@ def _linked(found: Column, scope: int) -> Column:
 
         return F.concat(*[F.filter(found[kind], lambda x: any_partner(x, others)) for kind, others in COMPLEMENTS.items()])
 
-    return let(F.struct(*[_blocks(found[kind]).alias(kind) for kind in COMPLEMENTS]), partners)
+    return let(F.struct(*[_blocks(found[kind.name]).alias(kind.name) for kind in PARTNER_KINDS]), partners)
 
 
 def secret_spans(text: Column, scope: int = SCOPE_CHARS) -> Column:
@@ -147,7 +149,7 @@ def secret_spans(text: Column, scope: int = SCOPE_CHARS) -> Column:
     Positions count code points and ends are exclusive.  A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
-    weak = let(F.struct(*[_spans(text, kind).alias(kind.name) for kind in WEAK_KINDS]), lambda found: _linked(found, scope))
+    weak = let(F.struct(*[_spans(text, kind).alias(kind.name) for kind in PARTNER_KINDS]), lambda found: _linked(found, scope))
     order = F.array(*[F.lit(kind.name) for kind in BASE_KINDS + WEAK_KINDS])
     ranked = F.transform(
         F.concat(*[_spans(text, kind) for kind in BASE_KINDS], weak),
