@@ -101,23 +101,24 @@ def leaders(*keys: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
-def merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Intervals joined where they touch or overlap within a document."""
-    order = np.lexsort((start, doc))
-    doc, start, end = doc[order], start[order], end[order]
-    new = np.ones(len(doc), bool)
-    if len(doc):
-        first = leaders(doc)
-        rank = np.cumsum(first == np.arange(len(doc)))  # keeps the running maximum inside a document
+def merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Intervals joined where they touch or overlap within a row."""
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order], end[order]
+    new = np.ones(len(row), bool)
+    if len(row):
+        first = leaders(row)
+        rank = np.cumsum(first == np.arange(len(row)))  # keeps the running maximum inside a row
         span = int(end.max()) + 1
         reach = np.maximum.accumulate(end + rank * span) - rank * span
-        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > reach[:-1])
+        new[1:] = (row[1:] != row[:-1]) | (start[1:] > reach[:-1])
         heads = np.flatnonzero(new)
-        return doc[heads], start[heads], reach[np.r_[heads[1:], len(doc)] - 1]
-    return doc, start, end
+        return row[heads], start[heads], reach[np.r_[heads[1:], len(row)] - 1]
+    return row, start, end
 
 
-RUN = ["anchor", "stretch", "doc", "start", "windows"]
+RUN = ["anchor", "stretch", "doc", "row", "start", "windows"]
+REPEAT = ["row", "start", "windows"]
 
 
 def _batch(names: list[str], columns: list, nulls: dict[str, np.ndarray] | None = None) -> pa.RecordBatch:
@@ -126,20 +127,20 @@ def _batch(names: list[str], columns: list, nulls: dict[str, np.ndarray] | None
 
 
 def _find_runs(rule: Rule):
-    """Batches of (doc, text) to runs; repeats within a chunk come out as intervals already.
+    """Batches of (doc, row, text) to runs; repeats within a chunk come out as intervals already.
 
     An interval has a null ``stretch``.  This combines copies before the shuffle.
     """
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, np.ndarray]]]:
         chunk, size = [], 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text"), strict=True):
+            for doc, row, text in zip(batch.column("doc").to_pylist(), batch.column("row").to_pylist(), batch.column("text"), strict=True):
                 units = rule.encode(text.as_py())
                 for at in range(0, max(1, len(units) - rule.width + 1), CHUNK):
                     piece = units[at : at + CHUNK + rule.width - 1]
                     if len(piece) >= rule.width:
-                        chunk.append((doc, at, piece))
+                        chunk.append((doc, row, at, piece))
                         size += len(piece)
                     if size >= CHUNK // 2:
                         yield chunk
@@ -149,36 +150,36 @@ def _find_runs(rule: Rule):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            sizes = np.array([len(units) for _, _, units in chunk])
+            sizes = np.array([len(x[3]) for x in chunk])
             ends = np.cumsum(sizes)
-            anchor, stretch, first, windows = _runs(np.concatenate([x[2] for x in chunk]), np.repeat(ends, sizes), rule)
+            anchor, stretch, first, windows = _runs(np.concatenate([x[3] for x in chunk]), np.repeat(ends, sizes), rule)
             piece = np.searchsorted(ends, first, "right")
-            doc = np.array([x[0] for x in chunk], np.int64)[piece]
-            start = first - (ends - sizes)[piece] + np.array([x[1] for x in chunk])[piece]
-            order = np.lexsort((start, doc, stretch, anchor))
-            rows = [x[order] for x in (anchor, stretch, doc, start, windows)]
+            doc, row, at = (np.array([x[i] for x in chunk], np.int64)[piece] for i in range(3))
+            start = first - (ends - sizes)[piece] + at
+            order = np.lexsort((start, row, doc, stretch, anchor))
+            rows = [x[order] for x in (anchor, stretch, doc, row, start, windows)]
             again = _not_first(leaders(rows[0], rows[1]), rows[2], rule)
             yield _batch(RUN, [x[~again] for x in rows])
-            doc, start, end = merged(rows[2][again], rows[3][again], (rows[3] + rows[4])[again])
-            yield _batch(RUN, [_mixed(doc.view(np.uint64)).view(np.int64), doc, doc, start, end - start], {"stretch": np.ones(len(doc), bool)})
+            row, start, end = merged(rows[3][again], rows[4][again], (rows[4] + rows[5])[again])
+            yield _batch(RUN, [_mixed(row.view(np.uint64)).view(np.int64), row, row, row, start, end - start], {"stretch": np.ones(len(row), bool)})
 
     return find
 
 
 def _compare_runs(rule: Rule):
-    """Runs sorted by anchor, stretch and place to (doc, start, windows, anchor).
+    """Runs sorted by anchor, stretch and place to (row, start, windows, anchor).
 
     A null anchor marks a repeated interval, any other a run that needs a closer look.  Only the
     leaders of the last stretch are carried from batch to batch.
     """
-    names = ["doc", "start", "windows", "anchor"]
+    names = [*REPEAT, "anchor"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, told = [np.empty(0, np.int64)] * 5, np.empty(0, bool)
+        kept, told = [np.empty(0, np.int64)] * len(RUN), np.empty(0, bool)
 
         def step(new: list[np.ndarray], last: bool) -> pa.RecordBatch:
             nonlocal kept, told
-            anchor, stretch, doc, start, windows = rows = [np.concatenate(x) for x in zip(kept, new, strict=True)]
+            anchor, stretch, doc, row, start, windows = rows = [np.concatenate(x) for x in zip(kept, new, strict=True)]
             told = np.r_[told, np.zeros(len(new[0]), bool)]
             group, leader = leaders(anchor), leaders(anchor, stretch)
             again = _not_first(leader, doc, rule)
@@ -189,63 +190,63 @@ def _compare_runs(rule: Rule):
             carried = np.zeros(len(anchor), bool) if last or not len(anchor) else (leader == leader[-1]) & ~again
             told = (told | ask)[carried]
             kept = [x[carried] for x in rows]
-            return _batch(names, [x[out] for x in (doc, start, windows, anchor)], {"anchor": again[out]})
+            return _batch(names, [x[out] for x in (row, start, windows, anchor)], {"anchor": again[out]})
 
         for batch in batches:
             done = np.asarray(batch.column("stretch").is_null())
             rows = [batch.column(name).fill_null(0).to_numpy() for name in RUN]
-            yield _batch(names, [x[done] for x in (rows[2], rows[3], rows[4], rows[0])], {"anchor": np.ones(done.sum(), bool)})
+            yield _batch(names, [x[done] for x in (*rows[3:], rows[0])], {"anchor": np.ones(done.sum(), bool)})
             yield step([x[~done] for x in rows], last=False)
-        yield step([np.empty(0, np.int64)] * 5, last=True)
+        yield step([np.empty(0, np.int64)] * len(RUN), last=True)
 
     return compare
 
 
 def _fetch(rule: Rule):
-    """Batches of (doc, text, asked) to the stretches of units of the runs asked for."""
+    """Batches of (doc, row, text, asked) to the stretches of units of the runs asked for."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[], [], [], []]
-            for doc, text, asked in zip(*map(batch.column, ("doc", "text", "asked")), strict=True):
+            rows = [[], [], [], [], []]
+            for doc, row, text, asked in zip(*map(batch.column, ("doc", "row", "text", "asked")), strict=True):
                 if runs := asked.as_py():
                     units = rule.encode(text.as_py())
                     for run in runs:
                         stretch = units[run["start"] : run["start"] + run["windows"] - 1 + rule.width]
-                        for column, x in zip(rows, (run["anchor"], doc.as_py(), run["start"], stretch.tobytes()), strict=True):
+                        for column, x in zip(rows, (run["anchor"], doc.as_py(), row.as_py(), run["start"], stretch.tobytes()), strict=True):
                             column.append(x)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds, strict=True)], ["anchor", "doc", "start", "units"])
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds, strict=True)], ["anchor", "doc", "row", "start", "units"])
 
     return fetch
 
 
 def _classify(rule: Rule):
-    """Stretches, sorted by anchor, to the repeated intervals (doc, start, windows) among them."""
+    """Stretches, sorted by anchor, to the repeated intervals (row, start, windows) among them."""
 
-    def repeated(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        units = np.frombuffer(b"".join([x[2] for x in rows]), np.uint64)
-        sizes = np.array([len(x[2]) // 8 for x in rows], np.int64)
+    def repeated(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        units = np.frombuffer(b"".join([x[3] for x in rows]), np.uint64)
+        sizes = np.array([len(x[3]) // 8 for x in rows], np.int64)
         counts, ends = sizes - rule.width + 1, np.cumsum(sizes)
-        row = np.repeat(np.arange(len(rows)), counts)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        label = rule.classes(units, (ends - sizes)[row] + within, rule.width)
-        doc = np.array([x[0] for x in rows], np.int64)[row]
-        start = np.array([x[1] for x in rows], np.int64)[row] + within
-        order = np.lexsort((start, doc, label))
-        doc, start = doc[order], start[order]
-        again = _not_first(leaders(label[order]), doc, rule)
-        doc, start, end = merged(doc[again], start[again], start[again] + 1)
-        return _batch(["doc", "start", "windows"], [doc, start, end - start])
+        stretch = np.repeat(np.arange(len(rows)), counts)
+        within = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
+        label = rule.classes(units, (ends - sizes)[stretch] + within, rule.width)
+        doc, row, start = (np.array([x[i] for x in rows], np.int64)[stretch] for i in range(3))
+        start = start + within
+        order = np.lexsort((start, row, doc, label))
+        again = _not_first(leaders(label[order]), doc[order], rule)
+        row, start = row[order][again], start[order][again]
+        row, start, end = merged(row, start, start + 1)
+        return _batch(REPEAT, [row, start, end - start])
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
         for batch in batches:
-            for anchor, doc, start, units in zip(*[batch.column(i).to_pylist() for i in range(4)], strict=True):
+            for anchor, doc, row, start, units in zip(*[batch.column(i).to_pylist() for i in range(5)], strict=True):
                 if size >= CHUNK and anchor != last:
                     yield repeated(rows)
                     rows, size = [], 0
-                rows.append((doc, start, units))
+                rows.append((doc, row, start, units))
                 size += len(units) // 8
                 last = anchor
         if rows:
@@ -258,21 +259,25 @@ def with_repeats(documents: DataFrame, rule: Rule, doc_id: str, text: str, job:
     """(doc_id, text, repeats): each document with its repeated intervals of units.
 
     ``repeats`` is an array of (start, end), sorted and disjoint, or null.  Ids are integers and
-    give the order of documents; rows that share an id are one document, and null ids come last.
+    give the order of documents, null ids last.  Rows that share an id, or have none, are ordered
+    by a row number, and each has its own intervals.
     """
-    own = documents.select(F.col(doc_id).alias("id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc"), F.col(text).alias("text"))
-    runs = own.select("doc", "text").mapInArrow(_find_runs(rule), ", ".join(f"{name} long" for name in RUN))
-    met = runs.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc", "start")
-    found = stored(met.mapInArrow(_compare_runs(rule), "doc long, start long, windows long, anchor long"), job)
-
-    by_doc = own.repartition("doc")  # the texts are shuffled once and used twice
-    asked = found.where("anchor is not null").groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("asked"))
-    stretches = by_doc.join(asked, "doc", "left").select("doc", "text", "asked").mapInArrow(_fetch(rule), "anchor long, doc long, start long, units binary")
-    classified = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_classify(rule), "doc long, start long, windows long")
-
-    intervals = found.where("anchor is null").select("doc", "start", "windows").unionByName(classified)
+    doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc")
+    numbered = documents.select(F.col(doc_id).alias("id"), doc, F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    own = stored(numbered, f"{job}_texts")  # a row number must not change between the steps
+    runs = own.select("doc", "row", "text").mapInArrow(_find_runs(rule), ", ".join(f"{name} long" for name in RUN))
+    met = runs.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc", "row", "start")
+    found = stored(met.mapInArrow(_compare_runs(rule), "row long, start long, windows long, anchor long"), job)
+
+    by_row = own.repartition("row")  # the texts are shuffled once and used twice
+    asked = found.where("anchor is not null").groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("asked"))
+    stretches = by_row.join(asked, "row", "left").select("doc", "row", "text", "asked")
+    stretches = stretches.mapInArrow(_fetch(rule), "anchor long, doc long, row long, start long, units binary")
+    classified = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_classify(rule), "row long, start long, windows long")
+
+    intervals = found.where("anchor is null").select("row", "start", "windows").unionByName(classified)
     spans = F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("windows") - 1 + rule.width).alias("end"))))
-    return by_doc.join(intervals.groupBy("doc").agg(spans.alias("repeats")), "doc", "left").select(F.col("id").alias("doc_id"), "text", "repeats")
+    return by_row.join(intervals.groupBy("row").agg(spans.alias("repeats")), "row", "left").select(F.col("id").alias("doc_id"), "text", "repeats")
 
 
 def kept_units(n: int, repeats: list[dict[str, int]] | None) -> tuple[np.ndarray, int]:

@@ -65,10 +65,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_strings(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut every byte covered by a 100-byte string that also starts earlier.
 
-    Earlier means in a document with a smaller id, or further ahead in the same one.  Returns
+    Earlier means in a document with a smaller id, in another row with the same id that was read
+    before, or further ahead in the same text.  Null ids come last.  Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the
-    remaining bytes, which may cut a character in two.  Null texts count as empty.  Rows that share
-    an id are one document, and null ids come last.
+    remaining bytes, which may cut a character in two.  Null texts count as empty.
     """
     marked = with_repeats(documents, REPEATED_STRINGS, doc_id, text, "repeated_strings")
     kind = marked.schema["doc_id"].dataType.simpleString()

@@ -84,8 +84,8 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
     """Cut every word covered by 13 words in a row that a document with a smaller id has too.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by one
-    space.  Null texts have no words.  Rows that share an id are one document, and null ids come
-    last.
+    space.  Null texts have no words.  Rows that share an id are one document, so they
+    repeat nothing of each other; rows without an id are one too, after all others.
     """
     marked = with_repeats(documents, REPEATED_PASSAGES, doc_id, text, "repeated_passages")
     kind = marked.schema["doc_id"].dataType.simpleString()
