@@ -160,6 +160,12 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     return sorted_trees.mapInArrow(_tree_links(max_distance), "a long, b long").distinct()
 
 
+def _with_root(firsts: DataFrame, max_distance: int) -> DataFrame:
+    """Distinct fingerprints with ``root``, the same for all that are linked."""
+    roots = connected_components(near_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
+    return firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -173,14 +179,24 @@ def near_duplicate_groups(
     marked = with_fingerprint(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words)
     table = stored(marked.select("doc_id", "fingerprint"), "fingerprints")
     firsts = table.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _with_root(firsts, max_distance)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(groups, "root").select("fingerprint", "component_id")
     return table.join(named, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 
 
-def keep_one_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``documents`` without those whose group holds a smaller id."""
-    groups = near_duplicate_groups(documents, doc_id, text, **options)
-    return documents.join(groups.where(F.col(doc_id) > F.col("component_id")).select(doc_id), doc_id, "left_anti")
+def keep_one_of_each_group(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """One row of ``documents`` for each group of near copies: the one with the smallest id.
+
+    Among rows with one id, the first that was read stays.  A row without an id stays only if no
+    row of its group has one.
+    """
+    row = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # A row number must not change between the choice and the join.
+    table = stored(with_fingerprint(row, "text", shingle_words).drop("text"), "numbered_documents")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    firsts = table.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    chosen = _with_root(firsts, max_distance).groupBy("root").agg(F.min("first")["row"].alias("row"))
+    return table.join(chosen, "row", "left_semi").select("document.*")
