@@ -18,6 +18,7 @@ from tallyloom.llm.columns import let, words_of
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
+ASCII_RUN = "[!-~]+"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ RULES: tuple[Rule, ...] = (
     Rule("repeated_passages", lambda m: 100 * m.n_repeat_words > 20 * m.n_words),
     Rule("symbols_for_words", lambda m: 2 * m.n_symbols > m.n_words),
     Rule("repeated_lines", lambda m: 2 * m.n_dup_lines > m.n_lines),
-    Rule("overlong_words", lambda m: m.word_chars > 40 * m.n_words),
+    # Scripts without spaces have no long words, so only visible ASCII characters count.
+    Rule("overlong_words", lambda m: m.ascii_chars > 40 * F.greatest(m.n_words, m.n_ascii_runs)),
 )
 
 # Rules that each version of the policy enforces.
@@ -106,6 +108,8 @@ def measurements(text: Column) -> Column:
         lambda m: F.struct(
             long(m["words"]["n_words"]).alias("n_words"),
             long(F.length(F.translate(text, SPACES, ""))).alias("word_chars"),
+            long(F.length(text) - F.length(F.regexp_replace(text, ASCII_RUN, ""))).alias("ascii_chars"),
+            long(F.regexp_count(text, F.lit(ASCII_RUN))).alias("n_ascii_runs"),
             long(F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
             long(m["lines"]["n_lines"]).alias("n_lines"),
             long(m["lines"]["n_dup_lines"]).alias("n_dup_lines"),
