@@ -2,7 +2,8 @@
 
 The pages of a host are merged into one tree of element paths.  A node matters as far as its
 presentation (the children it has) or its content differs from page to page, measured as entropy.
-A branch in which nothing differs is part of the site's frame and is cut from every page.
+A branch in which hardly anything differs is part of the site's frame and is cut from the pages
+that hold just what the others hold there.  Copies of a page count once.
 Elements that name another purpose, such as menus and forms, are left out unless they hold the article.
 """
 
@@ -42,7 +43,6 @@ SKIPPED_NAMES = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 FRAME_IMPORTANCE = 0.2  # below this a node is the same on nearly all pages
-SITE_IMPORTANCE = 0.5  # a site whose pages are copies of each other shows no frame
 SITE_PAGES = 10
 
 
@@ -187,61 +187,88 @@ class Page(HTMLParser):
         self.pieces.append((self._top(), data))
 
 
-def main_text(page: Page, frame: list[str] | None = None) -> str:
-    """Blocks of the article, or of the whole page if it marks none, without frame branches."""
-    frames = tuple(f"{path}/" for path in frame or ())
+def article_blocks(page: Page) -> list[tuple[str, str]]:
+    """(path, text) of the article's blocks, or of the whole page's if it marks none."""
     article = any(inside for _, inside, _ in page.blocks)
-    kept = [text for path, inside, text in page.blocks if inside == article and not f"{path}/".startswith(frames)]
-    return "\n".join(kept)
+    return [(path, text) for path, inside, text in page.blocks if inside == article]
+
+
+def branches_above(path: str) -> list[str]:
+    """A path and all paths above it, without the root."""
+    return [path[:i] for i, x in enumerate(path) if x == "/" and i] + [path] if path else []
+
+
+def branch_contents(blocks: list[tuple[str, str]]) -> dict[str, tuple[int, int]]:
+    """Digest and length of all text in each branch; the root is the empty path."""
+    texts = defaultdict(list)
+    for path, text in blocks:
+        for branch in ("", *branches_above(path)):
+            texts[branch].append(text)
+    return {branch: (_digest(own), sum(map(len, own))) for branch, own in texts.items()}
+
+
+def _digest(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1
+
+
+def main_text(page: Page, frame: list[dict[str, str | int]] | None = None) -> str:
+    """The article's blocks without the branches whose content is that of the site's frame.
+
+    A branch with most of the text is kept, for it may be an article that the site holds in
+    several versions.
+    """
+    blocks = article_blocks(page)
+    if frame:
+        contents = branch_contents(blocks)
+        whole = contents.get("", (0, 0))[1]
+        shared = {(x["path"], x["shared"]) for x in frame}
+        cut = {path for path, (digest, size) in contents.items() if (path, digest) in shared and 2 * size <= whole}
+        blocks = [(path, text) for path, text in blocks if cut.isdisjoint(branches_above(path))]
+    return "\n".join(text for _, text in blocks)
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of (host, html) to (host, path, presentation, content), one row per page and path."""
+    """Batches of (host, html) to (host, page, path, presentation, content), one row per page and path.
+
+    ``page`` is the same for copies.  Versions of a marked article mostly share its longest block.
+    """
     for batch in batches:
         rows: list[tuple] = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            page, content = Page(html.as_py()), defaultdict(list)
-            for path, _, text in page.blocks:
-                content[path].append(text)
-            everything = [text for _, _, text in page.blocks]
-            for path in {"", *content, *page.children}:
-                texts = content[path] if path else everything
-                digests = [xxhash.xxh64_intdigest("\n".join(x)) >> 1 for x in (page.children[path], texts)]
-                rows.append((host, path, *digests))
-        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+            page = Page(html.as_py())
+            blocks = article_blocks(page)
+            marked = any(inside for _, inside, _ in page.blocks)
+            texts = [text for _, text in blocks]
+            same = _digest([max(texts, key=len)] if marked else texts)
+            for path, (content, _) in ({"": (0, 0)} | branch_contents(blocks)).items():
+                rows.append((host, same, path, _digest(page.children.get(path, [])), content))
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "path", "presentation", "content"])
+        yield pa.RecordBatch.from_arrays(columns, ["host", "page", "path", "presentation", "content"])
 
 
 def _importance(nodes: DataFrame, feature: str) -> DataFrame:
-    """Per host and path: pages with the node, and the entropy of a feature over them, from 0 to 1."""
+    """Per host and path: pages with the node, the entropy of a feature over them, from 0 to 1, and its commonest value."""
     values = nodes.groupBy("host", "path", feature).agg(F.count("*").alias("n"))
     total, weighted = F.sum("n"), F.sum(F.col("n") * F.log("n"))
     entropy = F.when(total > 1, (F.log(total) - weighted / total) / F.log(total)).otherwise(1.0)
-    return values.groupBy("host", "path").agg(total.alias("pages"), entropy.alias(feature))
+    return values.groupBy("host", "path").agg(total.alias("pages"), entropy.alias(feature), F.max(F.struct("n", feature))[feature].alias("shared"))
 
 
 def site_frames(pages: DataFrame) -> DataFrame:
-    """(host, frame) from (host, html): the topmost paths below which nothing differs.
+    """(host, frame) from (host, html): the paths below which hardly anything differs, with the shared content.
 
-    A path must be on at least half of a host's pages, so a host has no more of them than about
-    twice the elements of a page.
+    A path must be on at least half of a host's distinct pages, so a host has no more of them than
+    about twice the elements of a page.
     """
-    nodes = pages.mapInArrow(_nodes, "host string, path string, presentation long, content long")
-    nodes = stored(nodes, "site_style")
-    tree = _importance(nodes, "presentation").join(_importance(nodes, "content").drop("pages"), ["host", "path"])
-    tree = tree.withColumn("importance", F.greatest("presentation", "content"))
-    sites = tree.where("path = ''").select("host", F.col("pages").alias("site_pages"), F.col("content").alias("site"))
-    sites = sites.where((F.col("site_pages") >= SITE_PAGES) & (F.col("site") >= SITE_IMPORTANCE))
-    common = tree.where("path <> ''").join(sites, "host").where("2 * pages >= site_pages")
-    branches = common.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("nodes"))
-
-    def inert(node):
-        below = F.exists("nodes", lambda x: F.startswith(x["path"], F.concat(node["path"], F.lit("/"))) & (x["importance"] >= FRAME_IMPORTANCE))
-        return (node["importance"] < FRAME_IMPORTANCE) & ~below
-
-    frame = F.transform(F.filter("nodes", inert), lambda x: x["path"])
-    return branches.select("host", frame.alias("frame")).where(F.size("frame") > 0)
+    nodes = pages.mapInArrow(_nodes, "host string, page long, path string, presentation long, content long")
+    distinct = nodes.groupBy("host", "page", "path").agg(F.min("presentation").alias("presentation"), F.min("content").alias("content"))
+    nodes = stored(distinct, "site_style")
+    tree = _importance(nodes, "presentation").drop("shared").join(_importance(nodes, "content").drop("pages"), ["host", "path"])
+    sites = tree.where("path = ''").select("host", F.col("pages").alias("site_pages"))
+    same = tree.where((F.col("path") != "") & (F.greatest("presentation", "content") < FRAME_IMPORTANCE))
+    common = same.join(sites.where(F.col("site_pages") >= SITE_PAGES), "host").where("2 * pages >= site_pages")
+    return common.groupBy("host").agg(F.collect_list(F.struct("path", "shared")).alias("frame"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
