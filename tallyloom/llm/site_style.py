@@ -43,7 +43,6 @@ SKIPPED_NAMES = frozenset(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 FRAME_IMPORTANCE = 0.2  # below this a node is the same on nearly all pages
-SITE_PAGES = 10
 
 
 @dataclass(slots=True)
@@ -267,7 +266,7 @@ def site_frames(pages: DataFrame) -> DataFrame:
     tree = _importance(nodes, "presentation").drop("shared").join(_importance(nodes, "content").drop("pages"), ["host", "path"])
     sites = tree.where("path = ''").select("host", F.col("pages").alias("site_pages"))
     same = tree.where((F.col("path") != "") & (F.greatest("presentation", "content") < FRAME_IMPORTANCE))
-    common = same.join(sites.where(F.col("site_pages") >= SITE_PAGES), "host").where("2 * pages >= site_pages")
+    common = same.join(sites, "host").where("2 * pages >= site_pages")
     return common.groupBy("host").agg(F.collect_list(F.struct("path", "shared")).alias("frame"))
 
 
