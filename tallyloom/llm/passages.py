@@ -264,7 +264,7 @@ def with_repeats(documents: DataFrame, rule: Rule, doc_id: str, text: str, job:
     """
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("doc")
     numbered = documents.select(F.col(doc_id).alias("id"), doc, F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    own = stored(numbered, f"{job}_texts")  # a row number must not change between the steps
+    own = stored(numbered, f"{job}_texts", "zstd")  # a row number must not change between the steps
     runs = own.select("doc", "row", "text").mapInArrow(_find_runs(rule), ", ".join(f"{name} long" for name in RUN))
     met = runs.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc", "row", "start")
     found = stored(met.mapInArrow(_compare_runs(rule), "row long, start long, windows long, anchor long"), job)
