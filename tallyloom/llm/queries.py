@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import (
     decontamination,
     packing,
+    periodic,
     quality,
     secrets,
     simhash,
@@ -137,3 +138,20 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select(
         "doc_id", *measured, (~quality.passes("v1")).alias("base_failed"), quality.passes().alias("kept"), "failed_rules"
     )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, its longest one, and what is left without repeats."""
+    found, run = periodic.find_periodic_runs(documents.select("doc_id", "text")), F.col("longest")
+    runs = F.col("periodic.runs")
+    # Of equally long runs the first one with the smallest period is greatest here.
+    ranked = F.transform(runs, lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run")))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", F.array_max(ranked)["run"]).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *[run[name].alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * run["length"] / run["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
+    )
