@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import (
     decontamination,
+    merkle,
     packing,
     periodic,
     quality,
@@ -155,3 +156,19 @@ def run_report(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def manifest_audit(documents: DataFrame) -> DataFrame:
+    """Proofs of all documents in a manifest, and whether each document's ``claimed`` digest fits.
+
+    ``documents`` has ``doc_id``, ``source``, the digest ``leaf`` and the digest ``claimed`` of the
+    copy that is audited.
+    """
+    manifest = merkle.build_manifest(documents, "leaf", "source", ["doc_id"])
+    proved = merkle.prove(manifest.leaves, manifest.nodes, "leaf")
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    audited = proved.withColumn("folded_root", merkle.folded_root("claimed", "proof"))
+    return audited.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
