@@ -22,17 +22,19 @@ from tallyloom.llm import (
     site_style,
     suffix_array,
     suffix_tree,
+    token_store,
     toxicity,
     warc,
 )
 from tallyloom.streaming.sinks import run_folder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def texts(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
@@ -172,3 +174,10 @@ def manifest_audit(documents: DataFrame) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents into binary files, and look every document up in them."""
+    documents, folder = texts(spark, tables_dir), run_folder(spark, "tokens")
+    token_store.write_tokens(documents, tokenizer_file(BYTE_TOKENIZER), folder)
+    return token_store.read_tokens(documents, folder)
