@@ -128,6 +128,11 @@ def field_kind(value: Column) -> Column:
     )
 
 
+def integer(value: Column) -> Column:
+    """A JSON integer as BIGINT; NULL for any other value and for integers out of range."""
+    return F.when(_variant_kind(value).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), value.try_cast("bigint"))
+
+
 def value_kind(value: Column) -> Column:
     """JSON kind of a whole parsed value: object, array, string, number, boolean or json_null."""
     kind = _variant_kind(value)

@@ -19,11 +19,13 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tallyloom.functions.json import use_json_settings
 from tallyloom.operators import envelope as E
+from tallyloom.operators import tracker
 from tallyloom.operators.diagnostics import DIAGNOSTIC_COUNTERS
 from tallyloom.operators.tokens import METRICS, metric_tokens
 from tallyloom.operators.updates import utc_date
 from tallyloom.sources.dump import dump_values
 from tallyloom.sources.topics import LINEAGE
+from tallyloom.streaming.keyed_table import KeyedTable
 from tallyloom.streaming.sinks import update_writer, write_batch
 
 # State of the running totals grows with the vocabulary and never expires, so it is
@@ -310,3 +312,30 @@ def start_dump_counts(
     if query_name:
         stream = stream.queryName(query_name)
     return _trigger(stream, trigger).start()
+
+
+def tracker_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    """The stored table of current issues and comments at ``path``."""
+    return KeyedTable(spark, path, tracker.VERSION_SCHEMA, tracker.IDENTITY, tracker.latest_versions, buckets)
+
+
+def start_tracker_table(
+    messages: DataFrame,
+    *,
+    checkpoint: str,
+    path: str,
+    buckets: int = 64,
+    query_name: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Continuously merge the latest version of every issue and comment into a stored table.
+
+    Read it with ``tracker_table(spark, path).read()``.  A late older version changes nothing, and a
+    batch repeated after a failure is merged once.  A new checkpoint needs a new table.
+    """
+    prepare_session(messages.sparkSession)
+    table = tracker_table(messages.sparkSession, path, buckets)
+    stream = tracker.tracker_versions(messages).writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id) and None)
+    if query_name:
+        stream = stream.queryName(query_name)
+    return _trigger(stream, trigger).start()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.diagnostics import DIAGNOSTIC_COUNTERS
+from tallyloom.operators.tracker import CONTENT, IDENTITY
 from tallyloom.plans.tables import FEED_TABLES, feeds
 from tallyloom.sources.topics import read_topic_stream
 from tallyloom.streaming import jobs
@@ -160,3 +161,13 @@ def land_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     wait(query)
     return spark.read.parquet(f"{folder}/records").select(*jobs.LANDED_COLUMNS)
+
+
+def current_issues_and_comments(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The latest version of every issue and comment, from a table merged batch by batch."""
+    folder = run_folder(spark, "tracker")
+    query = jobs.start_tracker_table(
+        feed_stream(spark, tables_dir, files_per_batch), checkpoint=f"{folder}/checkpoint", path=f"{folder}/table", trigger=UNTIL_DONE,
+    )
+    wait(query)
+    return jobs.tracker_table(spark, f"{folder}/table").read().select(*IDENTITY, *CONTENT, "updated_at")
