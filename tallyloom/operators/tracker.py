@@ -32,7 +32,7 @@ def issue_of_key(root: Column) -> Column:
     kind = F.schema_of_variant(root)
     number = F.when(kind.startswith("OBJECT"), J.integer(F.try_variant_get(root, "$.id", "variant"))).otherwise(J.integer(root))
     written = root.try_cast("string")
-    return F.when(kind == "STRING", F.when(written.rlike(r"^-?[0-9]+\z"), written.try_cast("bigint"))).otherwise(number)
+    return F.when(kind == "STRING", F.when(written.rlike(r"^-?(0|[1-9][0-9]*)\z"), written.try_cast("bigint"))).otherwise(number)
 
 
 def tracker_versions(messages: DataFrame) -> DataFrame:

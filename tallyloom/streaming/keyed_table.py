@@ -68,7 +68,7 @@ class KeyedTable:
                 merged = self.keep(self._read(slots, touched).unionByName(new)).withColumn("bucket", bucket)
                 slots = [1 - max(slot, 0) if i in touched else slot for i, slot in enumerate(slots)]
                 slot = F.get(F.array(*[F.lit(x) for x in slots]), F.col("bucket"))
-                write_batch(merged.withColumn("slot", slot).repartition("bucket"), None, f"{self.path}/rows", ["bucket", "slot"])
+                write_batch(merged.withColumn("slot", slot).hint("rebalance", "bucket"), None, f"{self.path}/rows", ["bucket", "slot"])
         finally:
             new.unpersist()
         record = self.spark.createDataFrame([(commit + 1, batch_id, slots)], _COMMIT).withColumn("slot", F.lit((commit + 1) % 2))

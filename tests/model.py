@@ -220,3 +220,52 @@ def field_kind(value) -> str:
     if isinstance(value, str):
         return "empty_string" if value == "" else "string"
     return "object" if isinstance(value, dict) else "array"
+
+
+def whole_number(value) -> int | None:
+    """A JSON integer that fits a BIGINT."""
+    fits = isinstance(value, int) and not isinstance(value, bool) and -(2**63) <= value < 2**63
+    return value if fits else None
+
+
+def key_issue(key: bytes | None) -> int | None:
+    """The issue number in a message key: {"id":N}, N or "N"."""
+    ok, value = parse(decode(key))
+    if not ok:
+        return None
+    if isinstance(value, dict):
+        value = value.get("id")
+    elif isinstance(value, str) and re.fullmatch(r"-?(0|[1-9][0-9]*)", value):
+        value = int(value)
+    return whole_number(value)
+
+
+def item_versions(record: dict) -> list[tuple[tuple, tuple, tuple]]:
+    """((kind, id), place in time, content) of every issue and comment in one stored record."""
+    ok, value = parse(decode(record["value"]))
+    found = []
+    for g, i, item in items_of(records_of(value) if ok else None):
+        comment, number = whole_number(item.get("Comment Id")), whole_number(item.get("Issue Number"))
+        if comment is None and number is None:
+            continue
+        body, author = ("Body", "Author") if comment is None else ("Comment Body", "Commenter")
+        identity = ("issue", number) if comment is None else ("comment", comment)
+        issue = number if comment is None else key_issue(record["key"])
+        texts = [field_text(name in item, item.get(name)) for name in ("Title", body, author, "State", "Created At")]
+        place = (record["timestamp"], record["topic"], record["partition"], record["offset"], g, i)
+        found.append((identity, place, (issue, *texts)))
+    return found
+
+
+def latest_versions(records) -> dict[tuple, tuple]:
+    """(kind, id) to (issue, title, text, author, state, created_at, updated_at)."""
+    latest = {}
+    for record in records:
+        for identity, place, content in item_versions(record):
+            if identity not in latest or place > latest[identity][0]:
+                latest[identity] = (place, content)
+    return {identity: (*content, place[0]) for identity, (place, content) in latest.items()}
+
+
+def person(name: str | None) -> str:
+    return (name or "").lower().strip(" \t\n\x0b\f\r")
