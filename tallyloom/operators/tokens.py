@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +46,23 @@ def commenter_tokens(texts: DataFrame, keep: list[str]) -> DataFrame:
     return cores.select(*keep, F.posexplode(_names()).alias("pos", "commenter"))
 
 
-def metric_token_arrays(texts: DataFrame, keep: list[str], metrics=METRICS) -> DataFrame:
+def metric_token_arrays(texts: DataFrame, keep: list[str], metrics=METRICS, more: Sequence[Column] = ()) -> DataFrame:
     """The chosen metrics of each message as rows of (``keep``..., metric, tokens ARRAY).
 
     With both metrics one input row gives two rows, so a single scan and parse feeds
-    both; a single metric never tokenizes the other text.
+    both; a single metric never tokenizes the other text.  ``more`` are further (metric, tokens)
+    structs, made from the ``keep`` columns.
     """
     arrays = {
         WORD: F.struct(F.lit(WORD).alias("metric"), _words().alias("tokens")),
         COMMENTER: F.struct(F.lit(COMMENTER).alias("metric"), _names().alias("tokens")),
     }
     cores = token_cores(texts, keep, metrics)
-    return cores.select(*keep, F.inline(F.array(*[arrays[m] for m in METRICS if m in metrics])))
+    return cores.select(*keep, F.inline(F.array(*[arrays[m] for m in METRICS if m in metrics], *more)))
 
 
-def metric_tokens(texts: DataFrame, keep: list[str] | None = None, metrics=METRICS) -> DataFrame:
+def metric_tokens(texts: DataFrame, keep: list[str] | None = None, metrics=METRICS, more: Sequence[Column] = ()) -> DataFrame:
     """One row per token of the chosen metrics: (``keep``..., metric, token)."""
     keep = list(keep or [])
-    arrays = metric_token_arrays(texts, keep, tuple(metrics))
+    arrays = metric_token_arrays(texts, keep, tuple(metrics), more)
     return arrays.select(*keep, "metric", F.explode("tokens").alias("token"))

@@ -55,15 +55,3 @@ def batch_ids(updates: DataFrame, day_column: str = "batch_day") -> DataFrame:
     days = updates.select(day_column).distinct()
     numbered = days.select(day_column, (F.row_number().over(Window.orderBy(day_column)) - 1).cast("long").alias("batch_id"))
     return updates.join(F.broadcast(numbered), day_column)
-
-
-def compacted_updates(log: DataFrame, up_to: Column, batch: str = "batch_day", total: str = "total") -> DataFrame:
-    """An update log with its batches up to ``up_to`` replaced by one snapshot.
-
-    The snapshot holds each key's latest total in those batches and carries ``up_to`` as its
-    batch, so current totals stay as they are.  Store the result beside the old log and switch
-    readers once it is complete: a compaction that breaks off then changes nothing.
-    """
-    old = log.where(F.col(batch) <= up_to)
-    snapshot = old.groupBy("metric", "token").agg(F.max_by(total, batch).alias(total)).withColumn(batch, up_to)
-    return snapshot.select(*log.columns).unionByName(log.where(F.col(batch) > up_to))

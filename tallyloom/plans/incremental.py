@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from tallyloom.operators import envelope as E
 from tallyloom.operators import updates as U
 from tallyloom.plans import totals_table as T
 from tallyloom.plans.tables import feeds_for_parsing
-from tallyloom.streaming.sinks import current_totals, run_folder, write_batch
+from tallyloom.streaming.sinks import run_folder
+from tallyloom.streaming.update_log import UpdateLog
 
 
 def _utc(day: str) -> datetime:
@@ -58,34 +59,29 @@ def upsert_count_table(spark: SparkSession, tables_dir: str, windows=RUN_WINDOWS
     return T.totals_or_empty(spark, table)
 
 
-def write_update_log(updates: DataFrame, log: str, retried_every: int = 3) -> None:
-    """Write per-batch updates to an update log, one partition per batch id, and then
-    write every ``retried_every``-th batch again as a retry would, replacing itself."""
-    write_batch(updates, None, log, ["batch_id"])
-    retried = updates.where(F.col("batch_id") % retried_every == retried_every - 1)
-    write_batch(retried, None, log, ["batch_id"])
+def write_update_log(log: UpdateLog, updates: DataFrame, retried_every: int = 3) -> None:
+    """Write per-batch updates to an update log, and then every ``retried_every``-th batch
+    again as a retry would, replacing itself."""
+    log.append_batches(updates)
+    log.append_batches(updates.where(F.col("batch_id") % retried_every == retried_every - 1))
 
 
 def current_totals_from_update_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current totals read back from an update log whose retried batches overwrote
     their own output: the latest batch's total per (metric, token)."""
     daily = U.daily_counts(feeds_for_parsing(spark, tables_dir))
-    updates = U.batch_ids(U.running_totals(daily)).select("metric", "token", "total", "batch_id")
-    updates = updates.checkpoint(eager=True)
-    log = f"{run_folder(spark, 'update_log')}/updates"
-    write_update_log(updates, log)
-    return current_totals(spark, log, value="total")
+    updates = U.batch_ids(U.running_totals(daily)).select("metric", "token", F.col("total").alias("count"), "batch_id")
+    log = UpdateLog(spark, f"{run_folder(spark, 'update_log')}/updates")
+    write_update_log(log, updates.checkpoint(eager=True))
+    return log.totals()
 
 
 def compact_update_log(spark: SparkSession, tables_dir: str, up_to: str = "2026-04-30") -> DataFrame:
-    """Store the daily update log, then a version whose batches up to a day are one snapshot.
-
-    The new version is a folder of its own, which counts once it is complete, so the old
-    log stays whole if the compaction breaks off.
-    """
-    folder = run_folder(spark, "compact_update_log")
-    updates = U.running_totals(U.daily_counts(feeds_for_parsing(spark, tables_dir)))
-    updates.write.partitionBy("batch_day").parquet(f"{folder}/version=1")
-    log = spark.read.parquet(f"{folder}/version=1").select("batch_day", "metric", "token", "total")
-    U.compacted_updates(log, F.lit(up_to).cast("date")).write.parquet(f"{folder}/version=2")
-    return spark.read.parquet(f"{folder}/version=2")
+    """Store the daily running totals as an update log, replace its batches up to a day by one
+    snapshot, and return the whole log as it is stored then."""
+    daily = U.running_totals(U.daily_counts(feeds_for_parsing(spark, tables_dir)))
+    log = UpdateLog(spark, f"{run_folder(spark, 'compact_update_log')}/updates")
+    log.append_batches(daily.select("metric", "token", F.col("total").alias("count"), F.unix_date("batch_day").cast("long").alias("batch_id")).checkpoint(eager=True))
+    log.compact((date.fromisoformat(up_to) - date(1970, 1, 1)).days)
+    day = F.date_from_unix_date(F.col("batch_id").cast("int"))
+    return log.read().select(day.alias("batch_day"), "metric", "token", F.col("count").alias("total"))

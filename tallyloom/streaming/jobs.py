@@ -13,20 +13,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.json import use_json_settings
 from tallyloom.operators import envelope as E
 from tallyloom.operators import tracker
 from tallyloom.operators.diagnostics import DIAGNOSTIC_COUNTERS
-from tallyloom.operators.tokens import METRICS, metric_tokens
+from tallyloom.operators.tokens import METRICS, metric_token_arrays, metric_tokens
 from tallyloom.operators.updates import utc_date
 from tallyloom.sources.dump import dump_values
 from tallyloom.sources.topics import LINEAGE
 from tallyloom.streaming.keyed_table import KeyedTable
-from tallyloom.streaming.sinks import update_writer, write_batch
+from tallyloom.streaming.sinks import write_batch
+from tallyloom.streaming.update_log import UpdateLog, current_totals, update_writer
 
 # State of the running totals grows with the vocabulary and never expires, so it is
 # kept in RocksDB, which spills to local disk and snapshots to the checkpoint.
@@ -73,16 +74,20 @@ def start_counts(
     query_name: str | None = None,
     trigger: dict | None = None,
     tasks: int | None = None,
+    files: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the running-totals job: update mode, written per micro-batch by ``writer``
-    (by default the idempotent update table at ``updates_path``, one output per metric).
-    ``tasks`` spreads each micro-batch before parsing (see :func:`spread`)."""
+    (by default the update log at ``updates_path``, one output per metric).
+    ``tasks`` spreads each micro-batch before parsing (see :func:`spread`).  ``files`` limits the
+    files that a batch adds to each output of the log, and ``compact_every`` compacts the log after
+    so many batches (see :class:`~tallyloom.streaming.update_log.UpdateLog`)."""
     prepare_session(messages.sparkSession)
     messages = spread(messages, tasks)
     if writer is None:
         if updates_path is None:
             raise ValueError("either updates_path or writer is required")
-        writer = update_writer(updates_path)
+        writer = update_writer(messages.sparkSession, updates_path, files, compact_every)
     stream = (
         count_updates(messages, metrics)
         .writeStream.outputMode("update")
@@ -94,50 +99,58 @@ def start_counts(
     return _trigger(stream, trigger).start()
 
 
-def _diagnostic_metrics(topics: Iterable[str]) -> list[Column]:
-    metrics = []
-    for topic in topics:
-        in_topic = F.col("topic") == topic
-        metrics.append(F.count_if(in_topic).alias(f"{topic}/messages"))
-        for flag, counter in zip(
-            ("null_value", "parsed", "with_records", "with_text", "rejected"), DIAGNOSTIC_COUNTERS[1:]
-        ):
-            metrics.append(F.count_if(in_topic & F.col(flag)).alias(f"{topic}/{counter}"))
-    return metrics
+INPUT = "input"
+
+
+def _input_counters() -> Column:
+    """For a message with flags, the counters that it adds to, as ``<topic>/<counter>``."""
+    flags = [F.lit(True), *[F.col(name) for name in ("null_value", "parsed", "with_records", "with_text", "rejected")]]
+    named = F.array_compact(F.array(*[F.when(flag, F.lit(name)) for flag, name in zip(flags, DIAGNOSTIC_COUNTERS, strict=True)]))
+    return F.transform(named, lambda name: F.concat(F.col("topic"), F.lit("/"), name))
 
 
 def start_counts_with_diagnostics(
     messages: DataFrame,
-    topics: Iterable[str],
     *,
     checkpoint: str,
     updates_path: str,
-    observation: str = "input_diagnostics",
+    diagnostics_path: str,
     query_name: str | None = None,
     trigger: dict | None = None,
     tasks: int | None = None,
 ) -> StreamingQuery:
-    """The running-totals job with input counters per topic observed in every batch.
+    """The running-totals job with running input counters per topic, logged at ``diagnostics_path``.
 
-    The counters ride on the same single parse as the counts and are reported in each
-    batch's progress under ``observation`` as ``<topic>/<counter>``; the published
-    totals are unchanged.
+    The counters are totals of the same aggregation, from the same single parse, so a restart or a
+    repeated stage counts no message twice.  The published totals are unchanged.  See
+    :func:`input_counters`.
     """
     prepare_session(messages.sparkSession)
     texts = E.message_texts(E.require_valid_keys(spread(messages, tasks)), keep=["topic"], flags=True)
-    observed = texts.observe(observation, *_diagnostic_metrics(topics))
-    totals = metric_tokens(observed).groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
-    stream = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_writer(updates_path))
-    )
+    flags = [name for name in texts.columns if name not in ("body_text", "commenter_text")]
+    counters = F.struct(F.lit(INPUT).alias("metric"), _input_counters().alias("tokens"))
+    totals = metric_tokens(texts, keep=flags, more=[counters]).groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
+    updates, diagnostics = (UpdateLog(messages.sparkSession, path) for path in (updates_path, diagnostics_path))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            updates.append(batch.where(F.col("metric") != INPUT), batch_id)
+            diagnostics.append(batch.where(F.col("metric") == INPUT), batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     if query_name:
         stream = stream.queryName(query_name)
     return _trigger(stream, trigger).start()
 
 
-OCCURRENCES = "occurrences_added"
+def input_counters(spark: SparkSession, diagnostics_path: str) -> DataFrame:
+    """The input counters of a job, summed over all its batches: one row per topic."""
+    parts = current_totals(spark, diagnostics_path).select(F.split("token", "/").alias("name"), "count")
+    value = lambda counter: F.coalesce(F.sum(F.when(F.col("name")[1] == counter, F.col("count"))), F.lit(0)).alias(counter)
+    return parts.groupBy(F.col("name")[0].alias("topic")).agg(*[value(counter) for counter in DIAGNOSTIC_COUNTERS])
 
 
 def start_audited_counts(
@@ -152,23 +165,27 @@ def start_audited_counts(
 ) -> StreamingQuery:
     """The running-totals job with an audit of what each micro-batch emitted.
 
-    The audit table gets one row per (batch_id, metric): how many keys the batch updated.
-    How many occurrences the batch added is observed on the token stream before the
-    aggregation and reported in the batch's progress under ``occurrences_added``.  The
-    published updates are the same as without the audit.
+    The audit table gets one row per (batch_id, metric): how many keys the batch updated, and the
+    running number of all occurrences, which is one more total of the same aggregation.  See
+    :func:`update_audit`.  The published updates are the same as without the audit.
     """
     prepare_session(messages.sparkSession)
-    checked = E.require_valid_keys(spread(messages, tasks))
-    tokens = metric_tokens(E.message_texts(checked, keep=[]))
-    observed = tokens.observe(OCCURRENCES, *[F.count_if(F.col("metric") == m).alias(m) for m in METRICS])
-    totals = observed.groupBy("metric", "token").agg(F.count(F.lit(1)).alias("count"))
-    publish = update_writer(updates_path)
+    texts = E.message_texts(E.require_valid_keys(spread(messages, tasks)), keep=[])
+    # A null token stands for all tokens of a message.
+    weighed = F.concat(
+        F.transform("tokens", lambda token: F.struct(token.alias("token"), F.lit(1).alias("n"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size("tokens").alias("n"))),
+    )
+    tokens = metric_token_arrays(texts, []).where(F.size("tokens") > 0).select("metric", F.inline(weighed))
+    totals = tokens.groupBy("metric", "token").agg(F.sum("n").alias("count"))
+    publish = update_writer(messages.sparkSession, updates_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            publish(batch, batch_id)
-            audit = batch.groupBy("metric").agg(F.count(F.lit(1)).alias("updates"))
+            publish(batch.where(F.col("token").isNotNull()), batch_id)
+            running = F.max(F.when(F.col("token").isNull(), F.col("count")))
+            audit = batch.groupBy("metric").agg(F.count("token").alias("updates"), running.alias("occurrences_so_far"))
             write_batch(audit, batch_id, audit_path, ["batch_id"])
         finally:
             batch.unpersist()
@@ -183,47 +200,11 @@ def start_audited_counts(
     return _trigger(stream, trigger).start()
 
 
-class ObservedTotals(StreamingQueryListener):
-    """Sums one observation's metrics over all micro-batches of a query.
-
-    Progress events reach listeners asynchronously, so rows are kept per batch id:
-    feeding the query's own ``recentProgress`` in after it stops (see :meth:`record`)
-    fills in batches whose events had not arrived yet without counting any twice.
-    """
-
-    def __init__(self, observation: str):
-        self.observation = observation
-        self._batches: dict[tuple[str, int], dict[str, int]] = {}
-
-    def per_batch(self) -> dict[int, dict[str, int]]:
-        """Observed values per batch id (of the latest run that reported each batch)."""
-        return {batch_id: row for (_, batch_id), row in sorted(self._batches.items())}
-
-    def record(self, progress) -> None:
-        row = progress.observedMetrics.get(self.observation)
-        if row is not None:
-            key = (str(progress.runId), int(progress.batchId))
-            self._batches[key] = {name: int(value or 0) for name, value in row.asDict().items()}
-
-    @property
-    def totals(self) -> dict[str, int]:
-        summed: dict[str, int] = {}
-        for row in self._batches.values():
-            for name, value in row.items():
-                summed[name] = summed.get(name, 0) + value
-        return summed
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        self.record(event.progress)
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
+def update_audit(spark: SparkSession, audit_path: str) -> DataFrame:
+    """(batch_id, metric, updates, occurrences): keys that a batch updated and occurrences that it added."""
+    audit = spark.read.parquet(audit_path)
+    before = F.lag("occurrences_so_far", 1, 0).over(Window.partitionBy("metric").orderBy("batch_id"))
+    return audit.select("batch_id", "metric", "updates", (F.col("occurrences_so_far") - before).alias("occurrences"))
 
 
 def start_quarantine(
@@ -259,6 +240,37 @@ LANDED_SCHEMA = (
 )
 
 
+# Identities of repeated records that are sent to every task; more take a shuffle.
+MAX_BROADCAST_REPEATS = 1_000_000
+
+
+def _landed_before(records: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Identities of ``records`` that an earlier batch has landed, sought in the folders of their dates."""
+    days = records.select("topic", "record_date").distinct()
+    landed = records.sparkSession.read.schema(f"{LANDED_SCHEMA}, batch_id BIGINT").parquet(path)
+    earlier = landed.where(F.col("batch_id") < batch_id).join(F.broadcast(days), ["topic", "record_date"], "left_semi")
+    return records.select(*LINEAGE).distinct().join(earlier.select(*LINEAGE), LINEAGE, "left_semi")
+
+
+def new_records(records: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """``records`` without copies of each other or of what earlier batches landed at ``path``.
+
+    Copies are found by the three columns that identify a record, so only records that do repeat are
+    shuffled with their content.
+    """
+    repeated = records.groupBy(*LINEAGE).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    marks = repeated.select(*LINEAGE, F.lit(False).alias("landed"))
+    if batch_id:
+        marks = marks.unionByName(_landed_before(records, batch_id, path).withColumn("landed", F.lit(True)))
+    marks = marks.groupBy(*LINEAGE).agg(F.max("landed").alias("landed")).checkpoint(eager=True)
+    n_marks = marks.count()
+    if not n_marks:
+        return records
+    marked = records.join(F.broadcast(marks) if n_marks <= MAX_BROADCAST_REPEATS else marks, LINEAGE, "left")
+    once = marked.where(~F.col("landed")).dropDuplicates(LINEAGE)
+    return marked.where(F.col("landed").isNull()).unionByName(once).drop("landed")
+
+
 def start_landing(
     messages: DataFrame,
     *,
@@ -274,16 +286,10 @@ def start_landing(
     Records also carry the batch that landed them, and a retried batch replaces its own.
     """
     prepare_session(messages.sparkSession)
-    dated = messages.withColumn("record_date", utc_date(F.col("timestamp")))
+    dated = messages.withColumn("record_date", utc_date(F.col("timestamp"))).select(*LANDED_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*LANDED_COLUMNS).dropDuplicates(LINEAGE)
-        if batch_id:
-            touched = batch.select("topic", "record_date").distinct()
-            landed = batch.sparkSession.read.schema(f"{LANDED_SCHEMA}, batch_id BIGINT").parquet(path)
-            earlier = landed.where(F.col("batch_id") < batch_id).join(F.broadcast(touched), ["topic", "record_date"], "left_semi")
-            batch = batch.join(earlier.select(*LINEAGE), LINEAGE, "left_anti")
-        write_batch(batch, batch_id, path, ["topic", "record_date", "batch_id"])
+        write_batch(new_records(batch, batch_id, path), batch_id, path, ["topic", "record_date", "batch_id"])
 
     stream = dated.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if query_name:
@@ -307,7 +313,7 @@ def start_dump_counts(
     stream = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_writer(updates_path))
+        .foreachBatch(update_writer(lines.sparkSession, updates_path))
     )
     if query_name:
         stream = stream.queryName(query_name)

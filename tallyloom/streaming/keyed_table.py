@@ -46,10 +46,18 @@ class KeyedTable:
         folders = [f"{self.path}/rows/bucket={bucket}/slot={slots[bucket]}" for bucket in buckets if slots[bucket] != NO_SLOT]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
+    def last_batch(self) -> int:
+        """Id of the last batch that was merged; -1 for none."""
+        return self._last_commit()[1]
+
+    def read_with_batch(self) -> tuple[DataFrame, int]:
+        """The rows of the last complete merge, and the id of its batch."""
+        _, last_batch, slots = self._last_commit()
+        return self._read(slots, list(range(len(slots)))), last_batch
+
     def read(self) -> DataFrame:
         """The rows of the last complete merge."""
-        _, _, slots = self._last_commit()
-        return self._read(slots, list(range(len(slots))))
+        return self.read_with_batch()[0]
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge a batch; False if it or a later one has been merged before.

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.diagnostics import DIAGNOSTIC_COUNTERS
 from tallyloom.operators.tracker import CONTENT, IDENTITY
-from tallyloom.plans.tables import FEED_TABLES, feeds
-from tallyloom.sources.topics import read_topic_stream
+from tallyloom.plans.tables import FEED_TABLES
+from tallyloom.sources.topics import SPREAD_SETTING, read_topic_stream
 from tallyloom.streaming import jobs
-from tallyloom.streaming.sinks import current_totals, run_folder
+from tallyloom.streaming.sinks import run_folder
+from tallyloom.streaming.update_log import current_totals
 
 UNTIL_DONE = {"availableNow": True}
 
@@ -29,12 +29,9 @@ def feed_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | Non
 
 
 def tasks(spark: SparkSession) -> int | None:
-    """Tasks per micro-batch for archived files: one per core of the cluster (None, for no
-    spreading, where the session cannot tell)."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None
+    """Tasks to spread each micro-batch over, where ``spark.tallyloom.parse.tasks`` asks for it."""
+    asked = spark.conf.get(SPREAD_SETTING, None)
+    return int(asked) if asked else None
 
 
 def wait(*queries: StreamingQuery) -> None:
@@ -46,11 +43,11 @@ def wait(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
 
-def run_dual_counts(spark: SparkSession, tables_dir: str, folder: str, metrics=jobs.METRICS) -> str:
-    """Run the running-totals job over the tables once; returns its update table path."""
+def run_dual_counts(spark: SparkSession, tables_dir: str, folder: str, metrics=jobs.METRICS, files_per_batch: int | None = None) -> str:
+    """Run the running-totals job over the tables once; returns the path of its update log."""
     updates = f"{folder}/updates"
     query = jobs.start_counts(
-        feed_stream(spark, tables_dir), checkpoint=f"{folder}/checkpoint", updates_path=updates,
+        feed_stream(spark, tables_dir, files_per_batch), checkpoint=f"{folder}/checkpoint", updates_path=updates,
         metrics=metrics, trigger=UNTIL_DONE, tasks=tasks(spark),
     )
     wait(query)
@@ -86,56 +83,26 @@ def recount_new_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_input_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Input counters observed in every micro-batch of the counting job, summed per topic."""
-    topics = sorted(row.topic for row in feeds(spark, tables_dir).select("topic").distinct().collect())
+    """Input counters that the counting job keeps with its totals, summed per topic."""
     folder = run_folder(spark, "dual_counts_observed")
-    listener = jobs.ObservedTotals("input_diagnostics")
-    spark.streams.addListener(listener)
-    try:
-        query = jobs.start_counts_with_diagnostics(
-            feed_stream(spark, tables_dir), topics,
-            checkpoint=f"{folder}/checkpoint", updates_path=f"{folder}/updates", trigger=UNTIL_DONE,
-            tasks=tasks(spark),
-        )
-        wait(query)
-        for progress in query.recentProgress:
-            listener.record(progress)
-    finally:
-        spark.streams.removeListener(listener)
-    rows = [
-        (topic, *[int(listener.totals.get(f"{topic}/{counter}", 0)) for counter in DIAGNOSTIC_COUNTERS])
-        for topic in topics
-    ]
-    schema = "topic STRING, " + ", ".join(f"{counter} BIGINT" for counter in DIAGNOSTIC_COUNTERS)
-    return spark.createDataFrame(rows, schema)
+    query = jobs.start_counts_with_diagnostics(
+        feed_stream(spark, tables_dir), checkpoint=f"{folder}/checkpoint", updates_path=f"{folder}/updates",
+        diagnostics_path=f"{folder}/diagnostics", trigger=UNTIL_DONE, tasks=tasks(spark),
+    )
+    wait(query)
+    return jobs.input_counters(spark, f"{folder}/diagnostics")
 
 
 def streaming_update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch and metric of the counting job: keys updated and occurrences added,
     recorded alongside the published updates without changing them."""
     folder = run_folder(spark, "audited_counts")
-    listener = jobs.ObservedTotals(jobs.OCCURRENCES)
-    spark.streams.addListener(listener)
-    try:
-        query = jobs.start_audited_counts(
-            feed_stream(spark, tables_dir), checkpoint=f"{folder}/checkpoint", updates_path=f"{folder}/updates",
-            audit_path=f"{folder}/audit", trigger=UNTIL_DONE, tasks=tasks(spark),
-        )
-        wait(query)
-        for progress in query.recentProgress:
-            listener.record(progress)
-    finally:
-        spark.streams.removeListener(listener)
-    added = [
-        (batch_id, metric, int(row.get(metric, 0)))
-        for batch_id, row in listener.per_batch().items()
-        for metric in jobs.METRICS
-    ]
-    occurrences = spark.createDataFrame(added, "batch_id BIGINT, metric STRING, occurrences BIGINT")
-    audit = spark.read.parquet(f"{folder}/audit").select("batch_id", "metric", "updates")
-    return audit.join(occurrences, ["batch_id", "metric"], "left").select(
-        "batch_id", "metric", "updates", F.coalesce("occurrences", F.lit(0)).alias("occurrences")
+    query = jobs.start_audited_counts(
+        feed_stream(spark, tables_dir), checkpoint=f"{folder}/checkpoint", updates_path=f"{folder}/updates",
+        audit_path=f"{folder}/audit", trigger=UNTIL_DONE, tasks=tasks(spark),
     )
+    wait(query)
+    return jobs.update_audit(spark, f"{folder}/audit")
 
 
 def streaming_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

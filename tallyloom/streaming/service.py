@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.topics import kafka_options, read_kafka, read_topic_stream
 from tallyloom.streaming import jobs
-from tallyloom.streaming.sinks import kafka_update_writer, update_writer
+from tallyloom.streaming.sinks import kafka_update_writer
+from tallyloom.streaming.update_log import update_writer
 
 
-def _writer(args):
+def _writer(spark: SparkSession, args):
     writers = []
     if args.updates:
-        writers.append(update_writer(args.updates))
+        writers.append(update_writer(spark, args.updates, args.update_files, args.compact_every))
     if args.publish_kafka:
         writers.append(kafka_update_writer(args.kafka_servers))
     if not writers:
@@ -64,7 +65,9 @@ def parse_args(argv=None):
     parser.add_argument("--kafka-servers", help="bootstrap servers of the broker")
     parser.add_argument("--topics", help="comma-separated input topics")
     parser.add_argument("--starting-offsets", default="earliest")
-    parser.add_argument("--updates", help="folder of the per-batch update table")
+    parser.add_argument("--updates", help="folder of the update log")
+    parser.add_argument("--update-files", type=int, default=None, help="files that a micro-batch adds to each output of the update log, at most")
+    parser.add_argument("--compact-every", type=int, default=None, help="compact the update log after so many micro-batches")
     parser.add_argument("--publish-kafka", action="store_true", help="publish totals to the two output topics")
     parser.add_argument("--trigger-seconds", type=int, default=30, help="micro-batch interval")
     parser.add_argument("--tasks", type=int, default=None, help="spread each micro-batch over this many tasks")
@@ -77,7 +80,7 @@ def run(spark: SparkSession, args, stopping: threading.Event | None = None) -> N
     query = jobs.start_counts(
         _source(spark, args),
         checkpoint=args.checkpoint,
-        writer=_writer(args),
+        writer=_writer(spark, args),
         query_name=args.app_id,
         trigger={"processingTime": f"{args.trigger_seconds} seconds"},
         tasks=args.tasks,

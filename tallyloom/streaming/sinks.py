@@ -1,11 +1,9 @@
-"""Sinks for count updates: an idempotent table of per-batch updates and message outputs.
+"""Sinks for count updates: folders for stored tables, writes that can be repeated, and messages.
 
 Update-mode aggregates cannot go to a file sink directly, so each micro-batch is written
 by ``foreachBatch`` into its own ``batch_id`` partition with dynamic partition overwrite.
-A batch that is retried after a failure rewrites exactly its own partition, so the table
-never holds a batch twice.  Current totals are the value from each key's latest batch.
-Batch ids continue across restarts on one checkpoint but start again at 0 on a new one,
-so a new checkpoint needs a new update table.
+A batch that is retried after a failure rewrites exactly its own partition, so a table
+never holds a batch twice.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.wire import count_bytes
@@ -63,37 +61,18 @@ def write_batch(batch: DataFrame, batch_id: int | None, path: str, partition_by:
     )
 
 
-def update_writer(path: str, files: int = 1):
-    """A ``foreachBatch`` function appending each batch's (metric, token, count) updates,
-    routed to its metric's output topic, idempotently by batch id.
-
-    A batch writes at most ``files`` files per output, whatever its number of tasks.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.withColumn("output", _output_topic(F.col("metric"))).repartition(files, "token")
-        write_batch(routed, batch_id, path, ["output", "batch_id"])
-
-    return write
-
-
-def _output_topic(metric):
+def output_topic(metric: Column) -> Column:
+    """The output topic of a metric."""
     expr = None
     for name, topic in OUTPUT_TOPICS.items():
         expr = F.when(metric == name, F.lit(topic)) if expr is None else expr.when(metric == name, F.lit(topic))
     return expr
 
 
-def current_totals(spark: SparkSession, path: str, value: str = "count") -> DataFrame:
-    """(metric, token, count): the total from each key's latest batch in an update table."""
-    log = spark.read.parquet(path)
-    return log.groupBy("metric", "token").agg(F.max_by(value, "batch_id").cast("bigint").alias("count"))
-
-
 def count_messages(totals: DataFrame) -> DataFrame:
     """(topic, key, value) output messages: UTF-8 token key, 8-byte big-endian count."""
     return totals.select(
-        _output_topic(F.col("metric")).alias("topic"),
+        output_topic(F.col("metric")).alias("topic"),
         F.col("token").cast("binary").alias("key"),
         count_bytes(F.col("count")).alias("value"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
+from datetime import date
 
 import duckdb
 import pyarrow.parquet as pq
@@ -155,17 +156,16 @@ def test_gaps_across_blocks(spark, monkeypatch):
     assert got == [(5, 8, 4), (11, 34, 24), (37, 37, 1)]
 
 
-def test_compaction_keeps_current_totals(spark, small):
-    from pyspark.sql import functions as F
-    from tallyloom.operators.updates import compacted_updates
-
-    log = incremental.compact_update_log(spark, small)
-    latest = log.groupBy("metric", "token").agg(F.max_by("total", "batch_day").alias("count"))
-    dual = batch.dual_count_job(spark, small)
-    assert latest.exceptAll(dual).count() == 0 and latest.count() == dual.count()
-    assert str(log.agg(F.min("batch_day")).first()[0]) == "2026-04-30"
-    again = compacted_updates(log, F.lit("2026-04-30").cast("date"))
-    assert again.exceptAll(log).count() == 0 and again.count() == log.count()
+def test_compaction_by_day(spark, small):
+    cut = date(2026, 4, 30)
+    updates = {(row.batch_day, row.metric, row.token): row.total for row in batch.count_updates_by_day(spark, small).collect()}
+    snapshot = {}
+    for (day, *key), total in sorted(updates.items()):
+        if day <= cut:
+            snapshot[cut, *key] = total
+    expected = snapshot | {key: total for key, total in updates.items() if key[0] > cut}
+    rows = incremental.compact_update_log(spark, small).collect()
+    assert {(row.batch_day, row.metric, row.token): row.total for row in rows} == expected and len(rows) == len(expected)
 
 
 def test_commenter_counts_by_event_sum_to_all_counts(spark, small):

@@ -13,7 +13,7 @@ from tallyloom.plans import batch
 from tallyloom.plans.tables import feeds
 from tallyloom.sources.topics import RECORD_SCHEMA, read_topic_stream
 from tallyloom.streaming import jobs, runs
-from tallyloom.streaming.sinks import current_totals
+from tallyloom.streaming.update_log import UpdateLog, current_totals
 
 # Made-up messages for two topics, delivered in two steps.
 STEP_1 = [
@@ -160,7 +160,50 @@ def test_landing_skips_copies_from_earlier_batches(spark, tmp_path):
     assert run() == sorted(first + [("A", 2), ("A", 3), ("B", 4)])
 
 
-def test_a_batch_writes_few_files(spark, small):
-    log = runs.run_dual_counts(spark, small, runs.run_folder(spark, "dual_counts"))
-    files = spark.read.parquet(log).select("output", "batch_id", F.input_file_name().alias("file")).distinct()
-    assert files.groupBy("output", "batch_id").count().agg(F.max("count")).first()[0] == 1
+def test_update_files_can_be_limited(spark, small, tmp_path):
+    def files(name, **options):
+        query = jobs.start_counts(runs.feed_stream(spark, small), checkpoint=f"{tmp_path}/{name}/checkpoint", updates_path=f"{tmp_path}/{name}/log", trigger=runs.UNTIL_DONE, **options)
+        runs.wait(query)
+        found = spark.read.parquet(f"{tmp_path}/{name}/log").select("output", "batch_id", F.input_file_name().alias("file")).distinct()
+        return found.groupBy("output", "batch_id").count().agg(F.max("count")).first()[0]
+
+    assert files("one", files=1) == 1
+    assert files("all") == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_payloads_are_shuffled_only_on_request(spark, small, tmp_path, monkeypatch):
+    writer = lambda batch, batch_id: batch.write.format("noop").mode("overwrite").save()
+    query = jobs.start_counts(runs.feed_stream(spark, small), checkpoint=f"{tmp_path}/counts", writer=writer, trigger=runs.UNTIL_DONE)
+    runs.wait(query)
+    counting = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    exchanges = [line for line in counting.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "metric" in exchanges[0] and "SinglePartition" not in counting
+
+    # Made-up records of one topic, two of which are there twice.
+    rows = [(bytearray(b"1"), bytearray(b"{}"), "A", 0, offset, datetime(2026, 3, 1, tzinfo=timezone.utc), 0, None) for offset in (0, 1, 2, 2, 3, 3)]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA).withColumn("record_date", F.to_date("timestamp")).select(*jobs.LANDED_COLUMNS)
+    whole = jobs.new_records(records.where("offset < 2"), 0, str(tmp_path / "none"))
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+    for limit in (1_000_000, 1):
+        monkeypatch.setattr(jobs, "MAX_BROADCAST_REPEATS", limit)
+        assert sorted(row.offset for row in jobs.new_records(records, 0, str(tmp_path / "none")).collect()) == [0, 1, 2, 3]
+
+
+def test_counters_do_not_grow_when_a_stage_is_repeated(spark, tmp_path, monkeypatch):
+    incoming, append = str(tmp_path / "incoming"), UpdateLog.append
+
+    def computed_twice(log, updates, batch_id):
+        updates.sparkSession.createDataFrame(updates.rdd, updates.schema).count()
+        append(log, updates, batch_id)
+        append(log, updates, batch_id)
+
+    monkeypatch.setattr(UpdateLog, "append", computed_twice)
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda frame, *level: frame)  # so the batch is computed again each time
+    for step, messages in enumerate((STEP_1, STEP_2)):
+        deliver(spark, incoming, step, messages, 10 * step)
+        query = jobs.start_counts_with_diagnostics(
+            read_topic_stream(spark, incoming), checkpoint=f"{tmp_path}/checkpoint", updates_path=f"{tmp_path}/updates",
+            diagnostics_path=f"{tmp_path}/diagnostics", trigger=runs.UNTIL_DONE)
+        runs.wait(query)
+    counters = {tuple(row) for row in jobs.input_counters(spark, f"{tmp_path}/diagnostics").collect()}
+    assert counters == {("A", 3, 0, 2, 2, 1, 1), ("B", 2, 0, 2, 2, 2, 0)}
