@@ -25,9 +25,14 @@ ITEM_TYPE = f"struct<{BODY}: variant, `{COMMENT_BODY}`: variant, {COMMENTER}: va
 # The last of duplicate field names wins, as in the usual tree-model JSON readers.
 DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-# Integers longer than a BIGINT come back as DECIMAL(p, 0) with at least this many digits;
-# shorter DECIMAL(p, 0) values are written numbers such as 1.0 and print as doubles.
-_BIG_INTEGER_DIGITS = 19
+# VARIANT forgets how a number was written: -0.0 becomes 0, the fraction of 1234567890123456789.0
+# goes, and integers of over 38 digits turn into doubles.  Such numbers are wrapped before the parse,
+# in an object with this one field that holds them as text.
+WRITTEN = "number as written"
+_WRITTEN_KIND = f"OBJECT<`{WRITTEN}`: STRING>"
+_MAY_HOLD_SUCH_NUMBERS = r"-0\.0|[0-9]{19}"
+_SUCH_NUMBER = r"(?:-0\.0++|-?[1-9][0-9]{18}[0-9]*+(?:\.[0-9]++)?+)(?![0-9.eE])"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def use_json_settings(spark: SparkSession) -> None:
@@ -35,9 +40,26 @@ def use_json_settings(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_SETTING, "true")
 
 
+def _wrap_numbers(text: Column, before: str) -> Column:
+    """JSON text in which numbers that VARIANT would change are wrapped, where they follow a mark of ``before``.
+
+    Each match goes on where the last one ended and steps over whole strings.
+    """
+    wanted = rf"(?s)\G((?:[^\"{before}]++|{_STRING}|[{before}](?!\s*+{_SUCH_NUMBER}))*+[{before}]\s*+)({_SUCH_NUMBER})"
+    return F.when(text.rlike(_MAY_HOLD_SUCH_NUMBERS), F.regexp_replace(text, wanted, f'$1{{"{WRITTEN}":"$2"}}')).otherwise(text)
+
+
 def parse_payload(text: Column) -> Column:
-    """Parse message text to VARIANT; NULL for NULL, blank or malformed text."""
-    return F.try_parse_json(text)
+    """Parse message text to VARIANT; NULL for NULL, blank or malformed text.
+
+    Read numbers in fields with the functions of this module, which know them as they were written.
+    """
+    return F.try_parse_json(_wrap_numbers(text, ":"))
+
+
+def compact_json(text: Column) -> Column:
+    """JSON text parsed and written back, with all numbers kept; NULL for NULL, blank or malformed text."""
+    return F.regexp_replace(F.to_json(F.try_parse_json(_wrap_numbers(text, r":,\["))), rf'\{{"{WRITTEN}":"([^"]*)"\}}', "$1")
 
 
 def records_array(payload: Column) -> Column:
@@ -70,9 +92,12 @@ def _variant_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _is_big_integer(kind: Column) -> Column:
-    digits = F.regexp_extract(kind, r"^DECIMAL\((\d+),0\)$", 1)
-    return (digits != "") & (digits.cast("int") >= _BIG_INTEGER_DIGITS)
+def _written(value: Column) -> Column:
+    return F.try_variant_get(value, f"$['{WRITTEN}']", "string")
+
+
+def _is_whole(written: Column) -> Column:
+    return ~F.contains(written, F.lit("."))
 
 
 def text_of_kind(value: Column, kind: Column) -> Column:
@@ -88,8 +113,8 @@ def text_of_kind(value: Column, kind: Column) -> Column:
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(kind == "STRING", value.cast("string"))
         .when(kind == "VOID", F.lit("null"))
+        .when(kind == _WRITTEN_KIND, F.when(_is_whole(_written(value)), _written(value)).otherwise(_written(value).cast("double").cast("string")))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .when(_is_big_integer(kind), value.cast("string"))
         .when(kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT"), value.cast("double").cast("string"))
         .otherwise(value.cast("string"))
     )
@@ -118,11 +143,12 @@ def field_kind(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(value), F.lit("null"))
+        .when(kind == _WRITTEN_KIND, F.when(_is_whole(_written(value)), F.lit("integer")).otherwise(F.lit("decimal")))
         .when(kind.startswith("OBJECT"), F.lit("object"))
         .when(kind.startswith("ARRAY"), F.lit("array"))
         .when(kind == "STRING", F.when(value.cast("string") == "", F.lit("empty_string")).otherwise(F.lit("string")))
         .when(kind == "BOOLEAN", F.lit("boolean"))
-        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | _is_big_integer(kind), F.lit("integer"))
+        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
         .otherwise(F.lower(kind))
     )
@@ -130,7 +156,9 @@ def field_kind(value: Column) -> Column:
 
 def integer(value: Column) -> Column:
     """A JSON integer as BIGINT; NULL for any other value and for integers out of range."""
-    return F.when(_variant_kind(value).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), value.try_cast("bigint"))
+    kind, written = _variant_kind(value), _written(value)
+    plain = F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), value.try_cast("bigint"))
+    return F.when(kind == _WRITTEN_KIND, F.when(_is_whole(written), written.try_cast("bigint"))).otherwise(plain)
 
 
 def value_kind(value: Column) -> Column:

@@ -217,4 +217,4 @@ def field_kinds(messages: DataFrame) -> DataFrame:
 
 def parsed_payloads(messages: DataFrame) -> DataFrame:
     """Each value parsed once and written back as compact JSON text (NULL if unparseable)."""
-    return messages.select(*LINEAGE, F.to_json(J.parse_payload(utf8_text(F.col("value")))).alias("payload_json"))
+    return messages.select(*LINEAGE, J.compact_json(utf8_text(F.col("value"))).alias("payload_json"))

@@ -6,7 +6,7 @@ import pytest
 
 from tallyloom.plans import batch
 
-VALUE_PARSE = "parseJson(invoke(cast(value"
+VALUE_PARSE = "parseJson(CASE WHEN RLIKE(invoke(cast(value"
 
 
 def physical_plan(df) -> str:
@@ -24,7 +24,7 @@ def physical_plan(df) -> str:
 )
 def test_one_parse_and_no_python(spark, small, job):
     plan = physical_plan(getattr(batch, job)(spark, small))
-    parses = plan.count(VALUE_PARSE) + plan.count("parseJson(value_text")
+    parses = plan.count(VALUE_PARSE) + plan.count("parseJson(CASE WHEN RLIKE(value_text")
     assert 1 <= parses <= plan.count("FileScan"), plan  # each table's rows are parsed once
     assert "Python" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -189,3 +189,49 @@ def test_key_report_names_everything_that_is_not_one_value(spark):
     for key, kind in keys.items():
         df = spark.createDataFrame([("t", bytearray(key))], "topic string, key binary")
         assert key_kinds(df).first().kind == kind, key
+
+
+BIG = "123456789" * 4 + "012"  # 39 digits
+
+# (number in JSON, its text, its kind)
+NUMBER_CASES = [
+    ("-0.0", "-0.0", "decimal"),
+    ("-0", "0", "integer"),
+    ("0.000", "0.0", "decimal"),
+    ("1.50", "1.5", "decimal"),
+    ("1e3", "1000.0", "decimal"),
+    ("12345678.9", "1.23456789E7", "decimal"),
+    ("1234567890123456789", "1234567890123456789", "integer"),
+    ("1234567890123456789.0", "1.23456789012345677E18", "decimal"),
+    ("99999999999999999999.25", "1.0E20", "decimal"),
+    (BIG, BIG, "integer"),
+    ("-" + BIG, "-" + BIG, "integer"),
+    (BIG + "e0", "1.234567891234568E38", "decimal"),
+]
+
+
+def test_numbers_keep_what_was_written(spark):
+    import json
+
+    from tallyloom.operators import envelope
+
+    use_json_settings(spark)
+    stamp = datetime(2026, 3, 1)
+    values = [f'{{"other":{n},"records":[{n},[{n} , {{"Commenter":"a\\": {BIG}","Body" : {n}}}],{{"Body":{n}}}]}} x:{BIG}' for n, _, _ in NUMBER_CASES]
+    rows = [(None, bytearray(value.encode()), "A", 0, i, stamp, 0) for i, value in enumerate(values)]
+    messages = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT")
+    texts = {i: text for i, (_, text, _) in enumerate(NUMBER_CASES)}
+    items = {row.offset: (row.group_pos, row.item_pos, row.body, row.commenter) for row in envelope.message_items(messages).collect()}
+    assert items == {i: (1, 1, text, f'a": {BIG}') for i, text in texts.items()}
+    assert {row.offset: row.body_text for row in message_texts(messages).collect()} == texts
+    kinds = envelope.field_kinds(messages).where("field = 'Body'").groupBy("kind").count().collect()
+    assert {row.kind: row["count"] for row in kinds} == {kind: sum(case[2] == kind for case in NUMBER_CASES) for kind in ("integer", "decimal")}
+    parsed = {row.offset: row.payload_json for row in envelope.parsed_payloads(messages).collect()}
+    for i, value in enumerate(values):
+        assert json.loads(parsed[i]) == json.JSONDecoder().raw_decode(value)[0]
+
+
+def test_long_texts_with_long_numbers(spark):
+    value = '{"records":[[{"Body":"' + f"\\\\n: {BIG} " * 20_000 + '","Commenter":-0.0}]]}'
+    texts = message_texts(spark.createDataFrame([(value,)], "t STRING"), keep=[], text_column="t").first()
+    assert len(texts.body_text) == 20_000 * (len(BIG) + 5) and texts.commenter_text == "-0.0"
