@@ -1,15 +1,19 @@
 """Main text of web pages, with the boilerplate of a site found in its style tree.
 
-The pages of a host are merged into one tree of element paths.  A node matters as far as its
-presentation (the children it has) or its content differs from page to page, measured as entropy.
-A branch in which hardly anything differs is part of the site's frame and is cut from the pages
-that hold just what the others hold there.  Copies of a page count once.
-Elements that name another purpose, such as menus and forms, are left out unless they hold the article.
+The main text of a page is its main element, or else its articles, or the text beside them if a longer
+story is there.  Elements that name another purpose, such as menus and forms, are left out unless they
+hold the main text.
+
+Text that no main element or article marks may still hold the site's frame.  For that the pages of a
+host are merged into one tree of element paths.  A node matters as far as its presentation (the
+children it has) or its content differs from page to page, measured as entropy.  A branch in which
+hardly anything differs is part of the frame and is cut from the pages that hold just what the others
+hold there.  Copies of a page count once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -39,6 +43,8 @@ SKIPPED_NAMES = frozenset(
     " pagination popup promo related related-posts replies reply respond share share-buttons sharing sidebar site-footer"
     " social social-links sponsor sponsored subscribe toolbar widget widget-area".split()
 )
+# Elements that hold the paragraphs of a story.
+HOLDERS = frozenset("article body center details div fieldset form main section td".split())
 # Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -47,38 +53,46 @@ FRAME_IMPORTANCE = 0.2  # below this a node is the same on nearly all pages
 
 @dataclass(slots=True)
 class Element:
-    """An open or closed element; ``skip`` is one of the levels below."""
+    """An open or closed element; ``skip`` is one of the levels below, others are numbers of elements."""
 
     tag: str
     label: str
     parent: int
-    article: bool  # in an article, or one itself
+    article: int  # the outermost main element or article that it is in, itself included; 0 for none
+    main: bool  # in a main element, or one itself
+    holder: int  # the nearest element that holds paragraphs
     skip: int
-    core: bool = False  # is or holds the page's main element or longest article
+    doubtful: bool  # it or an element around it may be left out
+    core: bool = False  # is or holds the main element or the longest article
     size: int = 0  # characters of text in it
+    prose: int = 0  # of these, characters that no further holder or article has
 
 
 SHOWN, DOUBTED, LEFT_OUT, NO_TEXT = range(4)
 
 
 class Page(HTMLParser):
-    """Text blocks of a page as (path, in an article, text), and the children of each path.
+    """Text blocks of a page as (node, marked, text), in a tree of the paths of its elements.
 
+    ``nodes`` has the path of each node as a number, with the node above it; the root comes first.
+    ``has_article`` tells whether the main text is in the marked blocks or in the others.
     What is left out is settled when the whole page is known: never an element around the main
     element or the longest article, nor for its name alone one with most of the page's text.
     """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", "", 0, False, SHOWN)]
+        self.elements = [Element("", "", 0, 0, False, 0, SHOWN, False)]
         self.open: list[int] = []
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[tuple[int, str | None]] = []  # element and text, or None where a block ends
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.children: dict[str, list[str]] = defaultdict(list)
+        self.blocks: list[tuple[int, bool, str]] = []
+        self.nodes: list[tuple[int, int]] = [(0, 0)]
+        self.children: dict[int, list[str]] = defaultdict(list)
         self.feed(html or "")
         self.close()
         self._end_block()
-        self._settle()
+        self.has_article = self._settle()
         self._collect()
 
     def _top(self) -> int:
@@ -94,37 +108,51 @@ class Page(HTMLParser):
     def _close(self, at: int) -> None:
         if any(self.elements[i].tag in BLOCKS for i in self.open[at:]):
             self._end_block()
+        self.open_tags.subtract(self.elements[i].tag for i in self.open[at:])
         del self.open[at:]
 
-    def _settle(self) -> None:
-        """Decide which elements are left out."""
+    def _settle(self) -> bool:
+        """Decide which elements are left out, and whether an article or main element has the main text."""
         elements = self.elements
-        if all(x.skip in (SHOWN, NO_TEXT) for x in elements):
-            return
         for i, text in self.pieces:
-            elements[i].size += len(text.strip()) if text else 0
+            if text is not None:
+                x, size = elements[i], len(text.strip())
+                x.size += size
+                if not (x.article or x.doubtful):
+                    elements[x.holder].prose += size
         for x in reversed(elements[1:]):
             if x.skip != NO_TEXT:
                 elements[x.parent].size += x.size
+        mains = [x for x in elements if x.core and x.size]
         articles = [x for x in elements if x.tag == "article" and x.skip == SHOWN and "comment" not in x.label]
-        if articles:
-            max(articles, key=lambda x: x.size).core = True
+        longest = max(articles, key=lambda x: x.size, default=None)
+        # Teasers are articles too: the longest must be longer than any story beside the articles.
+        marked = bool(mains) or (longest is not None and longest.size >= max(x.prose for x in elements))
+        if marked and longest is not None:
+            longest.core = True
         for x in reversed(elements[1:]):
             elements[x.parent].core |= x.core
         for x in elements:
             if x.skip != NO_TEXT and (x.core or (x.skip == DOUBTED and 2 * x.size > elements[0].size)):
                 x.skip = SHOWN
+        if mains:
+            for x in elements:
+                x.article = int(x.main)
+        return marked
 
     def _collect(self) -> None:
         """Paths of the elements that are not left out, and the text blocks in them."""
-        places = [("", False)]  # path, left out
+        places = [(0, False)]  # node, left out
+        known: dict[tuple[int, str], int] = {}
         for x in self.elements[1:]:
-            path, skipped = places[x.parent]
+            node, skipped = places[x.parent]
             skipped = skipped or x.skip != SHOWN
             if x.tag in BLOCKS and not skipped:
-                self.children[path].append(x.label)
-                path = f"{path}/{x.label}"
-            places.append((path, skipped))
+                self.children[node].append(x.label)
+                above, node = node, known.setdefault((node, x.label), len(self.nodes))
+                if node == len(self.nodes):
+                    self.nodes.append((_digest(x.label, self.nodes[above][0]), above))
+            places.append((node, skipped))
         parts: list[str] = []
         for i, text in self.pieces:
             if text is not None:
@@ -132,13 +160,13 @@ class Page(HTMLParser):
                     parts.append(text)
             elif parts:
                 if block := " ".join("".join(parts).split()):
-                    self.blocks.append((places[i][0], self.elements[i].article, block))
+                    self.blocks.append((places[i][0], bool(self.elements[i].article), block))
                 parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
-            for at in range(len(self.open) - 1, -1, -1):
+            for at in range(len(self.open) - 1, -1, -1) if self.open_tags["p"] else ():
                 if self._tag(at) == "p":
                     self._close(at)
                     break
@@ -156,7 +184,8 @@ class Page(HTMLParser):
             return
         own = dict(attrs)
         names = f"{own.get('class') or ''} {own.get('id') or ''}".lower().split() if own else []
-        article = self.elements[self._top()].article
+        above, number = self.elements[self._top()], len(self.elements)
+        article = above.article
         role = (own.get("role") or "").lower()
         main = tag == "main" or role == "main"
         if tag in UNSEEN:
@@ -170,14 +199,17 @@ class Page(HTMLParser):
         else:
             skip = SHOWN
         label = f"{tag}.{'.'.join(sorted(names))}" if names else tag
-        self.elements.append(Element(tag, label, self._top(), article or main or tag == "article", skip, main))
-        self.open.append(len(self.elements) - 1)
+        inside = article or (number if main or tag == "article" else 0)
+        holder = number if tag in HOLDERS else above.holder
+        self.elements.append(Element(tag, label, self._top(), inside, above.main or main, holder, skip, above.doubtful or skip != SHOWN, main))
+        self.open.append(number)
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.open_tags[tag] else ():
             if self._tag(at) == tag:
                 self._close(at)
                 return
@@ -186,44 +218,37 @@ class Page(HTMLParser):
         self.pieces.append((self._top(), data))
 
 
-def article_blocks(page: Page) -> list[tuple[str, str]]:
-    """(path, text) of the article's blocks, or of the whole page's if it marks none."""
-    article = any(inside for _, inside, _ in page.blocks)
-    return [(path, text) for path, inside, text in page.blocks if inside == article]
-
-
-def branches_above(path: str) -> list[str]:
-    """A path and all paths above it, without the root."""
-    return [path[:i] for i, x in enumerate(path) if x == "/" and i] + [path] if path else []
-
-
-def branch_contents(blocks: list[tuple[str, str]]) -> dict[str, tuple[int, int]]:
-    """Digest and length of all text in each branch; the root is the empty path."""
-    texts = defaultdict(list)
-    for path, text in blocks:
-        for branch in ("", *branches_above(path)):
-            texts[branch].append(text)
-    return {branch: (_digest(own), sum(map(len, own))) for branch, own in texts.items()}
+def _digest(text: str, seed: int = 0) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), seed) >> 1
 
 
-def _digest(texts: list[str]) -> int:
-    return xxhash.xxh64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1
+def branch_contents(page: Page) -> tuple[list[int], list[int]]:
+    """For each node, a digest and the length of all text in its branch that no article marks."""
+    digests, sizes = [0] * len(page.nodes), [0] * len(page.nodes)
+    for node, marked, text in page.blocks:
+        if not marked:
+            digests[node] += _digest(text)
+            sizes[node] += len(text)
+    for node in range(len(page.nodes) - 1, 0, -1):
+        above = page.nodes[node][1]
+        digests[above] += digests[node]
+        sizes[above] += sizes[node]
+    return [digest & (2**63 - 1) for digest in digests], sizes
 
 
-def main_text(page: Page, frame: list[dict[str, str | int]] | None = None) -> str:
-    """The article's blocks without the branches whose content is that of the site's frame.
+def main_text(page: Page, frame: list[dict[str, int]] | None = None) -> str:
+    """The blocks of the main text, without branches whose content is that of the site's frame.
 
-    A branch with most of the text is kept, for it may be an article that the site holds in
-    several versions.
+    Nothing is cut from an article or main element.  A branch with most of the text is kept, for it
+    may be an article that the site holds in several versions.
     """
-    blocks = article_blocks(page)
-    if frame:
-        contents = branch_contents(blocks)
-        whole = contents.get("", (0, 0))[1]
+    cut = [False] * len(page.nodes)
+    if frame and not page.has_article:
+        digests, sizes = branch_contents(page)
         shared = {(x["path"], x["shared"]) for x in frame}
-        cut = {path for path, (digest, size) in contents.items() if (path, digest) in shared and 2 * size <= whole}
-        blocks = [(path, text) for path, text in blocks if cut.isdisjoint(branches_above(path))]
-    return "\n".join(text for _, text in blocks)
+        for node, (path, above) in enumerate(page.nodes):
+            cut[node] = cut[above] or ((path, digests[node]) in shared and 2 * sizes[node] <= sizes[0])
+    return "\n".join(text for node, marked, text in page.blocks if marked == page.has_article and not cut[node])
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,13 +260,13 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             page = Page(html.as_py())
-            blocks = article_blocks(page)
-            marked = any(inside for _, inside, _ in page.blocks)
-            texts = [text for _, text in blocks]
-            same = _digest([max(texts, key=len)] if marked else texts)
-            for path, (content, _) in ({"": (0, 0)} | branch_contents(blocks)).items():
-                rows.append((host, same, path, _digest(page.children.get(path, [])), content))
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+            texts = [text for _, marked, text in page.blocks if marked == page.has_article]
+            same = _digest(max(texts, key=len, default="") if page.has_article else "\n".join(texts))
+            digests, sizes = branch_contents(page)
+            for node, (path, _) in enumerate(page.nodes):
+                if not node or sizes[node]:
+                    rows.append((host, same, path, _digest("\n".join(page.children.get(node, []))), digests[node]))
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
         yield pa.RecordBatch.from_arrays(columns, ["host", "page", "path", "presentation", "content"])
 
@@ -260,12 +285,12 @@ def site_frames(pages: DataFrame) -> DataFrame:
     A path must be on at least half of a host's distinct pages, so a host has no more of them than
     about twice the elements of a page.
     """
-    nodes = pages.mapInArrow(_nodes, "host string, page long, path string, presentation long, content long")
+    nodes = pages.mapInArrow(_nodes, "host string, page long, path long, presentation long, content long")
     distinct = nodes.groupBy("host", "page", "path").agg(F.min("presentation").alias("presentation"), F.min("content").alias("content"))
     nodes = stored(distinct, "site_style")
     tree = _importance(nodes, "presentation").drop("shared").join(_importance(nodes, "content").drop("pages"), ["host", "path"])
-    sites = tree.where("path = ''").select("host", F.col("pages").alias("site_pages"))
-    same = tree.where((F.col("path") != "") & (F.greatest("presentation", "content") < FRAME_IMPORTANCE))
+    sites = tree.where("path = 0").select("host", F.col("pages").alias("site_pages"))
+    same = tree.where((F.col("path") != 0) & (F.greatest("presentation", "content") < FRAME_IMPORTANCE))
     common = same.join(sites, "host").where("2 * pages >= site_pages")
     return common.groupBy("host").agg(F.collect_list(F.struct("path", "shared")).alias("frame"))
 
@@ -285,5 +310,5 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"))
     joined = rows.join(frames, "host", "left")
-    kept = [F.col("page")[name].alias(name) for name in pages.columns if name != "main_text"]
+    kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() != "main_text"]
     return joined.select(*kept, extract(F.col("page")[html], F.col("frame")).alias("main_text"))
