@@ -1,13 +1,16 @@
 """Removal of benchmark text from training documents.
 
-Each batch of training documents is a shard with its own suffix array over words.  Every window of
-every benchmark item is looked up in it by binary search, and adjacent hits are joined into the
-longest verbatim matches.
+Each batch of training documents is a shard with its own suffix array over words.  Every distinct
+window of the benchmark items is looked up in it by binary search, and adjacent hits are joined into
+the longest verbatim matches.  Only then are the windows traced to the items that hold them, so text
+that many items share costs no more than any other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,28 +39,61 @@ def _keys(ids: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
 
 
 class TestWindows:
-    """All windows of a block of benchmark items, ready to be searched for."""
+    """All distinct windows of a block of benchmark items, and the places where the items have them.
+
+    Places are positions in all items' words, one item after the other with a gap between them.
+    """
 
     __test__ = False
 
     def __init__(self, items: list[tuple[object, str | None]], width: int):
         self.width, self.words, self.items = width, {}, [item for item, _ in items]
-        ids, item, offset, size = [], [], [], []
-        for number, (_, text) in enumerate(items):
+        ids, place, size, starts, end = [], [], [], [], 0
+        for _, text in items:
             words = [self.words.setdefault(word, len(self.words) + 1) for word in words_of(text)]
             own = min(width, len(words))
             for at in range(len(words) - own + 1 if words else 0):
                 ids.append(words[at : at + own] + [0] * (width - own))
-                item.append(number)
-                offset.append(at)
+                place.append(end + at)
                 size.append(own)
-        self.item, self.offset, self.size = (np.array(x, np.int64) for x in (item, offset, size))
-        windows = np.array(ids, np.int64).reshape(-1, width)
-        past = np.where(np.arange(width) < self.size[:, None], windows, 0xFFFFFFFF)
-        self.low, self.high = (_keys(x.ravel(), np.arange(len(x)) * width, width) for x in (windows, past))
-
-    def search(self, documents: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-        """Longest matches as (document, item, start in the item, start in the document, length)."""
+            starts.append(end)
+            end += len(words) + 1
+        self.starts, windows = np.array(starts, np.int64), np.array(ids, np.int64).reshape(-1, width)
+        low = _keys(windows.ravel(), np.arange(len(windows)) * width, width)
+        self.low, first, window = np.unique(low, return_index=True, return_inverse=True)
+        order = np.argsort(window, kind="stable")
+        self.places = np.array(place, np.int64)[order]
+        self.bounds = np.searchsorted(window[order], np.arange(len(first) + 1)).tolist()
+        self.size = np.array(size, np.int64)[first]
+        past = np.where(np.arange(width) < self.size[:, None], windows[first], 0xFFFFFFFF)
+        self.high = _keys(past.ravel(), np.arange(len(past)) * width, width)
+
+    def _places_of(self, window: int) -> np.ndarray:
+        return self.places[self.bounds[window] : self.bounds[window + 1]]
+
+    def _longest(self, place: np.ndarray, window: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Longest matches as (place in the documents, length, place in the items), from hits in order.
+
+        A match goes on while some item has all of its windows in a row.
+        """
+        sizes, begin, last, items = self.size[window].tolist(), 0, -2, self.places[:0]
+        for at, own, size in zip(place.tolist(), window.tolist(), sizes, strict=True):
+            new = self._places_of(own)
+            if size < self.width:  # a whole item
+                yield at, size, int(new[0])
+                continue
+            longer = new[np.isin(new, items + 1, assume_unique=True)] if at == last + 1 else new[:0]
+            if not len(longer):
+                if len(items):
+                    yield begin, last + self.width - begin, int(items[0]) - (last - begin)
+                begin, longer = at, new
+            last, items = at, longer
+        if len(items):
+            yield begin, last + self.width - begin, int(items[0]) - (last - begin)
+
+    def search(self, documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Two tables: (document, item, start in the item, start in the document, length) of the longest
+        matches, with one item for each, and (document, item) of all items with windows in a document."""
         sizes = np.fromiter(map(len, documents), np.int64, len(documents))
         starts = np.cumsum(np.r_[0, sizes + 1])[:-1]
         ids = np.zeros(int(sizes.sum()) + len(sizes) + self.width, np.int64)
@@ -73,37 +109,40 @@ class TestWindows:
         order = np.argsort(keys, kind="stable")
         suffixes, keys = suffixes[order], keys[order]
         first, last = np.searchsorted(keys, self.low, "left"), np.searchsorted(keys, self.high, "right")
-        found = np.repeat(np.arange(len(first)), last - first)
-        rank = np.arange(len(found)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
-        place = suffixes[first[found] + rank]
-        # Windows that follow each other in both texts are one match.
-        item, offset, size = self.item[found], self.offset[found], self.size[found]
-        order = np.lexsort((place, place - offset, item))
-        place, item, offset, size = (x[order] for x in (place, item, offset, size))
-        new = np.ones(len(place), bool)
-        new[1:] = (item[1:] != item[:-1]) | (np.diff(place) != 1) | (np.diff(offset) != 1)
-        head = np.flatnonzero(new)
-        tail = np.r_[head[1:], len(place)][: len(head)] - 1
-        document = np.searchsorted(starts, place[head], "right") - 1
-        return document, item[head], offset[head], place[head] - starts[document], place[tail] - place[head] + size[tail]
+        window = np.repeat(np.arange(len(first)), last - first)
+        rank = np.arange(len(window)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
+        place = suffixes[first[window] + rank]
+        order = np.argsort(place, kind="stable")
+        place, window = place[order], window[order]
+
+        matches = np.array(list(self._longest(place, window)), np.int64).reshape(-1, 3)
+        document = np.searchsorted(starts, matches[:, 0], "right") - 1
+        item = np.searchsorted(self.starts, matches[:, 2], "right") - 1
+        table = np.column_stack([document, item, matches[:, 2] - self.starts[item], matches[:, 0] - starts[document], matches[:, 1]])
+        held = np.unique(np.column_stack([np.searchsorted(starts, place, "right") - 1, window]), axis=0)
+        at, holders = np.flatnonzero(np.diff(held[:, 0], prepend=-1)).tolist() + [len(held)], [np.zeros((0, 2), np.int64)]
+        for a, b in pairwise(at):
+            items = np.unique(np.searchsorted(self.starts, np.concatenate([self._places_of(x) for x in held[a:b, 1].tolist()]), "right") - 1)
+            holders.append(np.column_stack([np.full(len(items), held[a, 0]), items]))
+        return table[np.lexsort((table[:, 3], document))], np.concatenate(holders)
 
 
 def _matcher(items: list[tuple[object, str | None]], id_type: DataType, width: int):
     """Column function from a text to its number of words and its matches with these items."""
     windows, ids = TestWindows(items, width), to_arrow_type(id_type)
     fields = [pa.field("item_id", ids), *[pa.field(name, pa.int32()) for name in ("item_start", "start", "length")]]
-    kind = f"struct<n_words:int,matches:{MATCHES.format(id_type.simpleString())}>"
+    name = id_type.simpleString()
+    ids_of = lambda numbers: pa.array([windows.items[i] for i in numbers.tolist()], ids)
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf(f"struct<n_words:int,matches:{MATCHES.format(name)},items:array<{name}>>")
     def match(texts: pa.Array) -> pa.Array:
         documents = [words_of(text.as_py()) for text in texts]
-        document, item, *numbers = windows.search(documents)
-        order = np.lexsort((numbers[1], document))
-        columns = [pa.array([windows.items[i] for i in item[order].tolist()], ids)]
-        columns += [pa.array(x[order], pa.int32()) for x in numbers]
-        bounds = pa.array(np.searchsorted(document[order], np.arange(len(documents) + 1)), pa.int32())
-        rows = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, fields=fields))
-        return pa.StructArray.from_arrays([pa.array(map(len, documents), pa.int32()), rows], ["n_words", "matches"])
+        matches, holders = windows.search(documents)
+        bounds = lambda table: pa.array(np.searchsorted(table[:, 0], np.arange(len(documents) + 1)), pa.int32())
+        columns = [ids_of(matches[:, 1]), *[pa.array(x, pa.int32()) for x in matches[:, 2:].T]]
+        rows = pa.ListArray.from_arrays(bounds(matches), pa.StructArray.from_arrays(columns, fields=fields))
+        found = pa.ListArray.from_arrays(bounds(holders), ids_of(holders[:, 1]))
+        return pa.StructArray.from_arrays([pa.array(map(len, documents), pa.int32()), rows, found], ["n_words", "matches", "items"])
 
     return match
 
@@ -133,8 +172,9 @@ def benchmark_matches(
 ) -> DataFrame:
     """``documents`` with ``benchmark``, a struct of what they share with benchmark items.
 
-    Its fields are ``n_words``, ``n_hit`` (words inside any occurrence of a window) and
-    ``matches``: longest runs of equal words as (item_id, item_start, start, length).  A window is
+    Its fields are ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``matches`` (longest
+    runs of equal words as (item_id, item_start, start, length), with one item for each) and ``items``
+    (the ids of all items with windows in the document, without repeats).  A window is
     ``window_words`` words of an item; an item with fewer is one window.  Null and empty texts have
     no words, on either side.  An existing ``benchmark`` column is replaced.
 
@@ -150,11 +190,13 @@ def benchmark_matches(
         new = match(F.col(text))
         if block:
             documents = stored(documents, "decontamination")
-            earlier = F.col(found)["matches"]
-            new = let(new, lambda x: F.struct(x["n_words"].alias("n_words"), F.concat(earlier, x["matches"]).alias("matches")))
+            earlier = F.col(found)
+            joined = lambda x: [F.concat(earlier[name], x[name]).alias(name) for name in ("matches", "items")]
+            new = let(new, lambda x: F.struct(x["n_words"].alias("n_words"), *joined(x)))
         documents = documents.withColumn(found, new)
     m = F.col(found)
-    shared = F.struct(m["n_words"].cast("long").alias("n_words"), _covered(m["matches"]).alias("n_hit"), m["matches"].alias("matches"))
+    hits, ids = _covered(m["matches"]), F.array_distinct(m["items"])
+    shared = F.struct(m["n_words"].cast("long").alias("n_words"), hits.alias("n_hit"), m["matches"].alias("matches"), ids.alias("items"))
     return documents.withColumn("benchmark", shared).drop(found)
 
 

@@ -214,7 +214,8 @@ def pack_documents(
     A document is its token ids and ``end_id``; longer ones are cut every ``length`` tokens.
     Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``,
     ``offset`` and, on request, ``ids``.  Null and empty texts are packed as ``end_id`` alone, and
-    repeated rows each get their pieces.  The tokenizer file must be readable by the driver; it
+    repeated rows each get their pieces.  The same documents are packed alike in whatever order they
+    come.  The tokenizer file must be readable by the driver; it
     must separate words at white space and mark their last token with ``</w>``.
     """
     tokenizer = Path(tokenizer_file).read_text()
@@ -222,6 +223,8 @@ def pack_documents(
     id_type = rows.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     pieces = rows.mapInArrow(_pieces(tokenizer, length, end_id, with_ids), columns)
-    dealt = pieces.withColumn("dealt", F.rand(seed)).repartition("dealt").drop("dealt")
+    # A repeated task must get the same groups, so the order depends on the pieces alone.
+    key = F.xxhash64(F.lit(seed), "doc_id", "start", "ids_crc32")
+    dealt = pieces.withColumn("dealt", key).repartition("dealt").sortWithinPartitions("dealt", "doc_id", "start", "ids_crc32").drop("dealt")
     packed = dealt.mapInArrow(_packed(length), columns + ", sequence_id long, offset long")
     return packed.withColumnRenamed("doc_id", doc_id)

@@ -100,7 +100,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.benchmark_matches(texts(spark, tables_dir), benchmark)
     matches = F.col("benchmark.matches")
-    items = F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item_id"].cast("string"))))
+    items = F.array_sort(F.transform("benchmark.items", lambda item: item.cast("string")))
     longest = F.coalesce(F.array_max(F.transform(matches, lambda m: m["length"])), F.lit(0))
     return found.select(
         "doc_id",
@@ -119,11 +119,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, kind = run_folder(spark, "warc"), pages.schema["page_id"].dataType
     warc.write_warc(pages, folder)
     return warc.read_warc(spark, folder, payloads=False).select(
-        F.col("record_id").cast(kind).alias("page_id"),
+        F.col("record_id").try_cast(kind).alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        F.col("refers_to").cast(kind).alias("refers_to"),
+        F.col("refers_to").try_cast(kind).alias("refers_to"),
     )
 
 

@@ -2,7 +2,7 @@
 
 Three kinds of span are secrets on their own: assignments to password-like names, access key
 identifiers and long hexadecimal runs.  Weaker parts (an account identifier, a random-looking
-value, a service endpoint) say little alone, and are reported only when a complementary part
+value, a service endpoint, the user and password in an address) say little alone, and are reported only when a complementary part
 lies within the same scope, which is found by joining the parts' widened intervals.  An access
 key identifier is such a part for the value next to it, too.
 
@@ -59,10 +59,20 @@ VALUE = Kind(
     r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9+/_=-])",
     r"[A-Za-z0-9+/_-]{32}",
 )
-ENDPOINT = Kind("endpoint", r"\b[a-z][a-z0-9+]{1,9}://[A-Za-z0-9.-]+(?::[0-9]+)?", "://")
-WEAK_KINDS = (IDENTIFIER, VALUE, ENDPOINT)
-# An identifier needs a value; a value needs an identifier of either kind or an endpoint; an endpoint a value.
-COMPLEMENTS = {"identifier": ("value",), "value": ("identifier", "endpoint", "access"), "endpoint": ("value",)}
+# What may stand for a user or password in an address.
+_PART = r"""[^\s:/@"'<>]"""
+ENDPOINT = Kind("endpoint", rf"\b[a-z][a-z0-9+]{{1,9}}://(?:(?:{_PART}|:)*+@)?[A-Za-z0-9.-]+(?::[0-9]+)?", "://")
+LOGIN = Kind("login", rf"(?<=://){_PART}++(?=:(?:{_PART}|:)++@)", "://[^\\s/@]*:[^\\s/@]*@")
+PASSWORD = Kind("password", rf"(?<=://{_PART}{{0,200}}:)(?:{_PART}|:)++(?=@)", LOGIN.hint)
+WEAK_KINDS = (IDENTIFIER, VALUE, ENDPOINT, LOGIN, PASSWORD)
+# A part is reported if one of the parts named here is near.
+COMPLEMENTS = {
+    "identifier": ("value",),
+    "value": ("identifier", "endpoint", "access"),
+    "endpoint": ("value", "password"),
+    "login": ("password",),
+    "password": ("endpoint",),
+}
 PARTNER_KINDS = (*WEAK_KINDS, ACCESS)
 
 SCOPE_CHARS = 200

@@ -55,8 +55,10 @@ def write_warc(pages: DataFrame, folder: str, page_id: str = "page_id", url: str
     only when it is complete, and a repeated task replaces what its first attempt wrote.
     """
     rows = pages.select(F.col(page_id).alias("id"), F.coalesce(F.col(url), F.lit("")).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    rows = rows.withColumn("digest", F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha2("html", 256)))
-    copied = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Small pages are no copies; their keys meet no digest and spread them evenly over the tasks.
+    small = F.octet_length("html") < REVISIT_BYTES
+    rows = rows.withColumn("digest", F.when(small, F.xxhash64("id", "url", "html").cast("string")).otherwise(F.sha2("html", 256)))
+    copied = rows.where(~small).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     told = rows.join(copied.drop("n"), "digest", "left")
     refers_to = F.when(F.col("first") != F.col("id"), F.col("first")).cast("string")
 
@@ -86,7 +88,7 @@ def _starts(data: bytes, begin: int, end: int) -> Iterator[int]:
 
 def _is_record(data: bytes) -> bool:
     try:
-        return zlib.decompressobj(31).decompress(data, 8).startswith(b"WARC/1.")
+        return zlib.decompressobj(31).decompress(data, 8).startswith(b"WARC/")
     except zlib.error:
         return False
 
@@ -135,21 +137,37 @@ class Members:
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes, bytes]:
-    """WARC fields, HTTP header and payload of a record."""
+    """WARC fields (names in lower case), HTTP header and payload of a record.
+
+    Records without an HTTP message, such as ``warcinfo``, have an empty header and their whole block
+    as payload.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    return fields, http, payload
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    size = fields.get("content-length", "")
+    block = rest[: int(size)] if size.isdecimal() else rest.removesuffix(b"\r\n\r\n")
+    if fields.get("content-type", "").lower().startswith("application/http") or block.startswith(b"HTTP/"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        return fields, http, payload
+    return fields, b"", block
 
 
 def _described(record: bytes) -> tuple:
     fields, http, payload = parse_record(record)
-    name = lambda field: fields[field][len("<urn:page:") : -1] if field in fields else None
-    revisit = fields["WARC-Type"] == "revisit"
-    size = int(re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)[1]) if revisit else len(payload)
-    digest = fields["WARC-Payload-Digest"].partition(":")[2] if revisit else hashlib.sha256(payload).hexdigest()
-    content = None if revisit else payload
-    return name("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], name("WARC-Refers-To"), size, digest, content
+
+    def name(field: str) -> str | None:
+        value = fields.get(field)
+        return value if value is None else value.removeprefix("<").removesuffix(">").removeprefix("urn:page:")
+
+    kind = fields.get("warc-type", "").lower() or None
+    if kind == "revisit":
+        told = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", http)
+        size, digest = int(told[1]) if told else None, fields.get("warc-payload-digest")
+        digest, content = digest and digest.removeprefix("sha256:"), None
+    else:
+        size, digest, content = len(payload), hashlib.sha256(payload).hexdigest(), payload
+    return name("warc-record-id"), name("warc-target-uri"), kind, name("warc-refers-to"), size, digest, content
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, payloads: bool = True) -> DataFrame:
@@ -157,7 +175,9 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES,
 
     Columns: ``record_id``, ``target_uri``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` and, on request, ``payload``, which is null for revisits.  Size and digest
-    are those of the full payload.  An empty folder gives no rows.
+    are those of the full payload; a revisit has them from its header, where another digest than
+    SHA-256 keeps its name, as in ``sha1:...``.  Records of any type are read, also from archives that
+    others wrote, and what a record does not tell is null.  An empty folder gives no rows.
     """
     store, root = fs.FileSystem.from_uri(folder)
     files = [x for x in store.get_file_info(fs.FileSelector(root, allow_not_found=True)) if x.path.endswith(".warc.gz")]
