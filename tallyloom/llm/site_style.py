@@ -13,7 +13,7 @@ hold there.  Copies of a page count once.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -84,7 +84,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("", "", 0, 0, False, 0, SHOWN, False)]
         self.open: list[int] = []
-        self.open_tags: Counter[str] = Counter()
+        self.open_tags: dict[str, int] = defaultdict(int)
         self.pieces: list[tuple[int, str | None]] = []  # element and text, or None where a block ends
         self.blocks: list[tuple[int, bool, str]] = []
         self.nodes: list[tuple[int, int]] = [(0, 0)]
@@ -106,9 +106,13 @@ class Page(HTMLParser):
             self.pieces.append((self._top(), None))
 
     def _close(self, at: int) -> None:
-        if any(self.elements[i].tag in BLOCKS for i in self.open[at:]):
+        ends_block = False
+        for i in self.open[at:]:
+            tag = self.elements[i].tag
+            self.open_tags[tag] -= 1
+            ends_block = ends_block or tag in BLOCKS
+        if ends_block:
             self._end_block()
-        self.open_tags.subtract(self.elements[i].tag for i in self.open[at:])
         del self.open[at:]
 
     def _settle(self) -> bool:
