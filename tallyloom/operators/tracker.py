@@ -5,13 +5,14 @@ Messages repeat an issue or comment each time it changes, so every item is one v
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import json as J
 from tallyloom.functions.text import name_core, utf8_text
 from tallyloom.functions.wire import parse_key
 from tallyloom.operators.envelope import require_valid_keys
+from tallyloom.operators.updates import utc_date
 from tallyloom.sources.topics import LINEAGE
 
 ISSUE, COMMENT = "issue", "comment"
@@ -74,6 +75,62 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*IDENTITY).agg(last).select(*IDENTITY, *[F.col("last")[name].alias(name) for name in rest])
 
 
+def versions_by_time(versions: DataFrame) -> DataFrame:
+    """Of the versions of an issue or comment with one timestamp, the last one."""
+    rest = [*CONTENT, *VERSION[1:]]
+    last = F.max_by(F.struct(*rest), F.struct(*VERSION[1:])).alias("last")
+    grouped = versions.groupBy(*IDENTITY, "updated_at").agg(last)
+    return grouped.select(*IDENTITY, "updated_at", *[F.col("last")[name].alias(name) for name in rest])
+
+
+def _neighbour(rows: DataFrame, value: Column, name: str, later: bool) -> DataFrame:
+    """``rows`` with ``value`` of the next row of the same issue or comment before (or after) each in time.
+
+    Rows are compared day by day, and then the days of an issue, so an issue with very many versions
+    is the work of many tasks.
+    """
+    step = F.lead if later else F.lag
+    pick, edge = (F.min_by, "first") if later else (F.max_by, "last")
+    inside = Window.partitionBy(*IDENTITY, "day").orderBy("valid_from")
+    # A struct tells a value that is null from none at all.
+    rows = rows.withColumn("own", F.struct(value.alias("value"))).withColumn("near", step("own").over(inside))
+    days = rows.groupBy(*IDENTITY, "day").agg(pick("own", "valid_from").alias(edge))
+    across = days.select(*IDENTITY, "day", step(edge).over(Window.partitionBy(*IDENTITY).orderBy("day")).alias("far"))
+    return rows.join(across, [*IDENTITY, "day"]).withColumn(name, F.coalesce("near", "far")).drop("own", "near", "far")
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Each issue and comment with every content it had, and from when to when.
+
+    ``versions`` has one version per issue or comment and time.  One that changes nothing opens no
+    period, and the last period has no end.
+    """
+    rows = versions.select(*IDENTITY, *CONTENT, F.col("updated_at").alias("valid_from"), utc_date(F.col("updated_at")).alias("day"))
+    content = F.struct(*CONTENT)
+    known = _neighbour(rows, content, "before", later=False)
+    changed = known.where(F.col("before").isNull() | ~F.col("before")["value"].eqNullSafe(content)).drop("before")
+    ended = _neighbour(changed, F.col("valid_from"), "after", later=True)
+    return ended.select(*IDENTITY, *CONTENT, "valid_from", F.col("after")["value"].alias("valid_to"))
+
+
+def open_issues_by_day(history: DataFrame) -> DataFrame:
+    """(day, open, opened, closed, reopened) from :func:`version_history`, by the state at the end of each UTC day."""
+    closed = F.coalesce(F.lower("state") == "closed", F.lit(False))
+    issues = history.where(F.col("kind") == ISSUE).select("id", "valid_from", utc_date(F.col("valid_from")).alias("day"), closed.alias("closed"))
+    ends = issues.groupBy("id", "day").agg(F.max_by("closed", "valid_from").alias("closed"))
+    before = F.lag("closed").over(Window.partitionBy("id").orderBy("day"))
+    moves = ends.select("day", "closed", before.alias("before")).groupBy("day").agg(
+        F.count_if(F.col("before").isNull() & ~F.col("closed")).alias("opened"),
+        F.count_if(~F.col("before") & F.col("closed")).alias("closed"),
+        F.count_if(F.col("before") & ~F.col("closed")).alias("reopened"),
+    )
+    # One row per day from here on.
+    days = moves.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    filled = days.join(moves, "day", "left").fillna(0)
+    change = F.col("opened") + F.col("reopened") - F.col("closed")
+    return filled.select("day", F.sum(change).over(Window.orderBy("day")).alias("open"), "opened", "closed", "reopened")
+
+
 def person(name: Column) -> Column:
     """A whole name in the form in which people are compared: lower case, no outer white space, ``''`` for none."""
     return F.coalesce(F.regexp_replace(name_core(name), r"\A\s+", ""), F.lit(""))

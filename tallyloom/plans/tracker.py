@@ -38,6 +38,12 @@ def first_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracker.first_responses(current_versions(spark, tables_dir))
 
 
+def open_issues_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: open issues, and how many were opened, closed and reopened."""
+    versions = tracker.versions_by_time(tracker.tracker_versions(feeds_for_parsing(spark, tables_dir)))
+    return tracker.open_issues_by_day(tracker.version_history(versions.where(F.col("kind") == tracker.ISSUE)))
+
+
 def trending_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The words that rose most in each week, each stored record counted once."""
     raw = feeds_for_parsing(spark, tables_dir)

@@ -325,22 +325,28 @@ def tracker_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTab
     return KeyedTable(spark, path, tracker.VERSION_SCHEMA, tracker.IDENTITY, tracker.latest_versions, buckets)
 
 
+def history_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    """The stored table of all versions of issues and comments at ``path``.
+
+    Versions that change nothing are kept too, since a late one may yet come between them.
+    """
+    return KeyedTable(spark, path, tracker.VERSION_SCHEMA, [*tracker.IDENTITY, "updated_at"], tracker.versions_by_time, buckets)
+
+
 def start_tracker_table(
     messages: DataFrame,
+    table: KeyedTable,
     *,
     checkpoint: str,
-    path: str,
-    buckets: int = 64,
     query_name: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Continuously merge the latest version of every issue and comment into a stored table.
+    """Continuously merge issues and comments into a table of :func:`tracker_table` or :func:`history_table`.
 
-    Read it with ``tracker_table(spark, path).read()``.  A late older version changes nothing, and a
-    batch repeated after a failure is merged once.  A new checkpoint needs a new table.
+    A late older version takes the place that its time gives it, and a batch repeated after a failure
+    is merged once.  A new checkpoint needs a new table.
     """
     prepare_session(messages.sparkSession)
-    table = tracker_table(messages.sparkSession, path, buckets)
     stream = tracker.tracker_versions(messages).writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id) and None)
     if query_name:
         stream = stream.queryName(query_name)

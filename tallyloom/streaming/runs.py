@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.tracker import CONTENT, IDENTITY
+from tallyloom.operators.tracker import CONTENT, IDENTITY, version_history
 from tallyloom.plans.tables import FEED_TABLES
 from tallyloom.sources.topics import SPREAD_SETTING, read_topic_stream
 from tallyloom.streaming import jobs
+from tallyloom.streaming.keyed_table import KeyedTable
 from tallyloom.streaming.sinks import run_folder
 from tallyloom.streaming.update_log import current_totals
 
@@ -130,11 +131,19 @@ def land_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/records").select(*jobs.LANDED_COLUMNS)
 
 
+def _merge_tracker(spark: SparkSession, tables_dir: str, table: KeyedTable, files_per_batch: int | None) -> DataFrame:
+    stream = feed_stream(spark, tables_dir, files_per_batch)
+    wait(jobs.start_tracker_table(stream, table, checkpoint=f"{run_folder(spark, 'tracker')}/checkpoint", trigger=UNTIL_DONE))
+    return table.read()
+
+
 def current_issues_and_comments(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The latest version of every issue and comment, from a table merged batch by batch."""
-    folder = run_folder(spark, "tracker")
-    query = jobs.start_tracker_table(
-        feed_stream(spark, tables_dir, files_per_batch), checkpoint=f"{folder}/checkpoint", path=f"{folder}/table", trigger=UNTIL_DONE,
-    )
-    wait(query)
-    return jobs.tracker_table(spark, f"{folder}/table").read().select(*IDENTITY, *CONTENT, "updated_at")
+    table = jobs.tracker_table(spark, run_folder(spark, "current_issues"))
+    return _merge_tracker(spark, tables_dir, table, files_per_batch).select(*IDENTITY, *CONTENT, "updated_at")
+
+
+def issue_history(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every content that each issue and comment had and when, from a table merged batch by batch."""
+    table = jobs.history_table(spark, run_folder(spark, "issue_history"))
+    return version_history(_merge_tracker(spark, tables_dir, table, files_per_batch))

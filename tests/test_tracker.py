@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
-from tallyloom.operators import search, trends
+from tallyloom.operators import search, tracker, trends
 from tallyloom.plans import tracker as plans
 from tallyloom.sources.topics import RECORD_SCHEMA, read_topic_stream
 from tallyloom.streaming import jobs, keyed_table, runs
@@ -68,7 +68,7 @@ def test_table_survives_restarts_late_versions_and_repeated_batches(spark, tmp_p
     def deliver(step, messages):
         spark.createDataFrame(messages, RECORD_SCHEMA).coalesce(1).write.parquet(f"{incoming}/step={step}")
         stream = read_topic_stream(spark, incoming)
-        runs.wait(jobs.start_tracker_table(stream, checkpoint=f"{tmp_path}/checkpoint", path=table, buckets=4, trigger=runs.UNTIL_DONE))
+        runs.wait(jobs.start_tracker_table(stream, jobs.tracker_table(spark, table, 4), checkpoint=f"{tmp_path}/checkpoint", trigger=runs.UNTIL_DONE))
         return {(row.kind, row.id): row.title or row.text for row in jobs.tracker_table(spark, table).read().collect()}
 
     comment = '{"records":[[{"Comment Id":9,"Comment Body":"me too","Commenter":"Bo"}]]}'
@@ -237,3 +237,59 @@ def test_first_responses(spark, tables):
             expected[number] = (opened, at, who, None if at is None else at - opened)
     got = plans.first_responses(spark, tables).select("issue", F.unix_seconds("opened_at"), F.unix_seconds("answered_at"), "responder", "wait_seconds").collect()
     assert {row[0]: tuple(row)[1:] for row in got} == expected and len(got) == len(expected)
+
+
+def expected_history(folder) -> dict[tuple, list[tuple]]:
+    """(kind, id) to its periods (content, from, to), in order."""
+    versions = defaultdict(dict)
+    for record in feed_rows(folder):
+        for identity, place, content in model.item_versions(record):
+            versions[identity][place] = content
+    history = {}
+    for identity, own in versions.items():
+        by_time = {micros(place[0]): own[place] for place in sorted(own)}
+        periods = []
+        for at, content in by_time.items():
+            if not periods or periods[-1][0] != content:
+                periods.append((content, at))
+        history[identity] = [(content, at, end) for (content, at), end in zip(periods, [at for _, at in periods[1:]] + [None], strict=True)]
+    return history
+
+
+def history_rows(df) -> dict[tuple, list[tuple]]:
+    found = defaultdict(list)
+    for row in df.select(*COLUMNS[:-1], F.unix_micros("valid_from").alias("a"), F.unix_micros("valid_to").alias("b")).orderBy("a").collect():
+        found[row[:2]].append((tuple(row[2:-2]), row.a, row.b))
+    return found
+
+
+def test_issue_history(spark, tables):
+    expected = expected_history(tables)
+    assert history_rows(runs.issue_history(spark, tables)) == expected
+    assert history_rows(runs.issue_history(spark, tables, files_per_batch=1)) == expected
+
+
+def test_late_versions_fit_into_the_history(spark, tmp_path):
+    incoming, table = f"{tmp_path}/incoming", jobs.history_table(spark, f"{tmp_path}/table", 4)
+    steps = [[(0, 5, "A"), (1, 9, "A"), (2, 50, None)], [(3, 7, "B")], [(4, 9, "C"), (5, 3, "A"), (0, 5, "A")]]
+    for step, messages in enumerate(steps):
+        rows = [issue_message(offset, minute, title) if title else message(offset, minute, '{"records":[[{"Issue Number":1}]]}') for offset, minute, title in messages]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{incoming}/step={step}")
+        runs.wait(jobs.start_tracker_table(read_topic_stream(spark, incoming), table, checkpoint=f"{tmp_path}/checkpoint", trigger=runs.UNTIL_DONE))
+    history = tracker.version_history(table.read()).orderBy("valid_from").collect()
+    assert [(row.title, row.valid_from.minute, row.valid_to and row.valid_to.minute) for row in history] == [("A", 3, 7), ("B", 7, 9), ("C", 9, 50), (None, 50, None)]
+
+
+def test_open_issues_by_day(spark, tables):
+    ends = defaultdict(dict)
+    for (kind, number), periods in expected_history(tables).items():
+        for content, at, _ in periods if kind == "issue" else ():
+            ends[number][at // 86_400_000_000] = (content[4] or "").lower() == "closed"
+    expected = []
+    for day in range(min(map(min, ends.values())), max(map(max, ends.values())) + 1):
+        state = lambda own, last: next((own[d] for d in sorted(own, reverse=True) if d <= last), None)
+        pairs = Counter((state(own, day - 1), state(own, day)) for own in ends.values())
+        count = lambda *wanted: sum(n for pair, n in pairs.items() if pair in wanted)
+        expected.append((day, sum(n for (_, now), n in pairs.items() if now is False), count((None, False)), count((False, True)), count((True, False))))
+    rows = plans.open_issues_by_day(spark, tables).orderBy("day").select(F.unix_date("day"), "open", "opened", "closed", "reopened").collect()
+    assert [tuple(row) for row in rows] == expected
