@@ -234,3 +234,10 @@ def test_labels_from_which_nothing_can_be_learned(spark):
         assert len({r.toxicity for r in rows}) == 1 and all(0 <= r.toxicity <= 1 and r.is_toxic == toxic for r in rows)
     few = toxicity.fit_toxicity(documents, spark.createDataFrame([(0, 1), (4, 0)], "doc_id long, toxic int"))
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(documents, few).collect())
+
+
+def test_every_labelled_text_takes_part_in_the_fit(spark):
+    documents = spark.range(9000).selectExpr("id as doc_id", "concat('text ', id % 50) as text", "'en' as lang")
+    labels = spark.range(9000).selectExpr("id as doc_id", "int(id % 5 = 0) as toxic")
+    rest = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).count()
+    assert toxicity.fit_toxicity(documents, labels).texts == 9000 - rest
