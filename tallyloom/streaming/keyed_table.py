@@ -73,7 +73,9 @@ class KeyedTable:
         try:
             touched = sorted(row.bucket for row in new.select(bucket.alias("bucket")).distinct().collect())
             if touched:
-                merged = self.keep(self._read(slots, touched).unionByName(new)).withColumn("bucket", bucket)
+                # Rows that meet no stored ones are reduced already.
+                stored = any(slots[i] != NO_SLOT for i in touched)
+                merged = (self.keep(self._read(slots, touched).unionByName(new)) if stored else new).withColumn("bucket", bucket)
                 slots = [1 - max(slot, 0) if i in touched else slot for i, slot in enumerate(slots)]
                 slot = F.get(F.array(*[F.lit(x) for x in slots]), F.col("bucket"))
                 write_batch(merged.withColumn("slot", slot).hint("rebalance", "bucket"), None, f"{self.path}/rows", ["bucket", "slot"])

@@ -293,3 +293,17 @@ def test_open_issues_by_day(spark, tables):
         expected.append((day, sum(n for (_, now), n in pairs.items() if now is False), count((None, False)), count((False, True)), count((True, False))))
     rows = plans.open_issues_by_day(spark, tables).orderBy("day").select(F.unix_date("day"), "open", "opened", "closed", "reopened").collect()
     assert [tuple(row) for row in rows] == expected
+
+
+def test_a_first_batch_is_reduced_once(spark, tmp_path):
+    calls = []
+
+    def keep(rows):
+        calls.append(rows)
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = keyed_table.KeyedTable(spark, str(tmp_path / "table"), "k BIGINT, v BIGINT", ["k"], keep, buckets=2)
+    table.merge(spark.createDataFrame([(1, 1), (1, 3), (2, 2)], "k long, v long"), 0)
+    assert len(calls) == 1 and sorted(map(tuple, table.read().collect())) == [(1, 3), (2, 2)]
+    table.merge(spark.createDataFrame([(1, 2), (2, 5)], "k long, v long"), 1)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 3), (2, 5)]
