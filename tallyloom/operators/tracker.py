@@ -99,16 +99,24 @@ def _neighbour(rows: DataFrame, value: Column, name: str, later: bool) -> DataFr
     return rows.join(across, [*IDENTITY, "day"]).withColumn(name, F.coalesce("near", "far")).drop("own", "near", "far")
 
 
+def _digest(columns: list[str]) -> Column:
+    """SHA-256 of the values of these columns; nulls and where each value ends count, too."""
+    texts = [F.col(name).cast("string") for name in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def version_history(versions: DataFrame) -> DataFrame:
     """Each issue and comment with every content it had, and from when to when.
 
     ``versions`` has one version per issue or comment and time.  One that changes nothing opens no
-    period, and the last period has no end.
+    period, and the last period has no end.  Contents are compared by their digests, so that whole
+    texts are not sent from day to day.
     """
     rows = versions.select(*IDENTITY, *CONTENT, F.col("updated_at").alias("valid_from"), utc_date(F.col("updated_at")).alias("day"))
-    content = F.struct(*CONTENT)
+    content = _digest(CONTENT)
     known = _neighbour(rows, content, "before", later=False)
-    changed = known.where(F.col("before").isNull() | ~F.col("before")["value"].eqNullSafe(content)).drop("before")
+    changed = known.where(F.col("before").isNull() | (F.col("before")["value"] != content)).drop("before")
     ended = _neighbour(changed, F.col("valid_from"), "after", later=True)
     return ended.select(*IDENTITY, *CONTENT, "valid_from", F.col("after")["value"].alias("valid_to"))
 

@@ -307,3 +307,12 @@ def test_a_first_batch_is_reduced_once(spark, tmp_path):
     assert len(calls) == 1 and sorted(map(tuple, table.read().collect())) == [(1, 3), (2, 2)]
     table.merge(spark.createDataFrame([(1, 2), (2, 5)], "k long, v long"), 1)
     assert sorted(map(tuple, table.read().collect())) == [(1, 3), (2, 5)]
+
+
+def test_contents_that_differ_only_in_nulls_or_borders_are_told_apart(spark):
+    texts = [("ab", ""), ("a", "b"), ("-", None), (None, "-"), (None, "-"), ("", None), (None, None), ("1:a", None)]
+    rows = [("issue", 7, 7, title, text, None, None, None, day) for day, (title, text) in enumerate(texts)]
+    columns = "kind string, id long, issue long, title string, text string, author string, state string, created_at string, day long"
+    versions = spark.createDataFrame(rows, columns).withColumn("updated_at", F.timestamp_seconds(F.col("day") * 86_400))
+    history = tracker.version_history(versions).orderBy("valid_from").select("title", "text")
+    assert [tuple(row) for row in history.collect()] == [text for i, text in enumerate(texts) if i != 4]
