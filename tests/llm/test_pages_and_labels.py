@@ -241,3 +241,10 @@ def test_every_labelled_text_takes_part_in_the_fit(spark):
     labels = spark.range(9000).selectExpr("id as doc_id", "int(id % 5 = 0) as toxic")
     rest = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).count()
     assert toxicity.fit_toxicity(documents, labels).texts == 9000 - rest
+
+
+def test_thresholds_from_scores_of_exactly_0_and_1(spark, monkeypatch):
+    documents = spark.range(400).selectExpr("id as doc_id", "if(id % 2 = 0, 'bad', 'good') as text", "'en' as lang")
+    labels = spark.range(400).selectExpr("id as doc_id", "int(id % 2 = 0) as toxic")
+    monkeypatch.setattr(toxicity, "toxicity_score", lambda network, text: F.when(text == "bad", 1.0).otherwise(0.0))
+    assert toxicity.fit_toxicity(documents, labels).thresholds == {None: 0.5, "en": 0.5}
