@@ -6,11 +6,13 @@ import os
 import time
 from collections import Counter
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tallyloom.plans import batch
 from tallyloom.plans.tables import feeds
+from tallyloom.sources.dump import read_dump_stream
 from tallyloom.sources.topics import RECORD_SCHEMA, read_topic_stream
 from tallyloom.streaming import jobs, runs
 from tallyloom.streaming.update_log import UpdateLog, current_totals
@@ -171,6 +173,29 @@ def test_update_files_can_be_limited(spark, small, tmp_path):
     assert files("all") == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
 
 
+def test_a_batch_saves_its_changes_and_not_whole_stores(spark, tmp_path):
+    deliver(spark, str(tmp_path / "incoming"), 1, STEP_1, 0)
+    stream = read_topic_stream(spark, str(tmp_path / "incoming"))
+    runs.wait(jobs.start_counts(stream, checkpoint=f"{tmp_path}/checkpoint", updates_path=f"{tmp_path}/log", trigger=runs.UNTIL_DONE))
+    stores = [path for path in Path(tmp_path, "checkpoint/state/0").iterdir() if path.name.isdigit()]
+    assert stores and all((store / "1.changelog").exists() for store in stores)
+
+
+def test_many_folders_are_listed_in_few_tasks_per_core(spark, tmp_path):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 40):
+        Path(tmp_path, f"day={i}").mkdir()
+        Path(tmp_path, f"day={i}", "lines.jsonl").write_text("{}\n")
+    spark.sparkContext.setJobGroup("listing", "listing of many folders")
+    try:
+        read_dump_stream(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= most
+
+
 def test_payloads_are_shuffled_only_on_request(spark, small, tmp_path, monkeypatch):
     writer = lambda batch, batch_id: batch.write.format("noop").mode("overwrite").save()
     query = jobs.start_counts(runs.feed_stream(spark, small), checkpoint=f"{tmp_path}/counts", writer=writer, trigger=runs.UNTIL_DONE)
