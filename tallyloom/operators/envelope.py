@@ -76,7 +76,7 @@ def message_texts(
     null_value = [raw.isNull().alias("null_value")] if flags else []
     parsed = messages.select(*keep, *null_value, J.parse_payload(text).alias("payload"))
     parsed_flag = [F.col("null_value"), F.col("payload").isNotNull().alias("parsed")] if flags else []
-    enveloped = parsed.select(*keep, *parsed_flag, J.records_array(F.col("payload")).alias("records"))
+    enveloped = parsed.select(*keep, *parsed_flag, J.record_groups(F.col("payload")).alias("records"))
     carried = keep + (["null_value", "parsed"] if flags else [])
     itemised = enveloped.select(*carried, "records", J.envelope_items(F.col("records")).alias("items"))
     texts = itemised.select(
@@ -103,7 +103,7 @@ def message_texts_by_event(messages: DataFrame) -> DataFrame:
     enveloped = parsed.select(
         F.when(F.schema_of_variant(event) == "STRING", event.cast("string")).alias("event"),
         J.field_text(event).alias("event_text"),
-        J.records_array(F.col("payload")).alias("records"),
+        J.record_groups(F.col("payload")).alias("records"),
     )
     itemised = enveloped.select("event", "event_text", "records", J.envelope_items(F.col("records")).alias("items"))
     return itemised.select(
@@ -125,7 +125,7 @@ def message_shape(messages: DataFrame, *, keep: list[str] | None = None) -> Data
     parsed = decoded.select(*keep, "value", "value_text", J.parse_payload(F.col("value_text")).alias("payload"))
     enveloped = parsed.select(
         *keep, "value", "value_text", F.col("payload").isNotNull().alias("parsed"),
-        J.records_array(F.col("payload")).alias("records"),
+        J.record_groups(F.col("payload")).alias("records"),
     )
     itemised = enveloped.select(
         *keep, "value", "value_text", "parsed", F.col("records").isNotNull().alias("has_records"),
@@ -203,7 +203,7 @@ def message_items(messages: DataFrame) -> DataFrame:
 
 def field_kinds(messages: DataFrame) -> DataFrame:
     """One row per present text field of every item: (topic, field, kind)."""
-    texts = messages.select("topic", J.envelope_items(J.records_array(J.parse_payload(utf8_text(F.col("value"))))).alias("items"))
+    texts = messages.select("topic", J.envelope_items(J.record_groups(J.parse_payload(utf8_text(F.col("value"))))).alias("items"))
     items = texts.select("topic", F.explode_outer("items").alias("item"))
     fields = items.select(
         "topic",

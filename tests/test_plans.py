@@ -30,6 +30,13 @@ def test_one_parse_and_no_python(spark, small, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_items_are_taken_from_a_payload_in_one_navigation(spark, small):
+    plan = physical_plan(batch.dual_count_job(spark, small))
+    # Going down level by level, which the path "$" does, copies every field at each level.
+    assert ", $.records, " in plan
+    assert ", $, " not in plan
+
+
 def test_counts_shuffle_once_after_spreading(spark, small):
     plan = physical_plan(batch.dual_count_job(spark, small))
     # one exchange spreads a single-split input over the cores, one feeds the final count
